@@ -43,17 +43,37 @@ def publish_loan_days(spark: SparkSession, loan_days: DataFrame, path: str, quar
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 def merged_batches(spark: SparkSession, path: str) -> set[str]:
-    log = f"{path}/{MERGE_LOG}"
-    if not _exists(spark, log):
+    """Ids of the batches already merged into the table at ``path``."""
+    fs, p = _fs(spark, f"{path}/{MERGE_LOG}")
+    if not fs.exists(p):
         return set()
-    return {r[0] for r in spark.read.parquet(log).select("batch").distinct().collect()}
+    return {st.getPath().getName() for st in fs.listStatus(p)}
+
+
+def _log_batch(spark: SparkSession, path: str, batch_id: str) -> None:
+    fs, p = _fs(spark, f"{path}/{MERGE_LOG}/{batch_id}")
+    fs.create(p, True).close()
+
+
+def _merge_good_rows(spark: SparkSession, good: DataFrame, touched: list, path: str) -> None:
+    merged = good
+    if touched and _exists(spark, path):
+        stored = read_loan_days(spark, path).filter(F.col("event_date").isin(touched))
+        merged = stored.unionByName(good)
+    _dynamic_overwrite(spark)
+    current_loan_days(merged).write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def merge_snapshot_batch(
@@ -62,27 +82,22 @@ def merge_snapshot_batch(
     """Upsert one batch of snapshot rows into the published table at ``path``.
 
     Only the ``event_date`` partitions the batch touches are read and
-    rewritten.  A later ``loaded_at`` replaces the stored row; equal loads
-    resolve as in a rebuild, so older rows never overwrite newer ones.  A batch
-    already in the merge log is skipped, and re-merging a partly applied batch
-    is harmless because the merge is idempotent.  Returns whether it merged.
+    rewritten; the new partitions replace the old ones when the write commits.
+    A later ``loaded_at`` replaces the stored row; equal loads resolve as in a
+    rebuild, so older rows never overwrite newer ones.  A batch already in the
+    merge log is skipped, and re-merging a partly applied batch is harmless
+    because the merge is idempotent.  Returns whether it merged.
     """
     if batch_id in merged_batches(spark, path):
         return False
     checked = loan_day_checks(validate(batch, "loan_days"))
-    good = checked.filter(F.col("_reason").isNull()).drop("_reason")
     bad = checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+    bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+    good = checked.filter(F.col("_reason").isNull()).drop("_reason")
     touched = [r[0] for r in good.select("event_date").distinct().collect()]
     if touched:
-        merged = good
-        if _exists(spark, path):
-            stored = read_loan_days(spark, path).filter(F.col("event_date").isin(touched))
-            merged = stored.unionByName(good)
-        merged = current_loan_days(merged).checkpoint(eager=True)
-        _dynamic_overwrite(spark)
-        merged.write.mode("overwrite").partitionBy("event_date").parquet(path)
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").parquet(f"{path}/{MERGE_LOG}")
+        _merge_good_rows(spark, good, touched, path)
+    _log_batch(spark, path, batch_id)
     return True
 
 
@@ -94,19 +109,26 @@ def delivery_day() -> F.Column:
 def merge_snapshot_batches(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> int:
     """Replay the snapshot as daily delivery batches (by calendar day of ``loaded_at``), oldest first.
 
-    The loop runs one small Spark job per delivery day; restarting it skips the
+    Rows are validated once and bad rows quarantined per batch in one write;
+    the event dates each batch touches are planned in one pass (a few dates per
+    delivery day).  Each batch is then one merge job.  Restarting skips the
     batches already merged.  Returns the number of batches merged in this call.
     """
-    src = loan_days.withColumn("_batch", delivery_day())
-    keys = sorted(r[0] for r in src.select("_batch").distinct().collect() if r[0] is not None)
+    checked = loan_day_checks(validate(loan_days, "loan_days")).withColumn("_batch", delivery_day())
     done = merged_batches(spark, path)
-    n = 0
-    for key in keys:
-        if key in done:
-            continue
-        if merge_snapshot_batch(spark, src.filter(F.col("_batch") == key).drop("_batch"), path, quarantine_path, key):
-            n += 1
-    return n
+    pending = checked.filter(~F.col("_batch").isin(*done)) if done else checked
+    bad = pending.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    bad.withColumnRenamed("_batch", "batch").write.mode("append").partitionBy("batch").parquet(quarantine_path)
+    good = pending.filter(F.col("_reason").isNull()).drop("_reason")
+    plan = (
+        good.groupBy("_batch").agg(F.collect_set("event_date").alias("dates"))
+        .orderBy("_batch").collect()
+    )
+    for row in plan:
+        batch_rows = good.filter(F.col("_batch") == row["_batch"]).drop("_batch")
+        _merge_good_rows(spark, batch_rows, list(row["dates"]), path)
+        _log_batch(spark, path, row["_batch"])
+    return len(plan)
 
 
 def publish_payments(spark: SparkSession, payments: DataFrame, path: str) -> None:
