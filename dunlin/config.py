@@ -48,7 +48,7 @@ class RunConfig:
     # Day of month on which status and balances are locked.
     lock_day: int = 2
     # Relative error target of the approximate distinct count.
-    approx_rsd: float = 0.01
+    approx_rsd: float = 0.02
     # Groups whose estimate is below this are recounted exactly.
     approx_exact_below: int = 1000
     extra: dict = field(default_factory=dict)

@@ -26,7 +26,7 @@ LIQUIDATED = "3.Liquidated"
 
 # Settlement-feed status that marks a serviced loan as liquidated.
 SETTLED = "Payment Settled"
-# Day-first date format of the settlement feed; accepts padded and unpaddded forms.
+# Day-first date format of the settlement feed; accepts padded and unpadded forms.
 SETTLEMENT_DATE_FORMAT = "d/M/yyyy"
 # Source roll rates that are never re-derived for the own book.
 FROZEN_ROLL_RATES = ("SR", "SR_Sold")
@@ -133,7 +133,7 @@ def settled_on(liquidations: DataFrame) -> DataFrame:
     """Settlement date per loan from the liquidation feed (day-first text dates)."""
     return (
         liquidations.filter(F.col("final_status") == SETTLED)
-        .select("loan_id", F.try_to_date("date_of_settlement", F.lit(SETTLEMENT_DATE_FORMAT)).alias("settled_on"))
+        .select("loan_id", F.try_to_date("date_of_settlement", SETTLEMENT_DATE_FORMAT).alias("settled_on"))
         .groupBy("loan_id")
         .agg(F.min("settled_on").alias("settled_on"))
     )
