@@ -284,16 +284,21 @@ def classify_roll_rate(
 ) -> DataFrame:
     """Normal, Roll-back, Roll-forward or Stable from bucket ranks and partner overrides.
 
-    Ranks are read from the display labels of ``opening_dpd`` and
-    ``current_dpd``; with ``normalize_buckets`` the raw values are first brought
-    to one spelling (case, spaces and ``a-b DPD`` forms).
+    With ``normalize_buckets`` (the default) the raw values are first brought to
+    one spelling (case, spaces and ``a-b DPD`` forms) and ranked by their
+    display label.  Without it ranks are read off the raw text, as legacy
+    reports do, so only the dashed spellings rank and most loans keep the
+    source roll rate.
     """
     o, c = F.col("opening_dpd"), F.col("current_dpd")
     if normalize_buckets:
         o, c = B.normalize(o), B.normalize(c)
     o_label, c_label = B.label(o), B.label(c)
-    o_rank = F.when(o == B.WRITE_OFF, 14).otherwise(B.rank(o_label))
-    c_rank = F.when(c == B.WRITE_OFF, 14).otherwise(B.rank(c_label))
+    if normalize_buckets:
+        o_rank = F.when(o == B.WRITE_OFF, 14).otherwise(B.rank(o_label))
+        c_rank = F.when(c == B.WRITE_OFF, 14).otherwise(B.rank(c_label))
+    else:
+        o_rank, c_rank = B.rank(o), B.rank(c)
     status = F.col("pool_status")
     own = F.col("partner_name") == own_partner
     rr = (

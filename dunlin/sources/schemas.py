@@ -13,8 +13,17 @@ MONEY = T.DecimalType(18, 2)
 CHARGE_TYPES = ("bounce", "penal_interest", "late_payment", "legal_notice", "visit", "fuel")
 
 
-def _ddl(fields: list[tuple[str, str]]) -> str:
-    return ", ".join(f"`{n}` {t}" for n, t in fields)
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,2)": MONEY,
+}
+
+
+def _struct(fields: list[tuple[str, str]]) -> T.StructType:
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in fields])
 
 
 _LOANS = [
@@ -107,7 +116,7 @@ FIELDS: dict[str, list[tuple[str, str]]] = {
 }
 
 SCHEMAS: dict[str, T.StructType] = {
-    name: T._parse_datatype_string(_ddl(fields)) for name, fields in FIELDS.items()
+    name: _struct(fields) for name, fields in FIELDS.items()
 }
 
 LOAN_DAY_COLUMNS = [n for n, _ in _LOAN_DAYS]
