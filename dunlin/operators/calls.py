@@ -162,9 +162,10 @@ def approx_called_loans(
     est = c.groupBy("campaign_id", "call_date").agg(
         F.approx_count_distinct("loan_id", rsd).alias("estimate")
     )
+    # One row per campaign and day at most: bounded by the calendar times the campaigns.
     small = est.filter(F.col("estimate") < exact_below).select("campaign_id", "call_date")
     exact = (
-        c.join(small, ["campaign_id", "call_date"], "left_semi")
+        c.join(F.broadcast(small), ["campaign_id", "call_date"], "left_semi")
         .groupBy("campaign_id", "call_date")
         .agg(F.countDistinct("loan_id").alias("exact"))
     )

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.config import DEFAULT
-from dunlin.functions.dates import month_start
+from dunlin.functions.dates import month_start, to_local
+from dunlin.functions.text import md5_lower64
 from dunlin.operators.calls import VOICE_CALL_COLUMNS
+from dunlin.operators.relational import latest_per_key
 
 
 def _segments(segments: DataFrame) -> DataFrame:
@@ -34,19 +36,33 @@ def _tag_segments(df: DataFrame, day: str, segments: DataFrame) -> DataFrame:
     return j.drop("_seg_loan", "_seg_month")
 
 
+def latest_segments(segments: DataFrame) -> DataFrame:
+    """One segment per loan and month: the latest ``etl_date``, then the smallest value."""
+    return latest_per_key(
+        segments.withColumn("_m", month_start("etl_date")), ["loan_id", "_m"], [F.col("etl_date").desc()]
+    ).drop("_m")
+
+
 def funnel_attempts(
-    attempts: DataFrame, segments: DataFrame, campaigns: Sequence[str] = DEFAULT.funnel_campaigns
+    attempts: DataFrame, segments: DataFrame, campaigns: Sequence[str] = DEFAULT.funnel_campaigns,
+    attempt_clock: str = "utc", latest_segment: bool = False,
+    offset_minutes: int = DEFAULT.local_offset_minutes,
 ) -> DataFrame:
-    """Dial attempts per phone, loan, UTC day and risk segment.
+    """Dial attempts per phone, loan, day and risk segment.
 
-    ``attempts`` are parsed attempt rows; they are taken distinct.
+    ``attempts`` are parsed attempt rows; they are taken distinct.  Attempts are
+    counted on the UTC day by default (``attempt_clock='local'`` uses the local
+    day, as connects do), and every segment row of the month counts unless
+    ``latest_segment`` keeps only the month's latest one.
     """
-    a = (
-        attempts.filter(F.lower("campaign_id").isin(*[c.lower() for c in campaigns]) & F.col("phone").isNotNull())
-        .distinct()
-        .groupBy("phone", "loan_id", "attempt_date")
-        .agg(F.sum(F.coalesce("attempts", F.lit(0))).alias("attempts"))
-    )
+    a = attempts.filter(F.lower("campaign_id").isin(*[c.lower() for c in campaigns]) & F.col("phone").isNotNull()).distinct()
+    if attempt_clock == "local":
+        a = a.withColumn("attempt_date", F.to_date(to_local("created_at", offset_minutes)))
+    elif attempt_clock != "utc":
+        raise ValueError(f"unknown attempt clock {attempt_clock!r}")
+    a = a.groupBy("phone", "loan_id", "attempt_date").agg(F.sum(F.coalesce("attempts", F.lit(0))).alias("attempts"))
+    if latest_segment:
+        segments = latest_segments(segments)
     return (
         _tag_segments(a, "attempt_date", segments)
         .groupBy("phone", "loan_id", "attempt_date", "new_segments")
@@ -107,16 +123,20 @@ def phone_pseudonyms(calls: DataFrame) -> DataFrame:
 
 
 def calling_funnel(
-    attempts: DataFrame, connects: DataFrame, pseudonyms: DataFrame, resolution: DataFrame
+    attempts: DataFrame, connects: DataFrame, pseudonyms: DataFrame | None, resolution: DataFrame
 ) -> DataFrame:
     """Attempt rows joined to the same day's connects of the same (hashed) phone and to
     the loan's monthly paid status.
 
     Attempts are on the UTC day and connects on the local day, so a call placed
     after 18:30 UTC meets its connect under another day, as in the source
-    reports.  Repeated column names of the joined sides are prefixed.
+    reports.  Repeated column names of the joined sides are prefixed.  Without
+    ``pseudonyms`` the attempt phone is hashed as the low 64 bits of its MD5.
     """
-    a = attempts.join(pseudonyms, "phone", "left")
+    if pseudonyms is None:
+        a = attempts.withColumn("phone_hash", md5_lower64("phone").cast("string"))
+    else:
+        a = attempts.join(pseudonyms, "phone", "left")
     c = connects.select(
         F.col("phone_hash").alias("connect_phone"),
         F.col("loan_id").alias("connect_loan_id"),

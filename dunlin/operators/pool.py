@@ -319,13 +319,25 @@ def classify_roll_rate(
     })
 
 
-def agent_assignment(allocations: DataFrame, staff: DataFrame | None = None) -> DataFrame:
+def latest_visit(visits: DataFrame) -> DataFrame:
+    """Each loan's latest field visit (``loan_id, visit_purpose, allocation_month, visit_status,
+    visit_date_time, agent_marked_status, remarks, author, created``)."""
+    v = latest_per_key(visits, ["loan_id"], [F.col("visit_date_time").desc(), F.col("created").desc()])
+    return v.select(
+        F.col("loan_id").alias("_visit_loan"), "visit_purpose", F.col("allocation_month").alias("visit_month"),
+        "visit_status", "visit_date_time", "agent_marked_status", "remarks", F.col("author").alias("visit_spoc"),
+    )
+
+
+def agent_assignment(allocations: DataFrame, staff: DataFrame | None = None, visits: DataFrame | None = None) -> DataFrame:
     """Latest field allocation per loan and who holds it; in-house staff form one agency.
 
     Telecalling teams are excluded.  With ``staff`` (``case_type, agency_team,
     employee_id, emp_name, acm_name, rcm_name, ncm_name``) managers are added by
     employee id for in-house holders and by lower-trimmed agency name otherwise,
-    through one equi-join on a tagged key.
+    through one equi-join on a tagged key.  With ``visits`` the loan's latest
+    field visit is full-joined, so loans with only a visit or only an
+    allocation both appear.
     """
     a = allocations.filter((F.col("event") == "ALLOCATED") & ~F.lower("user_team").contains("tele"))
     kept = latest_per_key(a, ["loan_id"], [F.col("event_ts").desc(), F.col("doc_created_at").desc()])
@@ -334,6 +346,11 @@ def agent_assignment(allocations: DataFrame, staff: DataFrame | None = None) ->
         F.when(F.lower("user_team").startswith("inhouse"), F.lit("Inhouse")).otherwise(F.col("user_team")).alias("agency"),
         F.col("event_ts").alias("allocated_at"),
     )
+    if visits is not None:
+        v = latest_visit(visits)
+        out = out.join(v, out["loan_id"] == v["_visit_loan"], "full").withColumn(
+            "loan_id", F.coalesce(out["loan_id"], v["_visit_loan"])
+        ).drop("_visit_loan")
     if staff is None:
         return out
     inhouse = F.col("agency") == "Inhouse"

@@ -45,11 +45,12 @@ def _curve(d: F.Column, length: F.Column, a: F.Column, b: F.Column, c: F.Column)
     )
 
 
-def interpolate_targets(wide: DataFrame, first_month=DEFAULT.first_target_month) -> DataFrame:
+def interpolate_targets(wide: DataFrame, first_month=DEFAULT.first_target_month, ordered: bool = False) -> DataFrame:
     """Daily target curve per region and bucket for each month of the sheet.
 
     The month is ``first_month`` plus ``month_sort - 1`` months; each of its days
-    gets the piecewise-linear resolution and roll-back targets.
+    gets the piecewise-linear resolution and roll-back targets.  ``ordered``
+    sorts by the sheet's region, bucket and month order, then day.
     """
     start = F.add_months(F.lit(first_month), F.col("month_sort") - 1)
     days = wide.select(
@@ -57,8 +58,13 @@ def interpolate_targets(wide: DataFrame, first_month=DEFAULT.first_target_month)
     )
     d = F.dayofmonth("target_date")
     length = F.dayofmonth(F.last_day("target_date"))
-    return days.select(
+    out = days.select(
         "region", "bucket", "target_date",
         _curve(d, length, F.col("r10"), F.col("r20"), F.col("rme")).alias("res_pct"),
         _curve(d, length, F.col("rb10"), F.col("rb20"), F.col("rbme")).alias("rb_pct"),
+        "region_sort", "bucket_sort", "month_sort",
     )
+    if ordered:
+        # The sheet is hand-kept and small (regions x buckets x months x days), so a global sort is cheap.
+        out = out.orderBy("region_sort", "bucket_sort", "month_sort", "target_date")
+    return out.drop("region_sort", "bucket_sort", "month_sort")

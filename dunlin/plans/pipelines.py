@@ -175,8 +175,8 @@ def combined_attribution(
 
 
 def daily_targets(targets: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Daily resolution and roll-back target curves per region and bucket."""
-    return TG.interpolate_targets(TG.pivot_checkpoints(targets), cfg.first_target_month)
+    """Daily resolution and roll-back target curves per region and bucket, in sheet order."""
+    return TG.interpolate_targets(TG.pivot_checkpoints(targets), cfg.first_target_month, ordered=True)
 
 
 def call_list(

@@ -45,6 +45,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Read a landed feed in ``fmt`` (``parquet``, ``csv`` or ``json``) with the declared schema of ``name``.
+
+    Hand-kept sheets often land as CSV with a header row; pass reader options
+    such as ``header=True``.  Rows that do not fit the schema read as NULLs.
+    """
+    reader = spark.read.schema(SCHEMAS[name]).options(**options)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "csv":
+        return reader.option("mode", "PERMISSIVE").csv(path)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    raise ValueError(f"unknown feed format {fmt!r}")
+
+
 class Tables:
     """Lazy access to all feeds under one root: ``Tables(spark, root).loans``."""
 

@@ -451,3 +451,53 @@ def test_funnel_segments_multiply(spark):
 def FN_attempts(a, seg):
     from dunlin.operators.funnel import funnel_attempts
     return funnel_attempts(a, seg).collect()
+
+
+def test_attempt_clock_and_latest_segment_options(spark):
+    from dunlin.operators.funnel import funnel_attempts
+    a = spark.createDataFrame([("chg_bot_c1", dt.datetime(2024, 3, 31, 19, 0), D(2024, 3, 31), "L1", "p1", 1)],
+                              "campaign_id string, created_at timestamp_ntz, attempt_date date, loan_id string, phone string, attempts int")
+    seg = spark.createDataFrame([("L1", "Low", D(2024, 3, 1)), ("L1", "High", D(2024, 3, 15)), ("L1", "Apr", D(2024, 4, 1))], SCHEMAS["segments"])
+    utc = {(r.attempt_date, r.new_segments) for r in funnel_attempts(a, seg).collect()}
+    assert utc == {(D(2024, 3, 31), "Low"), (D(2024, 3, 31), "High")}
+    local = {(r.attempt_date, r.new_segments) for r in funnel_attempts(a, seg, attempt_clock="local").collect()}
+    assert local == {(D(2024, 4, 1), "Apr")}
+    latest = {(r.attempt_date, r.new_segments) for r in funnel_attempts(a, seg, latest_segment=True).collect()}
+    assert latest == {(D(2024, 3, 31), "High")}
+
+
+def test_hand_kept_sheet_reads_from_csv(spark, tmp_path):
+    from dunlin.sources.tables import read_feed
+    # A made-up plan sheet for the test.
+    p = tmp_path / "aop.csv"
+    p.write_text("region,region_sort,bucket,bucket_sort,month,month_sort,checkpoint,metric,value\n"
+                 "North,1,Current,1,Apr-26,1,10th,Res%,26.08%\nNorth,x,Current,1,Apr-26,1,20th,Res%,30%\n")
+    df = read_feed(spark, str(p), "aop_targets", "csv", header=True)
+    r = TG.pivot_checkpoints(df.filter(F.col("region_sort").isNotNull())).first()
+    assert r.r10 == pytest.approx(0.2608)
+    assert df.filter(F.col("region_sort").isNull()).count() == 1
+
+
+def test_visits_full_join_keeps_visit_only_loans(spark):
+    alloc = spark.createDataFrame(
+        [("L1", "E1", "app", "Inhouse Field", "ALLOCATED", "Field Agent", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1))],
+        SCHEMAS["field_allocations"])
+    visits = spark.createDataFrame(
+        [("L2", "collect", D(2024, 3, 1), "done", dt.datetime(2024, 3, 3), "ptp", "ok", "A", dt.datetime(2024, 3, 3))],
+        "loan_id string, visit_purpose string, allocation_month date, visit_status string, visit_date_time timestamp_ntz, "
+        "agent_marked_status string, remarks string, author string, created timestamp_ntz")
+    got = {r.loan_id: (r.agency, r.visit_status) for r in PL.agent_assignment(alloc, visits=visits).collect()}
+    assert got == {"L1": ("Inhouse", None), "L2": (None, "done")}
+
+
+def test_staff_managers_join_on_tagged_key(spark):
+    alloc = spark.createDataFrame([
+        ("L1", "E1", "app", "Inhouse Field", "ALLOCATED", "Field Agent", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1)),
+        ("L2", "E9", "app", " Agency North ", "ALLOCATED", "Field Agent", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1)),
+    ], SCHEMAS["field_allocations"])
+    staff = spark.createDataFrame([
+        ("inhouse", "Inhouse", "E1", "Asha", "m1", "r1", "n1"),
+        ("agency", "agency north", "E5", "Ravi", "m2", "r2", "n2"),
+    ], "case_type string, agency_team string, employee_id string, emp_name string, acm_name string, rcm_name string, ncm_name string")
+    got = {r.loan_id: r.acm_name for r in PL.agent_assignment(alloc, staff).collect()}
+    assert got == {"L1": "m1", "L2": "m2"}
