@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dunlin.config import DEFAULT
 from dunlin.functions.dates import month_start
 from dunlin.operators.payments import AUTO_DEBIT_MODES
-from dunlin.operators.relational import asof_backward
+from dunlin.operators.relational import asof_backward, asof_forward
 
 NO_ONE = "No one"
 
@@ -211,3 +211,37 @@ def recovery_by_amount(ledger: DataFrame, schedule: DataFrame, first_payments: D
         (emi + chg).cast("decimal(18,2)").alias("total_received"),
         recovery_type(emi, chg, inst_due, due).alias("recovery_type"),
     )
+
+
+def promise_kept(
+    ai_days: DataFrame, manual_days: DataFrame, payments: DataFrame, window_days: int = DEFAULT.lookback_days
+) -> DataFrame:
+    """Whether each promise to pay was kept: a payment within ``window_days`` of the promise day.
+
+    Promise days are bot and agency call days with a promise to pay; payment
+    days are days with a positive payment in either feed.  The first payment day
+    on or after the promise is found with one sort per loan.
+    """
+    promises = ai_days.filter(F.col("ptp_flag") == 1).select(
+        F.lit("ai").alias("channel"), "loan_id", F.col("call_date").alias("promise_date")
+    ).unionByName(
+        manual_days.filter(F.col("ptp_flag") == 1).select(
+            F.lit("manual").alias("channel"), "loan_id", F.col("call_date").alias("promise_date")
+        )
+    )
+    paid = payments.filter(F.col("amount") > 0).select("loan_id", F.col("transaction_date").alias("payment_date")).distinct()
+    t = asof_forward(
+        promises, paid, "loan_id", "promise_date", "payment_date", F.date_add(F.col("promise_date"), window_days)
+    )
+    return t.select(
+        "channel", "loan_id", "promise_date", month_start("promise_date").alias("promise_month"), "payment_date",
+        F.datediff("payment_date", "promise_date").alias("days_to_payment"),
+        F.when(F.col("payment_date").isNotNull(), 1).otherwise(0).alias("kept"),
+    )
+
+
+def promise_kept_rate(kept: DataFrame) -> DataFrame:
+    """Promises, promises kept and the kept share per channel and month."""
+    return kept.groupBy("channel", "promise_month").agg(
+        F.count(F.lit(1)).alias("promises"), F.sum("kept").cast("bigint").alias("kept"),
+    ).withColumn("kept_rate", F.col("kept") / F.col("promises"))

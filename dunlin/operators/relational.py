@@ -78,3 +78,45 @@ def asof_backward(
     out.append(F.when(hit, F.col("_last._day")).alias(f"{prefix}{fact_day}"))
     out += [F.when(hit, F.col(f"_last.{c}")).alias(f"{prefix}{c}") for c in fact_cols]
     return carried.select(*out)
+
+
+def asof_forward(
+    events: DataFrame,
+    facts: DataFrame,
+    key: str,
+    event_day: str,
+    fact_day: str,
+    upper: Column,
+    prefix: str = "",
+) -> DataFrame:
+    """Attach to each event the first fact day on or after its day and not after ``upper``.
+
+    The mirror of :func:`asof_backward`: a running ``first(..., ignorenulls)``
+    over the following rows, facts after events on the same day so that a
+    same-day fact counts.  ``upper`` is an expression over the event columns.
+    """
+    ev_cols = events.columns
+    f = facts.select(
+        F.col(key).alias("_k"), F.col(fact_day).alias("_d"), F.lit(1).alias("_side"),
+        F.col(fact_day).alias("_fact"),
+        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in ev_cols],
+    )
+    e = events.select(
+        F.col(key).alias("_k"), F.col(event_day).alias("_d"), F.lit(0).alias("_side"),
+        F.lit(None).cast(facts.schema[fact_day].dataType).alias("_fact"),
+        *[F.col(c) for c in ev_cols],
+    )
+    w = (
+        Window.partitionBy("_k")
+        .orderBy("_d", "_side")
+        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    carried = (
+        f.unionByName(e)
+        .withColumn("_next", F.first("_fact", ignorenulls=True).over(w))
+        .filter(F.col("_side") == 0)
+    )
+    return carried.select(
+        *[F.col(c) for c in ev_cols],
+        F.when(F.col("_next") <= upper, F.col("_next")).alias(f"{prefix}{fact_day}"),
+    )

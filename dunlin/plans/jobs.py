@@ -235,6 +235,18 @@ def combined_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAUL
     )
 
 
+def promise_kept(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each bot or agency promise-to-pay day with the first payment within the look-back days."""
+    return A.promise_kept(
+        ai_call_days(spark, root, cfg), manual_call_days(spark, root, cfg), _t(spark, root).payments, cfg.lookback_days
+    )
+
+
+def promise_kept_rate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of promises kept per channel and month."""
+    return A.promise_kept_rate(promise_kept(spark, root, cfg))
+
+
 # ---------------------------------------------------------------- ledger
 
 
