@@ -14,8 +14,11 @@ table in place and a rerun gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dunlin.operators.payments import merge_payments
@@ -24,6 +27,7 @@ from dunlin.sources.schemas import LOAN_DAY_COLUMNS, SCHEMAS
 from dunlin.sources.tables import validate
 
 MERGE_LOG = "_merge_log"
+STAGING = "_staging"
 
 
 def _dynamic_overwrite(spark: SparkSession):
@@ -109,25 +113,31 @@ def delivery_day() -> F.Column:
 def merge_snapshot_batches(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> int:
     """Replay the snapshot as daily delivery batches (by calendar day of ``loaded_at``), oldest first.
 
-    Rows are validated once and bad rows quarantined per batch in one write;
-    the event dates each batch touches are planned in one pass (a few dates per
-    delivery day).  Each batch is then one merge job.  Restarting skips the
-    batches already merged.  Returns the number of batches merged in this call.
+    The input is read and validated once: bad rows go to the quarantine and
+    good rows are staged as one folder per delivery day, together with the
+    event dates each delivery touches (a few per day).  Each batch then reads
+    only its own staged folder and rewrites only the day partitions it touches.
+    Restarting skips the batches already merged.  Returns the number of
+    batches merged in this call.
     """
-    checked = loan_day_checks(validate(loan_days, "loan_days")).withColumn("_batch", delivery_day())
+    checked = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day())
     done = merged_batches(spark, path)
-    pending = checked.filter(~F.col("_batch").isin(*done)) if done else checked
+    pending = checked.filter(~F.col("batch").isin(*done)) if done else checked
     bad = pending.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.withColumnRenamed("_batch", "batch").write.mode("append").partitionBy("batch").parquet(quarantine_path)
-    good = pending.filter(F.col("_reason").isNull()).drop("_reason")
+    bad.write.mode("append").partitionBy("batch").parquet(quarantine_path)
+    staging = f"{path}/{STAGING}/{uuid.uuid4().hex}"
+    pending.filter(F.col("_reason").isNull()).drop("_reason").write.partitionBy("batch").parquet(staging)
     plan = (
-        good.groupBy("_batch").agg(F.collect_set("event_date").alias("dates"))
-        .orderBy("_batch").collect()
+        spark.read.schema(T.StructType([*SCHEMAS["loan_days"].fields, T.StructField("batch", T.StringType())])).parquet(staging)
+        .groupBy("batch").agg(F.collect_set("event_date").alias("dates"))
+        .orderBy("batch").collect()
     )
     for row in plan:
-        batch_rows = good.filter(F.col("_batch") == row["_batch"]).drop("_batch")
-        _merge_good_rows(spark, batch_rows, list(row["dates"]), path)
-        _log_batch(spark, path, row["_batch"])
+        batch_rows = spark.read.schema(SCHEMAS["loan_days"]).parquet(f"{staging}/batch={row['batch']}")
+        _merge_good_rows(spark, batch_rows.select(*LOAN_DAY_COLUMNS), list(row["dates"]), path)
+        _log_batch(spark, path, row["batch"])
+    fs, p = _fs(spark, staging)
+    fs.delete(p, True)
     return len(plan)
 
 
