@@ -18,7 +18,7 @@ from dunlin.config import DEFAULT
 from dunlin.functions import json as J
 from dunlin.functions.dates import month_start, to_local
 from dunlin.functions.text import hms_seconds, last_chars
-from dunlin.operators.relational import latest_per_key
+from dunlin.operators.relational import latest_per_key, spread
 
 # Refusal reasons recorded by the call-outcome classifier, compared lower-case,
 # with the flag column each one sets.
@@ -58,7 +58,7 @@ def parse_voice_calls_all(
     """
     md = J.parse("metadata")
     ri = J.parse("result_insights")
-    staged = calls.select(
+    staged = spread(calls).select(
         "created_at", "metadata", "result_insights", md.alias("_md"), ri.alias("_ri"),
     )
     dur = F.round(J.get(F.col("_md"), "$.callDuration", "decimal(20,3)"), 0).cast("bigint")
@@ -181,7 +181,7 @@ def parse_call_attempts_all(attempts: DataFrame) -> DataFrame:
     """Typed view of every dial-attempt row with ``_ok`` (request_data is a JSON object)."""
     rd = J.parse("request_data")
     md = J.parse("meta_data")
-    staged = attempts.select("campaign_id", "created_at", "request_data", rd.alias("_rd"), md.alias("_md"))
+    staged = spread(attempts).select("campaign_id", "created_at", "request_data", rd.alias("_rd"), md.alias("_md"))
     return staged.select(
         J.is_object("request_data", F.col("_rd")).alias("_ok"),
         "campaign_id",

@@ -172,14 +172,19 @@ def secondary_pool(
     )
 
 
+def report_period(as_of: dt.date) -> tuple[dt.date, dt.date]:
+    """First and last reporting day: the 2nd of the month of ``as_of - 1`` to ``as_of``."""
+    run_month = (as_of - dt.timedelta(days=1)).replace(day=1)
+    return run_month + dt.timedelta(days=1), as_of
+
+
 def reporting_days(spark, as_of: dt.date, activity: DataFrame | None = None) -> DataFrame:
     """Days of the run month from its 2nd to ``as_of``, limited to days seen in ``activity``.
 
     The run month is the month of the day before ``as_of``, so a run on the 1st
     reports the whole previous month.  At most 31 rows.
     """
-    run_month = (as_of - dt.timedelta(days=1)).replace(day=1)
-    first = run_month + dt.timedelta(days=1)
+    first, _ = report_period(as_of)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(as_of))).alias("day"))
     if activity is not None:
         seen = activity.select(F.col("day")).filter(F.col("day").between(F.lit(first), F.lit(as_of))).distinct()

@@ -8,6 +8,8 @@ return the published table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +125,9 @@ def campaign_population(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
 
 
 def approx_called_loans(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return C.approx_called_loans(_voice(spark, root, cfg), cfg.approx_rsd, cfg.approx_exact_below)
+    """Distinct counting ignores repeated calls, so the calls are not de-duplicated first."""
+    calls = C.parse_voice_calls_all(_t(spark, root).voice_calls, cfg.local_offset_minutes, cfg.answer_seconds)
+    return C.approx_called_loans(calls.filter("_ok"), cfg.approx_rsd, cfg.approx_exact_below)
 
 
 def funnel_attempts(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -382,7 +386,9 @@ def pool_days(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataF
 
 
 def daily_position(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return PL.daily_position(pool_days(spark, root, cfg), _days(spark, root), None, cfg.own_partner)
+    first, last = PL.report_period(cfg.master_as_of)
+    days = _days(spark, root).filter(F.col("event_date").between(F.lit(first - dt.timedelta(days=1)), F.lit(last)))
+    return PL.daily_position(pool_days(spark, root, cfg), days, None, cfg.own_partner)
 
 
 def classify_roll_rate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -404,7 +410,7 @@ def master_daily(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> Da
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "DataFrame", "SparkSession", "F", "DEFAULT", "RunConfig", "A", "CL", "C", "FN", "L", "PM", "PL",
-    "S", "TG", "P", "I", "LOAN_COLUMNS", "SCHEMAS", "job_folder", "Tables", "validate", "ST",
-}]
+__all__ = sorted(
+    n for n, f in list(globals().items())
+    if not n.startswith("_") and callable(f) and getattr(f, "__module__", None) == __name__
+)

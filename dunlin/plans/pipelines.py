@@ -7,6 +7,8 @@ once and prunes columns and partitions back to the scans.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ def charges_snapshot(
         (F.col("partner_name") == partner) & F.col("event_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end))
     )
     bucket = S.carry_month_start(d, cfg.window_start, cfg.window_end)
-    charges = L.daily_charges(ledger)
+    charges = L.daily_charges(
+        ledger.filter(F.col("event_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end)))
+    )
     cur = S.current_loans(loans)
     locked = S.lock_month_snapshot(d, cur, charges, cfg.lock_day, lock_scope)
     out = locked.join(bucket, ["loan_id", "event_date"], "left")
@@ -226,11 +230,20 @@ def master_daily(
 ) -> DataFrame:
     """Daily master table of the pool: position, roll rate, labels, agent, applicant,
     charges, payments, excess balance and auto-debit status, one row per loan-day."""
-    report = PL.reporting_days(spark, cfg.master_as_of, days.select(F.col("event_date").alias("day")))
+    first, last = PL.report_period(cfg.master_as_of)
+    # The report covers one month: every dated input is bounded to it with
+    # literals, so the scans prune to the period instead of reading history.
+    period_days = days.filter(F.col("event_date").between(F.lit(first - dt.timedelta(days=1)), F.lit(last)))
+    ledger = ledger.filter(F.col("event_date").between(F.lit(first), F.lit(last)))
+    presentations = presentations.filter(
+        F.col("emi_due_date").between(F.lit(first - dt.timedelta(days=31)), F.lit(last))
+    )
+    payments = payments.filter(F.col("transaction_date") <= F.lit(last))
+    report = PL.reporting_days(spark, cfg.master_as_of, period_days.select(F.col("event_date").alias("day")))
     terms = PL.loan_terms(loans)
     p = pools(days, cfg, subrogation, liquidations)
     pd_ = PL.pool_days(p, terms, loans, report, cfg.pool_start)
-    pos = PL.daily_position(pd_, days, subrogation, cfg.own_partner, liquidations)
+    pos = PL.daily_position(pd_, period_days, subrogation, cfg.own_partner, liquidations)
     pos = PL.classify_roll_rate(pos, cfg.own_partner, cfg.roll_forward_partner)
     pos = pos.withColumn(
         "partner_name",

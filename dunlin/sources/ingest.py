@@ -34,6 +34,12 @@ def _dynamic_overwrite(spark: SparkSession):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Group rows by day for a partitioned write; adaptive execution sizes the files
+    and splits a day that is larger than the target size across tasks."""
+    return df.hint("rebalance", "event_date")
+
+
 def read_loan_days(spark: SparkSession, path: str) -> DataFrame:
     """Read a published loan-day table with its declared schema and column order."""
     return spark.read.schema(SCHEMAS["loan_days"]).parquet(path).select(*LOAN_DAY_COLUMNS)
@@ -43,7 +49,7 @@ def publish_loan_days(spark: SparkSession, loan_days: DataFrame, path: str, quar
     """Validate the raw snapshot and publish one current row per loan-day under ``path``."""
     good, bad = clean_loan_days(validate(loan_days, "loan_days"))
     _dynamic_overwrite(spark)
-    good.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    _by_day(good).write.mode("overwrite").partitionBy("event_date").parquet(path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -77,7 +83,7 @@ def _merge_good_rows(spark: SparkSession, good: DataFrame, touched: list, path:
         stored = read_loan_days(spark, path).filter(F.col("event_date").isin(touched))
         merged = stored.unionByName(good)
     _dynamic_overwrite(spark)
-    current_loan_days(merged).write.mode("overwrite").partitionBy("event_date").parquet(path)
+    _by_day(current_loan_days(merged)).write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def merge_snapshot_batch(
