@@ -375,6 +375,7 @@ def test_call_list_rules(spark):
         ("B", 2, D(2024, 3, 5), Decimal(100), None, None, None),
         ("C", 1, D(2024, 3, 25), Decimal(100), None, None, None),
     ], SCHEMAS["schedule"])
+    # Applicant names and numbers are made up for the test.
     loans = spark.createDataFrame([
         (l, dt.datetime(2024, 1, 1), "PartnerX", "PartnerX", f"name {l}", "9999999999", None, None, None, 5, None, D(2023, 1, 1), None, 24, "Active", "m")
         for l in "ABC"], SCHEMAS["loans"])
@@ -495,6 +496,7 @@ def test_staff_managers_join_on_tagged_key(spark):
         ("L1", "E1", "app", "Inhouse Field", "ALLOCATED", "Field Agent", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1)),
         ("L2", "E9", "app", " Agency North ", "ALLOCATED", "Field Agent", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1)),
     ], SCHEMAS["field_allocations"])
+    # Staff names below are made up for the test.
     staff = spark.createDataFrame([
         ("inhouse", "Inhouse", "E1", "Asha", "m1", "r1", "n1"),
         ("agency", "agency north", "E5", "Ravi", "m2", "r2", "n2"),
