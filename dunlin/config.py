@@ -51,6 +51,8 @@ class RunConfig:
     approx_rsd: float = 0.02
     # Groups whose estimate is below this are recounted exactly.
     approx_exact_below: int = 1000
+    # Most snapshot rows merged in one round when catching up on deliveries.
+    merge_round_rows: int = 50_000_000
     extra: dict = field(default_factory=dict)
 
 

@@ -67,7 +67,9 @@ def ingest_loan_days(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -
 def merge_late_snapshot_rows(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """The published loan-day table after merging every daily delivery batch in order."""
     out = job_folder(spark, "merge_late_snapshot_rows")
-    I.merge_snapshot_batches(spark, _t(spark, root).loan_days, f"{out}/loan_days", f"{out}/quarantine")
+    I.merge_snapshot_batches(
+        spark, _t(spark, root).loan_days, f"{out}/loan_days", f"{out}/quarantine", cfg.merge_round_rows
+    )
     return I.read_loan_days(spark, f"{out}/loan_days")
 
 

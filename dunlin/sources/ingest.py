@@ -3,8 +3,8 @@
 * :func:`publish_loan_days` rebuilds the current loan-day table, partitioned by
   ``event_date``, and quarantines bad rows with a reason.
 * :func:`merge_snapshot_batch` upserts one delivery batch into that table and
-  :func:`merge_snapshot_batches` replays the deliveries day by day; the result
-  always equals a full rebuild.
+  :func:`merge_snapshot_batches` replays the daily deliveries oldest first,
+  in rounds bounded by rows; the result always equals a full rebuild.
 * :func:`publish_payments` and :func:`upsert_loan_master` publish the merged
   payment table and the current-state loan master.
 
@@ -116,15 +116,39 @@ def delivery_day() -> F.Column:
     return F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd")
 
 
-def merge_snapshot_batches(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> int:
+def merge_rounds(deliveries: list, max_rows: int) -> list[list]:
+    """Split deliveries (ordered oldest first, each with a ``rows`` count) into
+    consecutive merge rounds of at most ``max_rows`` rows; a delivery larger
+    than the budget is a round of its own."""
+    rounds, current, size = [], [], 0
+    for d in deliveries:
+        if current and size + d["rows"] > max_rows:
+            rounds.append(current)
+            current, size = [], 0
+        current.append(d)
+        size += d["rows"]
+    if current:
+        rounds.append(current)
+    return rounds
+
+
+def merge_snapshot_batches(
+    spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str, max_rows_per_merge: int = 50_000_000
+) -> int:
     """Replay the snapshot as daily delivery batches (by calendar day of ``loaded_at``), oldest first.
 
     The input is read and validated once: bad rows go to the quarantine and
     good rows are staged as one folder per delivery day, together with the
-    event dates each delivery touches (a few per day).  Each batch then reads
-    only its own staged folder and rewrites only the day partitions it touches.
-    Restarting skips the batches already merged.  Returns the number of
-    batches merged in this call.
+    event dates each delivery touches and its row count.  Pending deliveries
+    are then merged oldest first in rounds of consecutive deliveries holding
+    at most ``max_rows_per_merge`` rows (a larger delivery is a round of its
+    own), so a catch-up over many small deliveries costs a few Spark jobs
+    rather than one per day.  Grouping does not change the result: the upsert
+    keeps the latest ``loaded_at`` per loan-day with a total tie-break, which
+    is the same whatever the batch boundaries.  Each round reads only its own
+    staged folders and rewrites only the day partitions they touch, then logs
+    every delivery it merged; restarting skips the deliveries already logged.
+    Returns the number of deliveries merged in this call.
     """
     checked = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day())
     done = merged_batches(spark, path)
@@ -135,13 +159,16 @@ def merge_snapshot_batches(spark: SparkSession, loan_days: DataFrame, path: str,
     pending.filter(F.col("_reason").isNull()).drop("_reason").write.partitionBy("batch").parquet(staging)
     plan = (
         spark.read.schema(T.StructType([*SCHEMAS["loan_days"].fields, T.StructField("batch", T.StringType())])).parquet(staging)
-        .groupBy("batch").agg(F.collect_set("event_date").alias("dates"))
+        .groupBy("batch").agg(F.collect_set("event_date").alias("dates"), F.count(F.lit(1)).alias("rows"))
         .orderBy("batch").collect()
     )
-    for row in plan:
-        batch_rows = spark.read.schema(SCHEMAS["loan_days"]).parquet(f"{staging}/batch={row['batch']}")
-        _merge_good_rows(spark, batch_rows.select(*LOAN_DAY_COLUMNS), list(row["dates"]), path)
-        _log_batch(spark, path, row["batch"])
+    for deliveries in merge_rounds(plan, max_rows_per_merge):
+        folders = [f"{staging}/batch={d['batch']}" for d in deliveries]
+        round_rows = spark.read.schema(SCHEMAS["loan_days"]).parquet(*folders)
+        touched = sorted({day for d in deliveries for day in d["dates"]})
+        _merge_good_rows(spark, round_rows.select(*LOAN_DAY_COLUMNS), touched, path)
+        for d in deliveries:
+            _log_batch(spark, path, d["batch"])
     fs, p = _fs(spark, staging)
     fs.delete(p, True)
     return len(plan)

@@ -76,6 +76,34 @@ def test_batch_merge_equals_rebuild_and_replays_are_no_ops(spark):
     assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
 
 
+def test_batch_merge_one_delivery_per_round_equals_rebuild(spark):
+    src = _snapshot(spark)
+    rebuilt, _ = clean_loan_days(src)
+    out = _folder(spark)
+    assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q", max_rows_per_merge=1) == 5
+    assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
+    assert len(I.merged_batches(spark, f"{out}/t")) == 5
+
+
+def test_batch_merge_resumes_after_a_stop_between_rounds(spark):
+    src = _snapshot(spark)
+    rebuilt, _ = clean_loan_days(src)
+    out = _folder(spark)
+    first_days = src.filter(F.col("loaded_at") < TS(2024, 3, 4))
+    assert I.merge_snapshot_batches(spark, first_days, f"{out}/t", f"{out}/q", max_rows_per_merge=2) == 2
+    assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q", max_rows_per_merge=2) == 3
+    assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
+    assert spark.read.parquet(f"{out}/q").count() == 2
+
+
+def test_merge_rounds_keep_order_and_budget():
+    ds = [{"batch": b, "rows": n} for b, n in [("a", 3), ("b", 4), ("c", 9), ("d", 1), ("e", 1)]]
+    got = [[d["batch"] for d in r] for r in I.merge_rounds(ds, 8)]
+    assert got == [["a", "b"], ["c"], ["d", "e"]]
+    assert [[d["batch"] for d in r] for r in I.merge_rounds(ds, 100)] == [["a", "b", "c", "d", "e"]]
+    assert I.merge_rounds([], 5) == []
+
+
 def test_batch_merge_in_other_boundaries_and_after_a_stop(spark):
     src = _snapshot(spark)
     rebuilt, _ = clean_loan_days(src)
