@@ -162,10 +162,12 @@ def approx_called_loans(
     est = c.groupBy("campaign_id", "call_date").agg(
         F.approx_count_distinct("loan_id", rsd).alias("estimate")
     )
-    # One row per campaign and day at most: bounded by the calendar times the campaigns.
+    # At most one row per campaign and day.  The number of campaigns comes from
+    # the data, so no broadcast is forced: adaptive execution broadcasts it from
+    # its measured size and falls back to a shuffled semi-join beyond the limit.
     small = est.filter(F.col("estimate") < exact_below).select("campaign_id", "call_date")
     exact = (
-        c.join(F.broadcast(small), ["campaign_id", "call_date"], "left_semi")
+        c.join(small, ["campaign_id", "call_date"], "left_semi")
         .groupBy("campaign_id", "call_date")
         .agg(F.countDistinct("loan_id").alias("exact"))
     )

@@ -219,6 +219,8 @@ def pool_days(pools: DataFrame, terms: DataFrame, loans: DataFrame, report_days:
         .join(sanction, "loan_id", "inner")
         .filter((month_start("first_emi_due_date") <= month) & (F.col("loan_sanction_date") < month))
     )
+    # Scalar subqueries, evaluated inside the query: the reporting days are at
+    # most one month (31 rows), which is also what makes their broadcast safe.
     bounds = report_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
@@ -396,6 +398,32 @@ def applicant_profile(loans: DataFrame) -> DataFrame:
     )
 
 
+def day_charges(charges: DataFrame) -> DataFrame:
+    """That day's charge position per loan-day (``loan_id, day``), from :func:`daily_charges` rows."""
+    return charges.select(
+        "loan_id", F.col("event_date").alias("day"),
+        "total_charges_till_date", "total_charges_received_till_date", "total_charges_due_till_date",
+        "total_charges_received_monthly",
+    )
+
+
+def latest_payment(payments: DataFrame, start=DEFAULT.pool_start) -> DataFrame:
+    """Each loan's latest payment since ``start`` (one row per loan); ``PRESENT`` modes read as NACH."""
+    return latest_per_key(
+        payments.filter(F.col("transaction_date") >= F.lit(start)), ["loan_id"], [F.col("transaction_date").desc()]
+    ).select(
+        "loan_id", F.col("transaction_date").alias("last_payment_date"),
+        F.col("amount").alias("last_payment_amount"), normalized_mode("mode_of_payment").alias("last_payment_mode"),
+    )
+
+
+def legal_stages(legal: DataFrame) -> DataFrame:
+    """Legal stages synced per loan-day (``loan_id, sync_time, final_legal_status, ...``), the last sync of the day."""
+    return latest_per_key(
+        legal.withColumn("day", F.to_date("sync_time")), ["loan_id", "day"], [F.col("sync_time").desc()]
+    ).drop("sync_time")
+
+
 def daily_enrichment(
     pool_days_df: DataFrame, charges: DataFrame, payments: DataFrame, start=DEFAULT.pool_start,
     legal: DataFrame | None = None,
@@ -407,23 +435,10 @@ def daily_enrichment(
     ``legal`` (``loan_id, sync_time, final_legal_status, ...``) the stages synced
     on exactly that day are added.
     """
-    ch = charges.select(
-        "loan_id", F.col("event_date").alias("day"),
-        "total_charges_till_date", "total_charges_received_till_date", "total_charges_due_till_date",
-        "total_charges_received_monthly",
-    )
-    pay = latest_per_key(
-        payments.filter(F.col("transaction_date") >= F.lit(start)), ["loan_id"], [F.col("transaction_date").desc()]
-    ).select(
-        "loan_id", F.col("transaction_date").alias("last_payment_date"),
-        F.col("amount").alias("last_payment_amount"), normalized_mode("mode_of_payment").alias("last_payment_mode"),
-    )
-    out = pool_days_df.select("loan_id", "day").join(ch, ["loan_id", "day"], "left").join(pay, "loan_id", "left")
+    out = pool_days_df.select("loan_id", "day").join(day_charges(charges), ["loan_id", "day"], "left")
+    out = out.join(latest_payment(payments, start), "loan_id", "left")
     if legal is not None:
-        lg = latest_per_key(
-            legal.withColumn("day", F.to_date("sync_time")), ["loan_id", "day"], [F.col("sync_time").desc()]
-        ).drop("sync_time")
-        out = out.join(lg, ["loan_id", "day"], "left")
+        out = out.join(legal_stages(legal), ["loan_id", "day"], "left")
     return out
 
 

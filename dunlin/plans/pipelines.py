@@ -204,6 +204,19 @@ def calling_funnel(
     return FN.calling_funnel(fa, fc, FN.phone_pseudonyms(calls), CL.monthly_resolution(schedule))
 
 
+def subrogated_in_period(days: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Loans the snapshot shows as ``Subrogated`` on some day from the pool start
+    to the end of the reporting period, used to keep them out of the secondary
+    pool when no subrogation feed is given.  A subrogated loan keeps that status,
+    so the reporting period is enough and the read is pruned to it rather than
+    scanning the whole history."""
+    _, last = PL.report_period(cfg.master_as_of)
+    return days.filter(
+        F.col("event_date").between(F.lit(min(cfg.pool_start, last)), F.lit(last))
+        & (F.col("loan_status") == "Subrogated")
+    ).select("loan_id")
+
+
 def pools(
     days: DataFrame, cfg: RunConfig = DEFAULT, subrogation: DataFrame | None = None,
     liquidations: DataFrame | None = None, subrogated_ids: DataFrame | None = None,
@@ -217,7 +230,7 @@ def pools(
         sub = primary.limit(0).select(
             "loan_id", "pool_class", "loan_status", F.lit(None).cast("string").alias("partner_name"), "pos", "tos"
         )
-        ids = subrogated_ids if subrogated_ids is not None else days.filter(F.col("loan_status") == "Subrogated").select("loan_id")
+        ids = subrogated_ids if subrogated_ids is not None else subrogated_in_period(days, cfg)
     secondary = PL.secondary_pool(days, liquidations, ids, cfg.pool_start, cfg.own_partner, cfg.balance_threshold)
     return PL.union_pools(primary, sub, secondary, cfg.own_partner)
 
@@ -252,16 +265,22 @@ def master_daily(
     )
     agent = PL.agent_assignment(allocations, staff)
     prof = PL.applicant_profile(loans).drop("partner_name", "loan_status")
-    enr = PL.daily_enrichment(pd_, L.daily_charges(ledger), PM.merge_payments(payments), cfg.pool_start, legal)
+    charges = PL.day_charges(L.daily_charges(ledger))
+    paid = PL.latest_payment(PM.merge_payments(payments), cfg.pool_start)
     debit = latest_per_key(
         PL.debit_status(presentations), ["loan_id", "day"], [F.col("emi_due_date").desc()]
     ).select("loan_id", "day", "debit_status")
-    out = (
-        pos.join(enr, ["loan_id", "day"], "left")
-        .join(debit, ["loan_id", "day"], "left")
-        .join(agent, "loan_id", "left")
-        .join(prof, "loan_id", "left")
-    )
-    if excess is not None:
-        out = out.join(PL.excess_balance(excess), "loan_id", "left")
-    return out
+    # Enrichment is added to the positions directly, joins on (loan, day) first
+    # and per-loan joins after, so the loan-day rows are shuffled once per key
+    # instead of building the pool a second time and joining it back.
+    by_day = [charges, debit] + ([PL.legal_stages(legal)] if legal is not None else [])
+    by_loan = [paid, agent, prof] + ([PL.excess_balance(excess)] if excess is not None else [])
+    out = pos
+    for t in by_day:
+        out = out.join(t, ["loan_id", "day"], "left")
+    for t in by_loan:
+        out = out.join(t, "loan_id", "left")
+    enrichment = [c for t in (charges, paid) for c in t.columns if c not in ("loan_id", "day")]
+    legal_cols = [c for c in by_day[2].columns if c not in ("loan_id", "day")] if legal is not None else []
+    rest = [c for t in by_loan[1:] for c in t.columns if c != "loan_id"]
+    return out.select(*pos.columns, *enrichment, *legal_cols, "debit_status", *rest)
