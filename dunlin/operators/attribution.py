@@ -28,13 +28,21 @@ def _lookback(day: str, days: int, same_month_or: bool) -> F.Column:
     return F.least(back, start) if same_month_or else F.greatest(back, start)
 
 
+def _answered_days() -> F.Column:
+    """Answered call days that can take credit.  A day without a month cannot
+    match a payment; stating it here keeps this branch's plan identical to the
+    monthly metrics computed from the same call days, so Spark reuses one parse
+    of the call log for both."""
+    return (F.col("answered_flag") == 1) & month_start("call_date").isNotNull()
+
+
 def last_touch_ai(payments: DataFrame, call_days: DataFrame, lookback_days: int = DEFAULT.lookback_days) -> DataFrame:
     """Latest answered bot call day ``c`` with ``least(p - 7, month start) <= c <= p``.
 
     The bot may claim a payment from a call within the lookback days or earlier
     in the same month.  Payments without a qualifying day are kept.
     """
-    facts = call_days.filter(F.col("answered_flag") == 1).select(
+    facts = call_days.filter(_answered_days()).select(
         "loan_id", F.col("call_date").alias("ai_call_date"), F.col("ptp_flag").alias("ptp"),
         F.col("rpc_flag").alias("rpc"), F.col("total_duration").alias("dur"),
     )
@@ -55,7 +63,7 @@ def last_touch_manual(payments: DataFrame, call_days: DataFrame, lookback_days:
 
     An agency call must be within the lookback days and in the payment's month.
     """
-    facts = call_days.filter(F.col("answered_flag") == 1).select(
+    facts = call_days.filter(_answered_days()).select(
         "loan_id", F.col("call_date").alias("manual_call_date"), F.col("ptp_flag").alias("ptp"),
         F.col("rpc_flag").alias("rpc"), F.col("total_talk_seconds").alias("talk"),
     )
