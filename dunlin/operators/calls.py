@@ -56,10 +56,8 @@ def parse_voice_calls_all(
     ``_ok`` is false when ``metadata`` is not a JSON object; such rows are the
     quarantine of :func:`parse_voice_calls`.
     """
-    md = J.parse("metadata")
-    ri = J.parse("result_insights")
-    staged = spread(calls).select(
-        "created_at", "metadata", "result_insights", md.alias("_md"), ri.alias("_ri"),
+    staged = J.with_parsed(
+        spread(calls), "created_at", "metadata", "result_insights", _md="metadata", _ri="result_insights"
     )
     dur = F.round(J.get(F.col("_md"), "$.callDuration", "decimal(20,3)"), 0).cast("bigint")
     return staged.select(
@@ -181,9 +179,9 @@ def approx_called_loans(
 
 def parse_call_attempts_all(attempts: DataFrame) -> DataFrame:
     """Typed view of every dial-attempt row with ``_ok`` (request_data is a JSON object)."""
-    rd = J.parse("request_data")
-    md = J.parse("meta_data")
-    staged = spread(attempts).select("campaign_id", "created_at", "request_data", rd.alias("_rd"), md.alias("_md"))
+    staged = J.with_parsed(
+        spread(attempts), "campaign_id", "created_at", "request_data", _rd="request_data", _md="meta_data"
+    )
     return staged.select(
         J.is_object("request_data", F.col("_rd")).alias("_ok"),
         "campaign_id",

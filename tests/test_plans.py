@@ -39,6 +39,15 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "amount" not in schema and "mode_of_payment" in schema
 
 
+@pytest.mark.parametrize("name", ["ai_call_days", "funnel_attempts", "ai_attempt_days"])
+def test_json_is_parsed_once_per_row_and_never_inside_a_filter(spark, sf0001, name):
+    p = plan(getattr(jobs, name)(spark, sf0001))
+    lines = p.splitlines()
+    assert not any("Filter" in line and "parseJson" in line for line in lines), p
+    parses = [line for line in lines if "parseJson" in line]
+    assert parses and all("Generate" in line for line in parses), p
+
+
 def test_top_one_is_limited_before_the_shuffle(spark, sf0001):
     p = plan(jobs.month_end_balance(spark, sf0001))
     assert "WindowGroupLimit" in p
