@@ -227,7 +227,8 @@ def pools(
         sub = PL.subrogated_pool(subrogation)
         ids = subrogation.select("loan_id") if subrogated_ids is None else subrogated_ids
     else:
-        sub = primary.limit(0).select(
+        # Without a subrogation feed the subrogated pool is empty; Spark prunes the branch.
+        sub = primary.filter(F.lit(False)).select(
             "loan_id", "pool_class", "loan_status", F.lit(None).cast("string").alias("partner_name"), "pos", "tos"
         )
         ids = subrogated_ids if subrogated_ids is not None else subrogated_in_period(days, cfg)
