@@ -45,11 +45,12 @@ def asof_backward(
     on the same day; a running ``last(..., ignorenulls)`` then carries the latest
     fact forward.  Each key is sorted once, without pairing every event with
     every fact.  ``lower`` is an expression over the event columns.  Events
-    without a qualifying fact keep NULL fact columns.
+    without a qualifying fact keep NULL fact columns.  As in an equi-join, a
+    NULL key matches nothing.
     """
     ev_cols = events.columns
     packed = F.struct(*[F.col(fact_day).alias("_day")] + [F.col(c) for c in fact_cols])
-    f = facts.select(
+    f = facts.filter(F.col(key).isNotNull()).select(
         F.col(key).alias("_k"),
         F.col(fact_day).alias("_d"),
         F.lit(0).alias("_side"),
@@ -94,9 +95,10 @@ def asof_forward(
     The mirror of :func:`asof_backward`: a running ``first(..., ignorenulls)``
     over the following rows, facts after events on the same day so that a
     same-day fact counts.  ``upper`` is an expression over the event columns.
+    A NULL key matches nothing.
     """
     ev_cols = events.columns
-    f = facts.select(
+    f = facts.filter(F.col(key).isNotNull()).select(
         F.col(key).alias("_k"), F.col(fact_day).alias("_d"), F.lit(1).alias("_side"),
         F.col(fact_day).alias("_fact"),
         *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in ev_cols],
