@@ -58,12 +58,17 @@ def carry_month_start(
     window has no previous row.
     """
     d = days.filter(F.col("event_date").between(F.lit(start), F.lit(end)))
-    w = Window.partitionBy("loan_id").orderBy("event_date")
-    prev = F.lag("current_dpd").over(w)
-    return d.select(
-        "loan_id", "event_date",
-        F.when(F.dayofmonth("event_date") == 1, prev).otherwise(F.col("current_dpd")).alias("bucket"),
-    )
+    return d.select("loan_id", "event_date", carried_bucket().alias("bucket"))
+
+
+def carried_bucket() -> F.Column:
+    """``current_dpd``, except on the 1st of a month: the loan's previous row's value.
+
+    A window per loan ordered by ``event_date``; the first row of the input has
+    no previous row.
+    """
+    prev = F.lag("current_dpd").over(Window.partitionBy("loan_id").orderBy("event_date"))
+    return F.when(F.dayofmonth("event_date") == 1, prev).otherwise(F.col("current_dpd"))
 
 
 def bucket_labels(loan_days: DataFrame) -> DataFrame:
@@ -139,6 +144,7 @@ def lock_month_snapshot(
     charges_due: DataFrame,
     lock_day: int = DEFAULT.lock_day,
     scope: str = "month",
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Freeze status, balances and charges due as of the lock day of each month.
 
@@ -148,6 +154,8 @@ def lock_month_snapshot(
     its own month (``scope='month'``); ``scope='loan'`` spreads every locked
     month over every day of the loan, as some legacy reports do.  Adds
     ``months_since_closure``: months past maturity, 0 when not matured or unknown.
+    ``daily`` are the rows that receive the locked values (default ``days``),
+    for callers that add columns to the daily rows without recomputing them.
     """
     locked = (
         days.filter(F.dayofmonth("event_date") == lock_day)
@@ -168,7 +176,7 @@ def lock_month_snapshot(
             ).otherwise(0).alias("months_since_closure"),
         )
     )
-    d = days.withColumn("lock_month", month_start("event_date"))
+    d = (days if daily is None else daily).withColumn("lock_month", month_start("event_date"))
     if scope == "month":
         return d.join(locked, ["loan_id", "lock_month"], "left")
     if scope == "loan":

@@ -40,13 +40,14 @@ def charges_snapshot(
     d = days.filter(
         (F.col("partner_name") == partner) & F.col("event_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end))
     )
-    bucket = S.carry_month_start(d, cfg.window_start, cfg.window_end)
     charges = L.daily_charges(
         ledger.filter(F.col("event_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end)))
     )
     cur = S.current_loans(loans)
-    locked = S.lock_month_snapshot(d, cur, charges, cfg.lock_day, lock_scope)
-    out = locked.join(bucket, ["loan_id", "event_date"], "left")
+    # The carried bucket is computed on the daily rows that receive the locked
+    # values, so the snapshot is read and de-duplicated once for them.
+    daily = d.withColumn("bucket", S.carried_bucket())
+    out = S.lock_month_snapshot(d, cur, charges, cfg.lock_day, lock_scope, daily=daily)
     out = S.classify_loan_status(out, "bucket", cfg.balance_threshold)
     ch = charges.drop("source_feed")
     out = out.join(ch, ["loan_id", "event_date"], "left").join(
