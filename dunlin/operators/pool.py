@@ -240,20 +240,33 @@ def daily_position(
     POS and TOS.  Liquidation is the snapshot flag for the own book and the
     settlement feed for other partners.
     """
-    cur = days.select(
-        "loan_id", F.col("event_date").alias("day"),
+    cur = F.struct(
         F.col("loan_status").alias("updated_status"), F.col("current_dpd").alias("_cur_dpd"),
         F.col("roll_rate").alias("_roll_rate"), F.col("repo_status").alias("_repo"),
         F.col("liquidation_status").alias("_liq"), F.col("partner_loan_id"),
         F.col("principal_outstanding_amount").alias("_pos"), F.col("total_outstanding_amount").alias("_tos"),
         "bounce_flag",
     )
-    opening = days.select(
-        "loan_id", F.date_add("event_date", 1).alias("day"),
-        F.col("current_dpd").alias("_open_dpd"),
-        F.col("pre_bounce_segment"), F.col("post_bounce_segment"),
+    opening = F.struct(
+        F.col("current_dpd").alias("_open_dpd"), F.col("pre_bounce_segment"), F.col("post_bounce_segment"),
+    )
+    # Each snapshot row is the current state of its own day and the opening
+    # state of the next day: one read of the snapshot, grouped once by
+    # (loan, day), where two shifted reads would each need a join.  The
+    # snapshot has one row per loan-day, so each group holds at most one of each.
+    none_cur, none_open = F.lit(None).cast(days.select(cur).schema[0].dataType), F.lit(None).cast(
+        days.select(opening).schema[0].dataType
+    )
+    states = (
+        days.select("loan_id", F.inline(F.array(
+            F.struct(F.col("event_date").alias("day"), cur.alias("_cur"), none_open.alias("_open")),
+            F.struct(F.date_add("event_date", 1).alias("day"), none_cur.alias("_cur"), opening.alias("_open")),
+        )))
+        .groupBy("loan_id", "day")
+        .agg(F.max("_cur").alias("_cur"), F.max("_open").alias("_open"))
+        .select("loan_id", "day", "_cur.*", "_open.*")
     )
-    j = pool_days_df.join(cur, ["loan_id", "day"], "left").join(opening, ["loan_id", "day"], "left")
+    j = pool_days_df.join(states, ["loan_id", "day"], "left")
     sub = F.col("pool") == "subrogated"
     if subrogation is not None:
         coh = subrogation.select(
