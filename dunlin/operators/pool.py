@@ -254,14 +254,12 @@ def daily_position(
     # state of the next day: one read of the snapshot, grouped once by
     # (loan, day), where two shifted reads would each need a join.  The
     # snapshot has one row per loan-day, so each group holds at most one of each.
-    none_cur, none_open = F.lit(None).cast(days.select(cur).schema[0].dataType), F.lit(None).cast(
-        days.select(opening).schema[0].dataType
-    )
+    no_cur = F.lit(None).cast(days.select(cur).schema[0].dataType)
+    no_open = F.lit(None).cast(days.select(opening).schema[0].dataType)
+    as_current = F.struct(F.col("event_date").alias("day"), cur.alias("_cur"), no_open.alias("_open"))
+    as_opening = F.struct(F.date_add("event_date", 1).alias("day"), no_cur.alias("_cur"), opening.alias("_open"))
     states = (
-        days.select("loan_id", F.inline(F.array(
-            F.struct(F.col("event_date").alias("day"), cur.alias("_cur"), none_open.alias("_open")),
-            F.struct(F.date_add("event_date", 1).alias("day"), none_cur.alias("_cur"), opening.alias("_open")),
-        )))
+        days.select("loan_id", F.inline(F.array(as_current, as_opening)))
         .groupBy("loan_id", "day")
         .agg(F.max("_cur").alias("_cur"), F.max("_open").alias("_open"))
         .select("loan_id", "day", "_cur.*", "_open.*")
