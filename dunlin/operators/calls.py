@@ -51,7 +51,12 @@ def parse_voice_calls_all(
     calls: DataFrame, offset_minutes: int = DEFAULT.local_offset_minutes,
     answer_seconds: int = DEFAULT.answer_seconds,
 ) -> DataFrame:
-    """Typed view of every connected-call row, with ``_ok`` and the raw insights text.
+    """Typed view of every connected-call row, with ``_ok`` and a digest of the raw insights.
+
+    ``_insights_digest`` is the SHA-256 of the raw insights text: duplicate
+    calls are recognised by it instead of by the text itself, so the
+    de-duplication shuffles (and a stream keeps in its state) 32 bytes per
+    call rather than the whole classifier output.
 
     ``_ok`` is false when ``metadata`` is not a JSON object; such rows are the
     quarantine of :func:`parse_voice_calls`.
@@ -81,7 +86,7 @@ def parse_voice_calls_all(
         J.get(F.col("_ri"), "$.data['Refusal to Pay Classification'].value").alias("refusal_reason"),
         J.get(F.col("_ri"), "$.data.Open.value.callStatus").alias("call_status"),
         J.get(F.col("_md"), "$.phone").alias("phone_hash"),
-        F.col("result_insights").alias("_raw_insights"),
+        F.unhex(F.sha2(F.col("result_insights"), 256)).alias("_insights_digest"),
     )
 
 
@@ -92,14 +97,14 @@ def parse_voice_calls(
     """One typed row per distinct bot call, plus the quarantined rows.
 
     A call logged by both feeds counts once: rows are distinct on every output
-    column together with the raw insights text.
+    column together with the SHA-256 digest of the raw insights text.
     """
     allrows = parse_voice_calls_all(calls, offset_minutes, answer_seconds)
     good = (
         allrows.filter("_ok")
-        .select(*VOICE_CALL_COLUMNS, "_raw_insights")
+        .select(*VOICE_CALL_COLUMNS, "_insights_digest")
         .distinct()
-        .drop("_raw_insights")
+        .drop("_insights_digest")
     )
     bad = allrows.filter(~F.col("_ok")).select(
         "created_at", "metadata", F.lit("metadata is not a JSON object").alias("reason")

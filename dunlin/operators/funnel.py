@@ -83,7 +83,7 @@ def funnel_connects(
         calls.filter(
             F.col("_ok") & F.col("campaign_id").isin(*[x.lower() for x in campaigns]) & F.col("phone_hash").isNotNull()
         )
-        .select(*VOICE_CALL_COLUMNS, "_raw_insights", "phone_hash")
+        .select(*VOICE_CALL_COLUMNS, "_insights_digest", "phone_hash")
         .distinct()
     )
     answered = F.col("call_status").isNotNull() & (F.lower("call_status") != "voicemail")

@@ -61,7 +61,7 @@ def voice_call_days_stream(
         .filter(F.col("_ok") & (F.col("campaign_id") == campaign.lower()) & F.col("loan_id").isNotNull())
         .withColumn("_day_ts", F.col("call_date").cast("timestamp"))
         .withWatermark("_day_ts", _delay(lateness_days))
-        .dropDuplicates([*VOICE_CALL_COLUMNS, "_raw_insights", "_day_ts"])
+        .dropDuplicates([*VOICE_CALL_COLUMNS, "_insights_digest", "_day_ts"])
     )
     reason = F.lower("refusal_reason")
     return calls.groupBy("loan_id", "call_date", "_day_ts").agg(
