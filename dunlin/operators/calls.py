@@ -40,6 +40,11 @@ VOICE_CALL_COLUMNS = [
 ]
 
 
+def _digest(text: str) -> F.Column:
+    """SHA-256 of a text column as 32 bytes; NULL for NULL."""
+    return F.unhex(F.sha2(F.col(text), 256))
+
+
 def _flag(cond) -> F.Column:
     return F.max(F.when(cond, 1).otherwise(0)).cast("int")
 
@@ -86,7 +91,7 @@ def parse_voice_calls_all(
         J.get(F.col("_ri"), "$.data['Refusal to Pay Classification'].value").alias("refusal_reason"),
         J.get(F.col("_ri"), "$.data.Open.value.callStatus").alias("call_status"),
         J.get(F.col("_md"), "$.phone").alias("phone_hash"),
-        F.unhex(F.sha2(F.col("result_insights"), 256)).alias("_insights_digest"),
+        _digest("result_insights").alias("_insights_digest"),
     )
 
 
@@ -183,11 +188,19 @@ def approx_called_loans(
 
 
 def parse_call_attempts_all(attempts: DataFrame) -> DataFrame:
-    """Typed view of every dial-attempt row with ``_ok`` (request_data is a JSON object)."""
+    """Typed view of every dial-attempt row with ``_ok`` (request_data is a JSON object).
+
+    ``_rd_digest`` and ``_md_digest`` are SHA-256 digests of the two JSON texts:
+    with the campaign and timestamp they identify the raw row, so repeated rows
+    can be dropped after parsing without shuffling the payloads.
+    """
     staged = J.with_parsed(
-        spread(attempts), "campaign_id", "created_at", "request_data", _rd="request_data", _md="meta_data"
+        spread(attempts), "campaign_id", "created_at", "request_data", "meta_data",
+        _rd="request_data", _md="meta_data",
     )
     return staged.select(
+        _digest("request_data").alias("_rd_digest"),
+        _digest("meta_data").alias("_md_digest"),
         J.is_object("request_data", F.col("_rd")).alias("_ok"),
         "campaign_id",
         "created_at",
@@ -200,16 +213,22 @@ def parse_call_attempts_all(attempts: DataFrame) -> DataFrame:
 
 
 def parse_call_attempts(attempts: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Typed attempt rows (exact repeated input rows once) and the quarantined rows."""
-    src = attempts.distinct() if dedup else attempts
-    allrows = parse_call_attempts_all(src)
+    """Typed attempt rows (exact repeated input rows once) and the quarantined rows.
+
+    Repeated input rows are dropped after parsing: parsed rows are distinct on
+    their typed fields together with the digests of both JSON texts, which is
+    the same as parsing the distinct input rows, while the shuffle carries
+    digests instead of the payloads.
+    """
+    allrows = parse_call_attempts_all(attempts)
+    digests = ["_rd_digest", "_md_digest"] if dedup else []
     good = allrows.filter("_ok").select(
-        "campaign_id", "created_at", "attempt_date", "loan_id", "phone", "attempts"
-    )
-    bad = allrows.filter(~F.col("_ok")).select(
-        "campaign_id", "created_at", "request_data", F.lit("request_data is not a JSON object").alias("reason")
+        "campaign_id", "created_at", "attempt_date", "loan_id", "phone", "attempts", *digests
     )
-    return good, bad
+    bad = allrows.filter(~F.col("_ok")).select("campaign_id", "created_at", "request_data", *digests[1:])
+    if dedup:
+        good, bad = good.distinct().drop(*digests), bad.distinct().drop(*digests)
+    return good, bad.withColumn("reason", F.lit("request_data is not a JSON object"))
 
 
 def ai_attempt_days(

@@ -503,3 +503,27 @@ def test_staff_managers_join_on_tagged_key(spark):
     ], "case_type string, agency_team string, employee_id string, emp_name string, acm_name string, rcm_name string, ncm_name string")
     got = {r.loan_id: r.acm_name for r in PL.agent_assignment(alloc, staff).collect()}
     assert got == {"L1": "m1", "L2": "m2"}
+
+
+def test_attempt_rows_repeat_once_and_bad_payloads_are_quarantined(spark):
+    # Made-up dial-attempt log rows.
+    t = dt.datetime(2024, 3, 5, 10, 0)
+    rows = [
+        ("c1", t, '{"loan_id": "L1", "contact_string": "9990001111"}', '{"callRecordLogList": [1, 2]}'),
+        ("c1", t, '{"loan_id": "L1", "contact_string": "9990001111"}', '{"callRecordLogList": [1, 2]}'),
+        ("c1", t, '{"loan_id": "L1", "contact_string": "9990001111"}', '{"callRecordLogList": [3, 4]}'),
+        ("c1", t, '{"loan_Id": "L2", "loan_id": ""}', None),
+        ("c1", t, "[1, 2]", '{"callRecordLogList": []}'),
+        ("c1", t, "[1, 2]", '{"callRecordLogList": []}'),
+        ("c1", t, "[1, 2]", "not json"),
+        ("c2", t, "", None),
+    ]
+    raw = spark.createDataFrame(rows, SCHEMAS["call_attempts"])
+    good, bad = C.parse_call_attempts(raw)
+    got = sorted((r.campaign_id, r.loan_id, r.phone, r.attempts) for r in good.collect())
+    assert got == [("c1", "L1", "9990001111", 2), ("c1", "L1", "9990001111", 2), ("c1", "L2", None, None)]
+    assert sorted((r.campaign_id, r.request_data) for r in bad.collect()) == [("c1", "[1, 2]"), ("c1", "[1, 2]"), ("c2", "")]
+    # Dropping repeats after parsing equals parsing the distinct raw rows.
+    want_good, want_bad = C.parse_call_attempts(raw.distinct(), dedup=False)
+    assert sorted(good.collect()) == sorted(want_good.collect())
+    assert sorted(bad.collect()) == sorted(want_bad.collect())
