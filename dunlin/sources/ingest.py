@@ -156,7 +156,10 @@ def merge_snapshot_batches(
     bad = pending.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     bad.write.mode("append").partitionBy("batch").parquet(quarantine_path)
     staging = f"{path}/{STAGING}/{uuid.uuid4().hex}"
-    pending.filter(F.col("_reason").isNull()).drop("_reason").write.partitionBy("batch").parquet(staging)
+    # Rebalanced by delivery, so each delivery lands in a few files of adaptive
+    # size instead of one small file per task and delivery.
+    good = pending.filter(F.col("_reason").isNull()).drop("_reason")
+    good.hint("rebalance", "batch").write.partitionBy("batch").parquet(staging)
     plan = (
         spark.read.schema(T.StructType([*SCHEMAS["loan_days"].fields, T.StructField("batch", T.StringType())])).parquet(staging)
         .groupBy("batch").agg(F.collect_set("event_date").alias("dates"), F.count(F.lit(1)).alias("rows"))
