@@ -137,9 +137,9 @@ def merge_snapshot_batches(
 ) -> int:
     """Replay the snapshot as daily delivery batches (by calendar day of ``loaded_at``), oldest first.
 
-    The input is read and validated once: bad rows go to the quarantine and
-    good rows are staged as one folder per delivery day, together with the
-    event dates each delivery touches and its row count.  Pending deliveries
+    The input is read and validated once and staged as one folder per
+    delivery day; bad rows go from there to the quarantine, and the good rows'
+    event dates and row count per delivery plan the merge.  Pending deliveries
     are then merged oldest first in rounds of consecutive deliveries holding
     at most ``max_rows_per_merge`` rows (a larger delivery is a round of its
     own), so a catch-up over many small deliveries costs a few Spark jobs
@@ -153,21 +153,29 @@ def merge_snapshot_batches(
     checked = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day())
     done = merged_batches(spark, path)
     pending = checked.filter(~F.col("batch").isin(*done)) if done else checked
-    bad = pending.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.write.mode("append").partitionBy("batch").parquet(quarantine_path)
     staging = f"{path}/{STAGING}/{uuid.uuid4().hex}"
-    # Rebalanced by delivery, so each delivery lands in a few files of adaptive
-    # size instead of one small file per task and delivery.
-    good = pending.filter(F.col("_reason").isNull()).drop("_reason")
-    good.hint("rebalance", "batch").write.partitionBy("batch").parquet(staging)
+    # Every checked row is staged once with its rejection reason, so the input
+    # is read a single time.  Rebalanced by delivery, so each delivery lands in
+    # a few files of adaptive size instead of one small file per task.
+    pending.hint("rebalance", "batch").write.partitionBy("batch").parquet(staging)
+    staged_fields = [*SCHEMAS["loan_days"].fields, T.StructField("_reason", T.StringType())]
+    staged = spark.read.schema(T.StructType([*staged_fields, T.StructField("batch", T.StringType())])).parquet(staging)
+    # Bad rows are few: the NOT NULL filter reaches the scan and skips row
+    # groups without any.  Overwriting only the pending deliveries' partitions
+    # keeps the quarantine free of repeats when a stopped run is resumed.
+    _dynamic_overwrite(spark)
+    (
+        staged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+        .write.mode("overwrite").partitionBy("batch").parquet(quarantine_path)
+    )
     plan = (
-        spark.read.schema(T.StructType([*SCHEMAS["loan_days"].fields, T.StructField("batch", T.StringType())])).parquet(staging)
+        staged.filter(F.col("_reason").isNull())
         .groupBy("batch").agg(F.collect_set("event_date").alias("dates"), F.count(F.lit(1)).alias("rows"))
         .orderBy("batch").collect()
     )
     for deliveries in merge_rounds(plan, max_rows_per_merge):
         folders = [f"{staging}/batch={d['batch']}" for d in deliveries]
-        round_rows = spark.read.schema(SCHEMAS["loan_days"]).parquet(*folders)
+        round_rows = spark.read.schema(T.StructType(staged_fields)).parquet(*folders).filter(F.col("_reason").isNull())
         touched = sorted({day for d in deliveries for day in d["dates"]})
         _merge_good_rows(spark, round_rows.select(*LOAN_DAY_COLUMNS), touched, path)
         for d in deliveries:

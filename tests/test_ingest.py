@@ -94,6 +94,11 @@ def test_batch_merge_resumes_after_a_stop_between_rounds(spark):
     assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q", max_rows_per_merge=2) == 3
     assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
     assert spark.read.parquet(f"{out}/q").count() == 2
+    # A run stopped after writing its quarantine but before logging its
+    # deliveries is replayed whole: the quarantine must not repeat rows.
+    I.merge_snapshot_batches(spark, src, f"{out}/t2", f"{out}/q", max_rows_per_merge=2)
+    assert spark.read.parquet(f"{out}/q").count() == 2
+    assert rows(I.read_loan_days(spark, f"{out}/t2")) == rows(rebuilt)
 
 
 def test_merge_rounds_keep_order_and_budget():
