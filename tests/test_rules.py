@@ -527,3 +527,17 @@ def test_attempt_rows_repeat_once_and_bad_payloads_are_quarantined(spark):
     want_good, want_bad = C.parse_call_attempts(raw.distinct(), dedup=False)
     assert sorted(good.collect()) == sorted(want_good.collect())
     assert sorted(bad.collect()) == sorted(want_bad.collect())
+
+
+def test_parsed_payloads_keep_every_row_and_null_bad_text(spark):
+    from dunlin.functions import json as J
+    # Made-up payload texts, including empty, malformed and NULL ones.
+    texts = ['{"a": {"b": 1}, "A": 2}', "", "{not json", None, "[1, 2]", '{"a": {"b": "x"}}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, txt string")
+    out = J.with_parsed(df, "id", "txt", _v="txt").select(
+        "id", J.is_object("txt", F.col("_v")).alias("ok"), J.get(F.col("_v"), "$.a.b", "int").alias("b"),
+        J.get(F.col("_v"), "$.A", "int").alias("upper_a"),
+    )
+    got = {r.id: (r.ok, r.b, r.upper_a) for r in out.collect()}
+    assert got == {0: (True, 1, 2), 1: (False, None, None), 2: (False, None, None), 3: (False, None, None),
+                   4: (False, None, None), 5: (True, None, None)}
