@@ -30,8 +30,9 @@ MERGE_LOG = "_merge_log"
 STAGING = "_staging"
 
 
-def _dynamic_overwrite(spark: SparkSession):
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+# Overwrites replace only the partitions a write produces.  Set per write, so
+# the session's own setting is left alone.
+DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 def _by_day(df: DataFrame) -> DataFrame:
@@ -48,8 +49,7 @@ def read_loan_days(spark: SparkSession, path: str) -> DataFrame:
 def publish_loan_days(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> None:
     """Validate the raw snapshot and publish one current row per loan-day under ``path``."""
     good, bad = clean_loan_days(validate(loan_days, "loan_days"))
-    _dynamic_overwrite(spark)
-    _by_day(good).write.mode("overwrite").partitionBy("event_date").parquet(path)
+    _by_day(good).write.options(**DYNAMIC).mode("overwrite").partitionBy("event_date").parquet(path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -82,8 +82,7 @@ def _merge_good_rows(spark: SparkSession, good: DataFrame, touched: list, path:
     if touched and _exists(spark, path):
         stored = read_loan_days(spark, path).filter(F.col("event_date").isin(touched))
         merged = stored.unionByName(good)
-    _dynamic_overwrite(spark)
-    _by_day(current_loan_days(merged)).write.mode("overwrite").partitionBy("event_date").parquet(path)
+    _by_day(current_loan_days(merged)).write.options(**DYNAMIC).mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def merge_snapshot_batch(
@@ -163,10 +162,9 @@ def merge_snapshot_batches(
     # Bad rows are few: the NOT NULL filter reaches the scan and skips row
     # groups without any.  Overwriting only the pending deliveries' partitions
     # keeps the quarantine free of repeats when a stopped run is resumed.
-    _dynamic_overwrite(spark)
     (
         staged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        .write.mode("overwrite").partitionBy("batch").parquet(quarantine_path)
+        .write.options(**DYNAMIC).mode("overwrite").partitionBy("batch").parquet(quarantine_path)
     )
     plan = (
         staged.filter(F.col("_reason").isNull())
