@@ -237,7 +237,8 @@ def manual_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT)
 def combined_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = _t(spark, root)
     return P.combined_attribution(
-        t.call_attempts, t.voice_calls, t.agent_calls, t.payments, t.charge_ledger, _days(spark, root), cfg
+        t.call_attempts, t.voice_calls, t.agent_calls, t.payments, t.charge_ledger, _days(spark, root), cfg,
+        cfg.attribution_months,
     )
 
 

@@ -151,13 +151,47 @@ def arbitrated_payments(
     return A.arbitrate_channels(ai, manual, PM.payment_modes(payments))
 
 
+def _month_after(d: dt.date) -> dt.date:
+    return (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+
+def _timestamp(d: dt.date) -> F.Column:
+    return F.lit(d.isoformat()).cast("timestamp_ntz")
+
+
 def combined_attribution(
     attempts: DataFrame, voice_calls: DataFrame, agent_calls: DataFrame, payments: DataFrame,
     ledger: DataFrame, days: DataFrame, cfg: RunConfig = DEFAULT,
+    months: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
-    """Per bot-attempted loan and month, bot and agency compete for the charge payment."""
+    """Per bot-attempted loan and month, bot and agency compete for the charge payment.
+
+    ``months`` (the first and last call month, any day within each) limits a
+    run to those months.  Every dated input is then filtered with literal
+    dates, widened by the look-back days, the local-time shift and the
+    previous month that prior status reads, so the scans prune to the period
+    and the rows equal the unbounded result for those months.  Agency calls
+    are not bounded: their de-duplication must see every delivery.
+    """
+    if months is not None:
+        first, last = months[0].replace(day=1), months[1].replace(day=1)
+        after = _month_after(last)
+        calls_from = first - dt.timedelta(days=cfg.lookback_days + 2)
+        created = F.col("created_at")
+        attempts = attempts.filter(
+            (created >= _timestamp(first - dt.timedelta(days=1))) & (created < _timestamp(after + dt.timedelta(days=1)))
+        )
+        voice_calls = voice_calls.filter(
+            (created >= _timestamp(calls_from)) & (created < _timestamp(after + dt.timedelta(days=1)))
+        )
+        payments = payments.filter(F.col("transaction_date").between(F.lit(first), F.lit(after - dt.timedelta(days=1))))
+        ledger = ledger.filter(F.col("event_date").between(F.lit(first), F.lit(after - dt.timedelta(days=1))))
+        prior_from = (first - dt.timedelta(days=1)).replace(day=1)
+        days = days.filter(F.col("event_date").between(F.lit(prior_from), F.lit(last - dt.timedelta(days=1))))
     parsed, _ = C.parse_call_attempts(attempts, dedup=False)
     pop = C.ai_attempt_days(parsed, cfg.campaign, cfg.local_offset_minutes)
+    if months is not None:
+        pop = pop.filter(F.col("call_month").between(F.lit(first), F.lit(last)))
     ai_m = C.ai_monthly_call_metrics(_call_days_ai(voice_calls, cfg)).select(
         "loan_id", "call_month", *[F.col(c).alias(f"ai_{c}") for c in
                                   ("call_days", "connected_days", "answered_days", "ptp_days", "rpc_days", "total_duration")]

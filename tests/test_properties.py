@@ -1,9 +1,14 @@
 """Properties of the pipelines whose output is not fixed row by row."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from dunlin.plans import jobs
 
+D = dt.date
+
 
 def _unique(df, keys):
     return df.count() == df.select(*keys).distinct().count()
@@ -77,3 +82,22 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+@pytest.mark.parametrize("months", [(D(2026, 2, 1), D(2026, 2, 1)), (D(2026, 1, 15), D(2026, 3, 31)), (D(2026, 3, 1), D(2026, 3, 1))])
+def test_month_bounded_attribution_equals_unbounded_rows(spark, sf001, months):
+    from dunlin.config import RunConfig
+    full = jobs.combined_attribution(spark, sf001).filter(
+        F.col("call_month").between(months[0].replace(day=1), months[1].replace(day=1))
+    )
+    bounded = jobs.combined_attribution(spark, sf001, RunConfig(attribution_months=months))
+    assert full.count() > 0
+    assert full.exceptAll(bounded).count() == 0 and bounded.exceptAll(full).count() == 0
+
+
+def test_month_bounded_attribution_prunes_dated_scans(spark, sf0001):
+    from dunlin.config import RunConfig
+    df = jobs.combined_attribution(spark, sf0001, RunConfig(attribution_months=(D(2026, 2, 1), D(2026, 2, 1))))
+    pushed = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "PushedFilters" in line]
+    assert any("transaction_date" in line for line in pushed)
+    assert any("created_at" in line for line in pushed)
