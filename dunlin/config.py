@@ -51,7 +51,7 @@ class RunConfig:
     approx_rsd: float = 0.02
     # Groups whose estimate is below this are recounted exactly.
     approx_exact_below: int = 1000
-    # First and last call month of a combined attribution run; None for every month.
+    # First and last call month of a bot or combined attribution run; None for every month.
     attribution_months: tuple[dt.date, dt.date] | None = None
     # Most snapshot rows merged in one round when catching up on deliveries.
     merge_round_rows: int = 50_000_000

@@ -197,7 +197,10 @@ def arbitrate_channels(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT)
 
 def ai_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = _t(spark, root)
-    return P.ai_attribution(t.call_attempts, t.voice_calls, t.payments, t.charge_ledger, t.loans, _days(spark, root), cfg)
+    return P.ai_attribution(
+        t.call_attempts, t.voice_calls, t.payments, t.charge_ledger, t.loans, _days(spark, root), cfg,
+        cfg.attribution_months,
+    )
 
 
 def attribution_summary(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:

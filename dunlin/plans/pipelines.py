@@ -83,13 +83,61 @@ def _z(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(0))
 
 
+def _month_after(d: dt.date) -> dt.date:
+    return (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+
+def _timestamp(d: dt.date) -> F.Column:
+    return F.lit(d.isoformat()).cast("timestamp_ntz")
+
+
+def _within_months(months, cfg: RunConfig, attempts, voice_calls, payments, ledger, days):
+    """Bound the dated inputs of a bot attribution run to call months ``months``.
+
+    Dial attempts and bot calls are filtered on their UTC timestamps, widened
+    by a day for the local-time shift and, for calls, by the look-back days;
+    payments and ledger rows to the months; the snapshot to the months before,
+    whose month-end status is the prior status.  ``None`` leaves them as they are.
+    """
+    if months is None:
+        return attempts, voice_calls, payments, ledger, days
+    first, last = months[0].replace(day=1), months[1].replace(day=1)
+    after = _month_after(last)
+    created = F.col("created_at")
+    until = _timestamp(after + dt.timedelta(days=1))
+    attempts = attempts.filter((created >= _timestamp(first - dt.timedelta(days=1))) & (created < until))
+    calls_from = first - dt.timedelta(days=cfg.lookback_days + 2)
+    voice_calls = voice_calls.filter((created >= _timestamp(calls_from)) & (created < until))
+    def in_period(c: str) -> F.Column:
+        return F.col(c).between(F.lit(first), F.lit(after - dt.timedelta(days=1)))
+
+    payments, ledger = payments.filter(in_period("transaction_date")), ledger.filter(in_period("event_date"))
+    prior_from = (first - dt.timedelta(days=1)).replace(day=1)
+    days = days.filter(F.col("event_date").between(F.lit(prior_from), F.lit(last - dt.timedelta(days=1))))
+    return attempts, voice_calls, payments, ledger, days
+
+
+def _population_months(pop: DataFrame, months) -> DataFrame:
+    if months is None:
+        return pop
+    first, last = months[0].replace(day=1), months[1].replace(day=1)
+    return pop.filter(F.col("call_month").between(F.lit(first), F.lit(last)))
+
+
 def ai_attribution(
     attempts: DataFrame, voice_calls: DataFrame, payments: DataFrame, ledger: DataFrame,
     loans: DataFrame, days: DataFrame, cfg: RunConfig = DEFAULT,
+    months: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
-    """Per bot-attempted loan and month: call metrics, first charge payment, credit and recovery."""
+    """Per bot-attempted loan and month: call metrics, first charge payment, credit and recovery.
+
+    ``months`` limits a run to those call months as in :func:`combined_attribution`.
+    """
+    attempts, voice_calls, payments, ledger, days = _within_months(
+        months, cfg, attempts, voice_calls, payments, ledger, days
+    )
     parsed, _ = C.parse_call_attempts(attempts, dedup=False)
-    pop = C.ai_attempt_days(parsed, cfg.campaign, cfg.local_offset_minutes)
+    pop = _population_months(C.ai_attempt_days(parsed, cfg.campaign, cfg.local_offset_minutes), months)
     call_days = _call_days_ai(voice_calls, cfg)
     metrics = C.ai_monthly_call_metrics(call_days)
     fcp = PM.first_charge_payment(payments)
@@ -151,14 +199,6 @@ def arbitrated_payments(
     return A.arbitrate_channels(ai, manual, PM.payment_modes(payments))
 
 
-def _month_after(d: dt.date) -> dt.date:
-    return (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
-
-
-def _timestamp(d: dt.date) -> F.Column:
-    return F.lit(d.isoformat()).cast("timestamp_ntz")
-
-
 def combined_attribution(
     attempts: DataFrame, voice_calls: DataFrame, agent_calls: DataFrame, payments: DataFrame,
     ledger: DataFrame, days: DataFrame, cfg: RunConfig = DEFAULT,
@@ -173,25 +213,11 @@ def combined_attribution(
     and the rows equal the unbounded result for those months.  Agency calls
     are not bounded: their de-duplication must see every delivery.
     """
-    if months is not None:
-        first, last = months[0].replace(day=1), months[1].replace(day=1)
-        after = _month_after(last)
-        calls_from = first - dt.timedelta(days=cfg.lookback_days + 2)
-        created = F.col("created_at")
-        attempts = attempts.filter(
-            (created >= _timestamp(first - dt.timedelta(days=1))) & (created < _timestamp(after + dt.timedelta(days=1)))
-        )
-        voice_calls = voice_calls.filter(
-            (created >= _timestamp(calls_from)) & (created < _timestamp(after + dt.timedelta(days=1)))
-        )
-        payments = payments.filter(F.col("transaction_date").between(F.lit(first), F.lit(after - dt.timedelta(days=1))))
-        ledger = ledger.filter(F.col("event_date").between(F.lit(first), F.lit(after - dt.timedelta(days=1))))
-        prior_from = (first - dt.timedelta(days=1)).replace(day=1)
-        days = days.filter(F.col("event_date").between(F.lit(prior_from), F.lit(last - dt.timedelta(days=1))))
+    attempts, voice_calls, payments, ledger, days = _within_months(
+        months, cfg, attempts, voice_calls, payments, ledger, days
+    )
     parsed, _ = C.parse_call_attempts(attempts, dedup=False)
-    pop = C.ai_attempt_days(parsed, cfg.campaign, cfg.local_offset_minutes)
-    if months is not None:
-        pop = pop.filter(F.col("call_month").between(F.lit(first), F.lit(last)))
+    pop = _population_months(C.ai_attempt_days(parsed, cfg.campaign, cfg.local_offset_minutes), months)
     ai_m = C.ai_monthly_call_metrics(_call_days_ai(voice_calls, cfg)).select(
         "loan_id", "call_month", *[F.col(c).alias(f"ai_{c}") for c in
                                   ("call_days", "connected_days", "answered_days", "ptp_days", "rpc_days", "total_duration")]

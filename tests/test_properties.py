@@ -84,13 +84,14 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     assert before == after
 
 
+@pytest.mark.parametrize("job", ["combined_attribution", "ai_attribution"])
 @pytest.mark.parametrize("months", [(D(2026, 2, 1), D(2026, 2, 1)), (D(2026, 1, 15), D(2026, 3, 31)), (D(2026, 3, 1), D(2026, 3, 1))])
-def test_month_bounded_attribution_equals_unbounded_rows(spark, sf001, months):
+def test_month_bounded_attribution_equals_unbounded_rows(spark, sf001, months, job):
     from dunlin.config import RunConfig
-    full = jobs.combined_attribution(spark, sf001).filter(
+    full = getattr(jobs, job)(spark, sf001).filter(
         F.col("call_month").between(months[0].replace(day=1), months[1].replace(day=1))
     )
-    bounded = jobs.combined_attribution(spark, sf001, RunConfig(attribution_months=months))
+    bounded = getattr(jobs, job)(spark, sf001, RunConfig(attribution_months=months))
     assert full.count() > 0
     assert full.exceptAll(bounded).count() == 0 and bounded.exceptAll(full).count() == 0
 
