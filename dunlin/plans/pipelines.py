@@ -172,6 +172,14 @@ def manual_attribution(
 ) -> DataFrame:
     """Per listed loan and campaign month: agency call metrics, ledger position and credit."""
     month = cfg.campaign_month
+    # One campaign month: payments and ledger rows of that month and the
+    # snapshot of the month before (prior status) are all it reads.
+    start = month.replace(day=1)
+    month_end = _month_after(start) - dt.timedelta(days=1)
+    payments = payments.filter(F.col("transaction_date").between(F.lit(start), F.lit(month_end)))
+    ledger = ledger.filter(F.col("event_date").between(F.lit(start), F.lit(month_end)))
+    prior_from = (start - dt.timedelta(days=1)).replace(day=1)
+    days = days.filter(F.col("event_date").between(F.lit(prior_from), F.lit(start - dt.timedelta(days=1))))
     pop = C.campaign_population(agent_calls, month)
     call_days = _call_days_manual(agent_calls, cfg)
     metrics = C.manual_monthly_call_metrics(call_days).withColumnRenamed("call_month", "campaign_month")
