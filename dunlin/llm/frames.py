@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,22 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]],
     return df.mapInArrow(run, spark_schema)
 
 
+def replace_text(df: DataFrame, new_text: Callable[..., list[str | None]], *inputs: str, text_col: str = "text") -> DataFrame:
+    """``df`` with another text in each row and all other columns as they are.
+
+    ``new_text`` gets the values of ``inputs`` (default: the text) of some rows as lists and returns their texts.
+    """
+    schema, inputs = df.schema, inputs or (text_col,)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text_col)
+            texts = new_text(*(batch.column(batch.schema.get_field_index(c)).to_pylist() for c in inputs))
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, type=batch.schema.field(at).type))
+
+    return df.mapInArrow(run, schema)
+
+
 def documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the whole text (NULL becomes empty), whatever other columns ``df`` has."""
     return df.select(
@@ -52,12 +68,10 @@ def documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
 
 
-def row_key() -> list:
+def row_key() -> list[Column]:
     """Two columns that tell rows apart even where ids are NULL or repeat with other texts."""
-    return [
-        F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), "text").alias("k1"),
-        F.xxhash64(F.lit(17), "text", "doc_id").alias("k2"),
-    ]
+    doc_id, text = F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))
+    return [F.xxhash64(doc_id, text).alias("k1"), F.xxhash64(F.lit(17), text, doc_id).alias("k2")]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

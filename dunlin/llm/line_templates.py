@@ -64,13 +64,8 @@ def sketch(text: str) -> int:
     return int(mix(mix(mix(at[starts]) + at[starts + 8]) + at[starts + 16]).min().view(np.int64))
 
 
-def drop_recurring(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """One row per document: its lines, how many were dropped, and the text without them.
-
-    NULL and empty texts have no lines to drop and stay empty.  Repeated rows
-    are treated alike and count as one document.
-    """
-    keyed = documents(docs).select("doc_id", "text", *row_key())
+def recurring_places(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """For each document with recurring lines: its row key (k1, k2) and the numbers of those lines, from 0."""
 
     def lines(docs: Iterator[tuple]) -> Iterator[tuple]:
         for text, k1, k2 in docs:
@@ -83,7 +78,8 @@ def drop_recurring(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
             for template, places in seen.items():
                 yield k1, k2, template, of, places
 
-    found = map_rows(keyed.select("text", "k1", "k2"), lines, "k1 long, k2 long, template long, sketch long, lines array<int>")
+    keyed = documents(docs).select("text", *row_key())
+    found = map_rows(keyed, lines, "k1 long, k2 long, template long, sketch long, lines array<int>")
     found = stored(found, "line-templates")
     recurring = (
         found.groupBy("template", "sketch")
@@ -92,18 +88,31 @@ def drop_recurring(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
         .agg(F.count("*").alias("distinct"), F.sum("count").alias("carriers"))
         .where((F.col("distinct") >= rules.min_documents) & (F.col("distinct") >= rules.min_distinct_share * F.col("carriers")))
     )
-    dropped = (
+    return (
         found.join(recurring, "template", "left_semi")
         .groupBy("k1", "k2")
         .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("dropped"))
     )
 
+
+def without_lines(text: str, dropped: list[int] | None) -> str:
+    if not dropped:
+        return text
+    gone = set(dropped)
+    return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+
+
+def drop_recurring(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """One row per document: its lines, how many were dropped, and the text without them.
+
+    NULL and empty texts have no lines to drop and stay empty.  Repeated rows
+    are treated alike and count as one document.
+    """
+    keyed = documents(docs).select("doc_id", "text", *row_key())
+
     def cut(docs: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, dropped in docs:
-            all_lines = text.split("\n")
-            gone = set(dropped or ())
-            kept = "\n".join(x for at, x in enumerate(all_lines) if at not in gone) if gone else text
-            yield doc_id, len(all_lines) if text else 0, len(gone), kept
+            yield doc_id, text.count("\n") + 1 if text else 0, len(dropped or ()), without_lines(text, dropped)
 
-    joined = keyed.join(dropped, ["k1", "k2"], "left").select("doc_id", "text", "dropped")
+    joined = keyed.join(recurring_places(docs, rules), ["k1", "k2"], "left").select("doc_id", "text", "dropped")
     return map_rows(joined, cut, "doc_id long, n_lines long, n_dropped long, clean_text string")

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -208,3 +209,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         yield from zip((d for d, _ in held), model.score(np.array([f for _, f in held])).tolist(), strict=True)
 
     return map_rows(documents(docs), rows, "doc_id long, score double")
+
+
+def accepted(docs: DataFrame, model: Model, least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            if texts:
+                yield batch.filter(pa.array(model.score(np.array([features(t or "") for t in texts])) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
