@@ -4,8 +4,11 @@ Documents with equal shingle sets are one set.  A set of ``n`` shingles can only
 reach the threshold with sets that share some of its rarest
 ``n - ceil(threshold * n) + overlap`` shingles, so only those are tokens here.
 
-1. Group: under each token, sets are compared with the token's first set; links
-   found this way gather similar sets into groups.
+A token that no other set has is outside every intersection, so counting them
+bounds what a set can share with any other; most pairs end there.
+
+1. Group: under each token, sets are compared with the one that has the fewest
+   tokens of its own; links found this way gather similar sets into groups.
 2. Matrix: each group keeps the union of its members' tokens.  A set can only
    link with a member of another group if enough of its tokens are in that union.
 3. Open: only qualifying groups are compared member by member.
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.components import components
@@ -92,6 +95,21 @@ def _links(pairs: DataFrame, sets: DataFrame, j: JaccardJoin) -> DataFrame:
     return map_rows(joined, rows, "a long, b long")
 
 
+def _may_link(n: str, reach: str, m: str, other_reach: str, j: JaccardJoin) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles, of which so many may be shared, can reach the threshold."""
+    most = F.least(F.col(reach), F.col(other_reach))
+    return 100 * most >= j.percent * (F.col(n) + F.col(m) - most)
+
+
+def _shared_tokens(found: DataFrame, j: JaccardJoin) -> DataFrame:
+    """(token, set_id, n, reach) of tokens that several sets have; ``reach`` is how many shingles a set may share."""
+    each = found.where("n > 0").select(F.explode("tokens").alias("token"), "set_id", "n", F.size("tokens").alias("held"))
+    several = each.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
+    shared = stored(each.join(several.select("token"), "token").distinct(), "shared-tokens")
+    reach = shared.groupBy("set_id").agg((F.first("n") - F.first("held") + F.count("*")).alias("reach"))
+    return stored(shared.join(reach, "set_id").where(100 * F.col("reach") >= j.percent * F.col("n")).drop("held"), "reaching-tokens")
+
+
 def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per document: its row key, shingle count and ``group``, shared by all documents linked to it.
 
@@ -100,44 +118,46 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
     """
     keyed = documents(docs).select("doc_id", "text", *row_key())
     found = stored(_token_sets(keyed, j), "shingle-tokens")
-    sets = found.where("n > 0").groupBy("set_id").agg(F.min(F.struct("k1", "k2")).alias("of"), F.first("n").alias("n"), F.first("tokens").alias("tokens"))
-    tokens = sets.select(F.explode("tokens").alias("token"), "set_id", "n")
-    first = tokens.groupBy("token").agg(F.min("set_id").alias("first"), F.count("*").alias("sets")).where("sets > 1")
-    shared = stored(tokens.join(first.select("token", "first"), "token"), "shared-tokens")
+    shared = _shared_tokens(found, j)
+    first = shared.groupBy("token").agg(F.min(F.struct(F.col("n") - F.col("reach"), "set_id", "n", "reach")).alias("first"))
+    near = (
+        shared.join(first.select("token", F.col("first.set_id").alias("b"), F.col("first.n").alias("m"), F.col("first.reach").alias("other_reach")), "token")
+        .where((F.col("set_id") != F.col("b")) & _may_link("n", "reach", "m", "other_reach", j))
+        .select(F.col("set_id").alias("a"), "b").distinct()
+    )
 
-    # Whole shingle sets only of documents that share a token.
-    wanted = sets.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "of.k1", "of.k2")
+    # Whole shingle sets only of documents that may still link.
+    wanted = found.groupBy("set_id").agg(F.min(F.struct("k1", "k2")).alias("of")).join(shared.select("set_id").distinct(), "set_id", "left_semi")
 
     def whole(docs: Iterator[tuple]) -> Iterator[tuple]:
         for set_id, text in docs:
             yield set_id, shingles(text, j.shingle_words).tobytes()
 
-    texts = keyed.join(wanted, ["k1", "k2"]).select("set_id", "text").dropDuplicates(["set_id"])
-    whole_sets = stored(map_rows(texts, whole, "set_id long, shingles binary"), "shingle-sets")
-
-    near = shared.where("set_id != first").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
+    texts = keyed.join(wanted.select("set_id", "of.k1", "of.k2"), ["k1", "k2"]).dropDuplicates(["k1", "k2"])
+    whole_sets = stored(map_rows(texts.select("set_id", "text"), whole, "set_id long, shingles binary"), "shingle-sets")
+    near = stored(near, "near-pairs")
     links = stored(_links(near, whole_sets, j), "near-links")
     groups = components(links, "near-groups")
 
     grouped = shared.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "token", "set_id", "n", F.coalesce("component", "set_id").alias("group")
+        "token", "set_id", "n", "reach", F.coalesce("component", "set_id").alias("group")
     )
     mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    grouped = stored(grouped.join(mixed, "token", "left_semi"), "open-tokens")
+    grouped = stored(grouped.join(mixed.select("token"), "token", "left_semi"), "open-tokens")
     matrix = grouped.select("token", F.col("group").alias("other")).distinct()
     need = F.least(F.lit(j.overlap), F.ceil(F.col("n") * j.percent / 100))
     opened = (
         grouped.join(matrix, "token").where("group != other").groupBy("set_id", "n", "other").count()
         .where(F.col("count") >= need).select("set_id", "other")
     )
-    members = grouped.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+    members = grouped.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("reach").alias("other_reach"), F.col("group").alias("other"))
     pairs = (
         grouped.join(members, "token")
-        .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("b")))
-        .where((100 * F.col("n") >= j.percent * F.col("m")) & (100 * F.col("m") >= j.percent * F.col("n")))
+        .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("b")) & _may_link("n", "reach", "m", "other_reach", j))
         .select("set_id", "b", "other").distinct()
         .join(opened, ["set_id", "other"], "left_semi")
         .select(F.col("set_id").alias("a"), "b")
+        .join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     every = components(links.unionAll(_links(pairs, whole_sets, j)), "similar-groups")
     return found.join(every, F.col("set_id") == F.col("node"), "left").select(
