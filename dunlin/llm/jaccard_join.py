@@ -79,14 +79,13 @@ def _token_sets(docs: DataFrame, j: JaccardJoin) -> DataFrame:
     return map_rows(docs.select("doc_id", "text", "k1", "k2"), rows, schema)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, j: JaccardJoin) -> DataFrame:
-    """The pairs of set ids (``a``, ``b``) that reach the threshold, from their whole shingle sets."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
+def _links(pairs: DataFrame, texts: DataFrame, j: JaccardJoin) -> DataFrame:
+    """The pairs of set ids (``a``, ``b``) that reach the threshold, from the shingles of their whole texts."""
+    left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
 
     def rows(pairs: Iterator[tuple]) -> Iterator[tuple]:
         for a, b, left, right in pairs:
-            x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            x, y = shingles(left, j.shingle_words), shingles(right, j.shingle_words)
             same = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
             if 100 * same >= j.percent * (len(x) + len(y) - same):
                 yield a, b
@@ -103,11 +102,14 @@ def _may_link(n: str, reach: str, m: str, other_reach: str, j: JaccardJoin) -> C
 
 def _shared_tokens(found: DataFrame, j: JaccardJoin) -> DataFrame:
     """(token, set_id, n, reach) of tokens that several sets have; ``reach`` is how many shingles a set may share."""
-    each = found.where("n > 0").select(F.explode("tokens").alias("token"), "set_id", "n", F.size("tokens").alias("held"))
+    each = found.where("n > 0").select(F.explode("tokens").alias("token"), "set_id")
     several = each.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
     shared = stored(each.join(several.select("token"), "token").distinct(), "shared-tokens")
-    reach = shared.groupBy("set_id").agg((F.first("n") - F.first("held") + F.count("*")).alias("reach"))
-    return stored(shared.join(reach, "set_id").where(100 * F.col("reach") >= j.percent * F.col("n")).drop("held"), "reaching-tokens")
+    sizes = found.groupBy("set_id").agg(F.min("n").alias("n"), F.min(F.size("tokens")).alias("held"))
+    reach = shared.groupBy("set_id").agg(F.count("*").alias("shared")).join(sizes, "set_id").select(
+        "set_id", "n", (F.col("n") - F.col("held") + F.col("shared")).alias("reach")
+    )
+    return stored(shared.join(reach.where(100 * F.col("reach") >= j.percent * F.col("n")), "set_id"), "reaching-tokens")
 
 
 def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -126,17 +128,12 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
         .select(F.col("set_id").alias("a"), "b").distinct()
     )
 
-    # Whole shingle sets only of documents that may still link.
+    # One whole text for each set that may still link; texts compress, their shingle hashes would not.
     wanted = found.groupBy("set_id").agg(F.min(F.struct("k1", "k2")).alias("of")).join(shared.select("set_id").distinct(), "set_id", "left_semi")
-
-    def whole(docs: Iterator[tuple]) -> Iterator[tuple]:
-        for set_id, text in docs:
-            yield set_id, shingles(text, j.shingle_words).tobytes()
-
     texts = keyed.join(wanted.select("set_id", "of.k1", "of.k2"), ["k1", "k2"]).dropDuplicates(["k1", "k2"])
-    whole_sets = stored(map_rows(texts.select("set_id", "text"), whole, "set_id long, shingles binary"), "shingle-sets")
+    texts = stored(texts.select("set_id", "text"), "candidate-texts")
     near = stored(near, "near-pairs")
-    links = stored(_links(near, whole_sets, j), "near-links")
+    links = stored(_links(near, texts, j), "near-links")
     groups = components(links, "near-groups")
 
     grouped = shared.join(groups, F.col("set_id") == F.col("node"), "left").select(
@@ -159,7 +156,7 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
         .select(F.col("set_id").alias("a"), "b")
         .join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    every = components(links.unionAll(_links(pairs, whole_sets, j)), "similar-groups")
+    every = components(links.unionAll(_links(pairs, texts, j)), "similar-groups")
     return found.join(every, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "k1", "k2", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("group")
     )
