@@ -47,14 +47,10 @@ class RunConfig:
     local_offset_minutes: int = 330
     # Day of month on which status and balances are locked.
     lock_day: int = 2
-    # Relative error target of the approximate distinct count.
-    approx_rsd: float = 0.02
-    # Groups whose estimate is below this are recounted exactly.
-    approx_exact_below: int = 1000
+    # Log2 of the entries of a distinct-count sketch: exact below 4096 loans, 1.6% error beyond.
+    approx_lg_entries: int = 12
     # First and last call month of a bot or combined attribution run; None for every month.
     attribution_months: tuple[dt.date, dt.date] | None = None
-    # Most snapshot rows merged in one round when catching up on deliveries.
-    merge_round_rows: int = 50_000_000
     extra: dict = field(default_factory=dict)
 
 

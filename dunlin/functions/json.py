@@ -35,7 +35,7 @@ def with_parsed(df: DataFrame, *keep: str, **texts: str) -> DataFrame:
 def is_object(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` parsed and is a JSON object (not an array or scalar)."""
     s = F.col(text) if isinstance(text, str) else text
-    return parsed.isNotNull() & F.ltrim(s).startswith("{")
+    return parsed.isNotNull() & s.rlike(r"^\s*\{")
 
 
 def get(v: Column, path: str, dtype: str = "string") -> Column:

@@ -18,7 +18,7 @@ from dunlin.config import DEFAULT
 from dunlin.functions import json as J
 from dunlin.functions.dates import month_start, to_local
 from dunlin.functions.text import hms_seconds, last_chars
-from dunlin.operators.relational import latest_per_key, spread
+from dunlin.operators.relational import latest_per_key
 
 # Refusal reasons recorded by the call-outcome classifier, compared lower-case,
 # with the flag column each one sets.
@@ -67,7 +67,7 @@ def parse_voice_calls_all(
     quarantine of :func:`parse_voice_calls`.
     """
     staged = J.with_parsed(
-        spread(calls), "created_at", "metadata", "result_insights", _md="metadata", _ri="result_insights"
+        calls, "created_at", "metadata", "result_insights", _md="metadata", _ri="result_insights"
     )
     dur = F.round(J.get(F.col("_md"), "$.callDuration", "decimal(20,3)"), 0).cast("bigint")
     return staged.select(
@@ -154,34 +154,16 @@ def ai_monthly_call_metrics(days: DataFrame) -> DataFrame:
     )
 
 
-def approx_called_loans(
-    calls: DataFrame, rsd: float = DEFAULT.approx_rsd, exact_below: int = DEFAULT.approx_exact_below
-) -> DataFrame:
-    """Distinct loans reached per campaign and local day, estimated with HyperLogLog++.
+def approx_called_loans(calls: DataFrame, lg_entries: int = DEFAULT.approx_lg_entries) -> DataFrame:
+    """Distinct loans reached per campaign and local day, from one sketch per group.
 
-    Each group ships a fixed-size sketch through the shuffle instead of its loan
-    ids.  Groups whose estimate falls below ``exact_below`` are small by
-    construction and are recounted exactly, so dashboards never show an
-    estimate for a handful of loans.
+    A theta sketch of ``2 ** lg_entries`` entries is exact until it is full and
+    has a relative error of about ``2 ** (-lg_entries / 2)`` beyond, so small
+    groups are never estimates and the call log is read once.
     """
-    c = calls.filter(F.col("loan_id").isNotNull() & F.col("campaign_id").isNotNull()).select(
-        "campaign_id", "call_date", "loan_id"
-    )
-    est = c.groupBy("campaign_id", "call_date").agg(
-        F.approx_count_distinct("loan_id", rsd).alias("estimate")
-    )
-    # At most one row per campaign and day.  The number of campaigns comes from
-    # the data, so no broadcast is forced: adaptive execution broadcasts it from
-    # its measured size and falls back to a shuffled semi-join beyond the limit.
-    small = est.filter(F.col("estimate") < exact_below).select("campaign_id", "call_date")
-    exact = (
-        c.join(small, ["campaign_id", "call_date"], "left_semi")
-        .groupBy("campaign_id", "call_date")
-        .agg(F.countDistinct("loan_id").alias("exact"))
-    )
-    return est.join(exact, ["campaign_id", "call_date"], "left").select(
-        "campaign_id", "call_date", F.coalesce("exact", "estimate").cast("bigint").alias("loans_called")
-    )
+    c = calls.filter(F.col("loan_id").isNotNull() & F.col("campaign_id").isNotNull())
+    sketch = F.theta_sketch_agg("loan_id", lg_entries)
+    return c.groupBy("campaign_id", "call_date").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("loans_called"))
 
 
 # --------------------------------------------------------------------------- dial attempts
@@ -195,7 +177,7 @@ def parse_call_attempts_all(attempts: DataFrame) -> DataFrame:
     can be dropped after parsing without shuffling the payloads.
     """
     staged = J.with_parsed(
-        spread(attempts), "campaign_id", "created_at", "request_data", "meta_data",
+        attempts, "campaign_id", "created_at", "request_data", "meta_data",
         _rd="request_data", _md="meta_data",
     )
     return staged.select(
@@ -315,7 +297,3 @@ def campaign_population(calls: DataFrame, month=DEFAULT.campaign_month) -> DataF
         .distinct()
         .withColumn("campaign_month", F.lit(month))
     )
-
-
-def answered_days(days: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return days.filter(F.col("answered_flag") == 1).select("loan_id", "call_date", *cols)

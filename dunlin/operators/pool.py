@@ -267,7 +267,8 @@ def daily_position(
     j = pool_days_df.join(states, ["loan_id", "day"], "left")
     sub = F.col("pool") == "subrogated"
     if subrogation is not None:
-        coh = subrogation.select(
+        # A loan may be handed over in several cohorts; its latest one holds.
+        coh = latest_per_key(subrogation, ["loan_id"], [F.col("cohort_month").desc()]).select(
             "loan_id", F.col("allocation_dpd_bracket").alias("_coh_dpd"), F.col("roll_rate").alias("_coh_rr"),
             F.col("opening_balance").alias("_coh_open"),
         )
@@ -313,8 +314,11 @@ def classify_roll_rate(
         o, c = B.normalize(o), B.normalize(c)
     o_label, c_label = B.label(o), B.label(c)
     if normalize_buckets:
-        o_rank = F.when(o == B.WRITE_OFF, 14).otherwise(B.rank(o_label))
-        c_rank = F.when(c == B.WRITE_OFF, 14).otherwise(B.rank(c_label))
+        # These two have no ranked label of their own: just past Current, and past every band.
+        o_rank, c_rank = (
+            F.when(raw == B.WRITE_OFF, 14).when(raw == "Current to X", 1).otherwise(B.rank(named))
+            for raw, named in ((o, o_label), (c, c_label))
+        )
     else:
         o_rank, c_rank = B.rank(o), B.rank(c)
     status = F.col("pool_status")

@@ -122,20 +122,3 @@ def asof_forward(
         *[F.col(c) for c in ev_cols],
         F.when(F.col("_next") <= upper, F.col("_next")).alias(f"{prefix}{fact_day}"),
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan offers fewer splits.
-
-    Parsing JSON and text is CPU-bound; a feed landed as a few large row groups
-    would otherwise be parsed by a few tasks.  Large feeds already have more
-    splits than cores and are left as they are, as are streams.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -25,7 +25,7 @@ def loan_day_checks(df: DataFrame) -> DataFrame:
     """Adds ``_reason``: why a snapshot row is rejected, or NULL for a good row."""
     return df.withColumn(
         "_reason",
-        F.when(F.col("loan_id").isNull() | (F.trim("loan_id") == ""), F.lit("empty loan_id"))
+        F.when(F.col("loan_id").isNull() | (F.col("loan_id").rlike(r"^\s*$")), F.lit("empty loan_id"))
         .when(F.col("loaded_at") < F.col("event_date").cast("timestamp_ntz"), F.lit("loaded before its event date")),
     )
 
@@ -189,14 +189,14 @@ def classify_loan_status(df: DataFrame, bucket: str = "bucket", threshold: int =
 
     First true wins: Active, Write-off 365+, Repossessed, Liquidated,
     Tenure Closed - Charges Pending, else Not Eligible; NULL without a locked
-    snapshot.  NULL repossession and liquidation flags count as ``N``.
+    snapshot (which always has its charges due, 0 if none).  NULL repossession and liquidation flags count as ``N``.
     """
     repo = F.coalesce("locked_repo_status", F.lit("N"))
     liq = F.coalesce("locked_liquidation_status", F.lit("N"))
     pos, tos = F.col("locked_pos"), F.col("locked_tos")
     b = F.col(bucket)
     status = (
-        F.when(F.col("locked_status").isNull(), F.lit(None).cast("string"))
+        F.when(F.col("locked_charges_due").isNull(), F.lit(None).cast("string"))
         .when(
             (repo == "N") & (liq == "N") & (b != B.WRITE_OFF) & (F.col("locked_status") == "Active")
             & (F.col("months_since_closure") == 0),

@@ -67,9 +67,7 @@ def ingest_loan_days(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -
 def merge_late_snapshot_rows(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """The published loan-day table after merging every daily delivery batch in order."""
     out = job_folder(spark, "merge_late_snapshot_rows")
-    I.merge_snapshot_batches(
-        spark, _t(spark, root).loan_days, f"{out}/loan_days", f"{out}/quarantine", cfg.merge_round_rows
-    )
+    I.merge_snapshot_batches(spark, _t(spark, root).loan_days, f"{out}/loan_days", f"{out}/quarantine")
     return I.read_loan_days(spark, f"{out}/loan_days")
 
 
@@ -129,7 +127,7 @@ def campaign_population(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
 def approx_called_loans(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Distinct counting ignores repeated calls, so the calls are not de-duplicated first."""
     calls = C.parse_voice_calls_all(_t(spark, root).voice_calls, cfg.local_offset_minutes, cfg.answer_seconds)
-    return C.approx_called_loans(calls.filter("_ok"), cfg.approx_rsd, cfg.approx_exact_below)
+    return C.approx_called_loans(calls.filter("_ok"), cfg.approx_lg_entries)
 
 
 def funnel_attempts(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -217,19 +215,9 @@ def attribution_summary(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
 
 
 def finalize_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Every loan-month after the first snapshot month: paid flag, credit overrides and loan bucket.
-
-    Without call logs, a paying loan-month is credited to no one when it paid by
-    auto-debit and to ``self`` otherwise; the overrides then apply.
-    """
-    t = _t(spark, root)
+    """Every credited loan-month with its paid flag, credit overrides and loan bucket."""
     prior = S.prior_month_status(_days(spark, root)).withColumnRenamed("status_month", "payment_month")
-    fcp = PM.first_charge_payment(t.payments)
-    modes = PM.payment_modes(t.payments).withColumnRenamed("transaction_date", "payment_date")
-    rows = prior.join(fcp, ["loan_id", "payment_month"], "left").join(modes, ["loan_id", "payment_date"], "left")
-    auto = F.lower("mode_of_payment").isin(*PM.AUTO_DEBIT_MODES)
-    rows = rows.withColumn("payment_attribution", F.when(auto, F.lit(A.NO_ONE)).otherwise(F.lit("self")))
-    return A.finalize_attribution(rows)
+    return A.finalize_attribution(arbitrate_channels(spark, root, cfg).join(prior, ["loan_id", "payment_month"], "left"))
 
 
 def manual_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -384,27 +372,42 @@ def secondary_pool(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
     return PL.secondary_pool(days, None, ids, cfg.pool_start, cfg.own_partner, cfg.balance_threshold)
 
 
-def pool_days(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+def pool_days(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, subrogation: DataFrame | None = None,
+    liquidations: DataFrame | None = None,
+) -> DataFrame:
+    """The pool's loans on every reporting day; without a subrogation feed there is no subrogated pool."""
     t = _t(spark, root)
     days = _days(spark, root)
     report = PL.reporting_days(spark, cfg.master_as_of, days.select(F.col("event_date").alias("day")))
-    return PL.pool_days(P.pools(days, cfg), PL.loan_terms(t.loans), t.loans, report, cfg.pool_start)
+    return PL.pool_days(P.pools(days, cfg, subrogation, liquidations), PL.loan_terms(t.loans), t.loans, report, cfg.pool_start)
 
 
-def daily_position(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+def daily_position(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, subrogation: DataFrame | None = None,
+    liquidations: DataFrame | None = None,
+) -> DataFrame:
     first, last = PL.report_period(cfg.master_as_of)
     days = _days(spark, root).filter(F.col("event_date").between(F.lit(first - dt.timedelta(days=1)), F.lit(last)))
-    return PL.daily_position(pool_days(spark, root, cfg), days, None, cfg.own_partner)
+    return PL.daily_position(
+        pool_days(spark, root, cfg, subrogation, liquidations), days, subrogation, cfg.own_partner, liquidations
+    )
 
 
-def classify_roll_rate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return PL.classify_roll_rate(daily_position(spark, root, cfg), cfg.own_partner, cfg.roll_forward_partner)
+def classify_roll_rate(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, subrogation: DataFrame | None = None,
+    liquidations: DataFrame | None = None,
+) -> DataFrame:
+    return PL.classify_roll_rate(daily_position(spark, root, cfg, subrogation, liquidations), cfg.own_partner, cfg.roll_forward_partner)
 
 
-def daily_enrichment(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+def daily_enrichment(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, subrogation: DataFrame | None = None,
+    liquidations: DataFrame | None = None,
+) -> DataFrame:
     t = _t(spark, root)
     return PL.daily_enrichment(
-        pool_days(spark, root, cfg), L.daily_charges(t.charge_ledger), PM.merge_payments(t.payments), cfg.pool_start
+        pool_days(spark, root, cfg, subrogation, liquidations), L.daily_charges(t.charge_ledger), PM.merge_payments(t.payments), cfg.pool_start
     )
 
 

@@ -228,11 +228,13 @@ def combined_attribution(
     pop = _population_months(C.ai_attempt_days(parsed, cfg.campaign, cfg.local_offset_minutes), months)
     ai_m = C.ai_monthly_call_metrics(_call_days_ai(voice_calls, cfg)).select(
         "loan_id", "call_month", *[F.col(c).alias(f"ai_{c}") for c in
-                                  ("call_days", "connected_days", "answered_days", "ptp_days", "rpc_days", "total_duration")]
+                                  ("call_days", "connected_days", "answered_days", "ptp_days", "rpc_days")],
+        F.col("total_duration").alias("ai_month_duration"),
     )
     m_m = C.manual_monthly_call_metrics(_call_days_manual(agent_calls, cfg)).select(
         "loan_id", "call_month", *[F.col(c).alias(f"manual_{c}") for c in
-                                  ("allocated_days", "connected_days", "answered_days", "ptp_days", "rpc_days", "total_talk_seconds")]
+                                  ("allocated_days", "connected_days", "answered_days", "ptp_days", "rpc_days")],
+        F.col("total_talk_seconds").alias("manual_month_talk_seconds"),
     )
     arb = arbitrated_payments(voice_calls, agent_calls, payments, cfg).withColumnRenamed("payment_month", "call_month")
     led = L.reconcile_ledger(ledger).withColumnRenamed("ledger_month", "call_month")

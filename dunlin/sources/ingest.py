@@ -3,8 +3,8 @@
 * :func:`publish_loan_days` rebuilds the current loan-day table, partitioned by
   ``event_date``, and quarantines bad rows with a reason.
 * :func:`merge_snapshot_batch` upserts one delivery batch into that table and
-  :func:`merge_snapshot_batches` replays the daily deliveries oldest first,
-  in rounds bounded by rows; the result always equals a full rebuild.
+  :func:`merge_snapshot_batches` merges the daily deliveries one after another,
+  oldest first; the result always equals a full rebuild.
 * :func:`publish_payments` and :func:`upsert_loan_master` publish the merged
   payment table and the current-state loan master.
 
@@ -26,7 +26,7 @@ from dunlin.operators.snapshot import clean_loan_days, current_loan_days, curren
 from dunlin.sources.schemas import LOAN_DAY_COLUMNS, SCHEMAS
 from dunlin.sources.tables import validate
 
-MERGE_LOG = "_merge_log"
+UNDATED = "0000-undated"
 STAGING = "_staging"
 
 
@@ -64,19 +64,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def merged_batches(spark: SparkSession, path: str) -> set[str]:
-    """Ids of the batches already merged into the table at ``path``."""
-    fs, p = _fs(spark, f"{path}/{MERGE_LOG}")
-    if not fs.exists(p):
-        return set()
-    return {st.getPath().getName() for st in fs.listStatus(p)}
-
-
-def _log_batch(spark: SparkSession, path: str, batch_id: str) -> None:
-    fs, p = _fs(spark, f"{path}/{MERGE_LOG}/{batch_id}")
-    fs.create(p, True).close()
-
-
 def _merge_good_rows(spark: SparkSession, good: DataFrame, touched: list, path: str) -> None:
     merged = good
     if touched and _exists(spark, path):
@@ -87,18 +74,15 @@ def _merge_good_rows(spark: SparkSession, good: DataFrame, touched: list, path:
 
 def merge_snapshot_batch(
     spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str, batch_id: str
-) -> bool:
+) -> None:
     """Upsert one batch of snapshot rows into the published table at ``path``.
 
     Only the ``event_date`` partitions the batch touches are read and
     rewritten; the new partitions replace the old ones when the write commits.
     A later ``loaded_at`` replaces the stored row; equal loads resolve as in a
-    rebuild, so older rows never overwrite newer ones.  A batch already in the
-    merge log is skipped, and re-merging a partly applied batch is harmless
-    because the merge is idempotent.  Returns whether it merged.
+    rebuild, so older rows never overwrite newer ones and merging a batch again
+    changes nothing.
     """
-    if batch_id in merged_batches(spark, path):
-        return False
     checked = loan_day_checks(validate(batch, "loan_days"))
     bad = checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
@@ -106,52 +90,24 @@ def merge_snapshot_batch(
     touched = [r[0] for r in good.select("event_date").distinct().collect()]
     if touched:
         _merge_good_rows(spark, good, touched, path)
-    _log_batch(spark, path, batch_id)
-    return True
 
 
 def delivery_day() -> F.Column:
-    """Batch key of a snapshot row: the calendar day it was loaded."""
-    return F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd")
-
-
-def merge_rounds(deliveries: list, max_rows: int) -> list[list]:
-    """Split deliveries (ordered oldest first, each with a ``rows`` count) into
-    consecutive merge rounds of at most ``max_rows`` rows; a delivery larger
-    than the budget is a round of its own."""
-    rounds, current, size = [], [], 0
-    for d in deliveries:
-        if current and size + d["rows"] > max_rows:
-            rounds.append(current)
-            current, size = [], 0
-        current.append(d)
-        size += d["rows"]
-    if current:
-        rounds.append(current)
-    return rounds
-
-
-def merge_snapshot_batches(
-    spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str, max_rows_per_merge: int = 50_000_000
-) -> int:
-    """Replay the snapshot as daily delivery batches (by calendar day of ``loaded_at``), oldest first.
-
-    The input is read and validated once and staged as one folder per
-    delivery day; bad rows go from there to the quarantine, and the good rows'
-    event dates and row count per delivery plan the merge.  Pending deliveries
-    are then merged oldest first in rounds of consecutive deliveries holding
-    at most ``max_rows_per_merge`` rows (a larger delivery is a round of its
-    own), so a catch-up over many small deliveries costs a few Spark jobs
-    rather than one per day.  Grouping does not change the result: the upsert
-    keeps the latest ``loaded_at`` per loan-day with a total tie-break, which
-    is the same whatever the batch boundaries.  Each round reads only its own
-    staged folders and rewrites only the day partitions they touch, then logs
-    every delivery it merged; restarting skips the deliveries already logged.
-    Returns the number of deliveries merged in this call.
+    """Batch key of a snapshot row: the calendar day it was loaded; rows without one are a batch of their own."""
+    return F.coalesce(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"), F.lit(UNDATED))
+
+
+def merge_snapshot_batches(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> int:
+    """Merge the snapshot's delivery days (by calendar day of ``loaded_at``) one after another, oldest first.
+
+    The input is read and validated once and staged as one folder per delivery
+    day; bad rows go from there to the quarantine.  Each delivery is merged into
+    the table that the ones before it left and rewrites only the day partitions
+    it touches.  The upsert keeps the latest ``loaded_at`` per loan-day with a
+    total tie-break, so merging a delivery again, or the rest of one that came in
+    parts, gives the same table as a rebuild.  Returns the number of deliveries.
     """
-    checked = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day())
-    done = merged_batches(spark, path)
-    pending = checked.filter(~F.col("batch").isin(*done)) if done else checked
+    pending = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day())
     staging = f"{path}/{STAGING}/{uuid.uuid4().hex}"
     # Every checked row is staged once with its rejection reason, so the input
     # is read a single time.  Rebalanced by delivery, so each delivery lands in
@@ -168,16 +124,13 @@ def merge_snapshot_batches(
     )
     plan = (
         staged.filter(F.col("_reason").isNull())
-        .groupBy("batch").agg(F.collect_set("event_date").alias("dates"), F.count(F.lit(1)).alias("rows"))
+        .groupBy("batch").agg(F.collect_set("event_date").alias("dates"))
         .orderBy("batch").collect()
     )
-    for deliveries in merge_rounds(plan, max_rows_per_merge):
-        folders = [f"{staging}/batch={d['batch']}" for d in deliveries]
-        round_rows = spark.read.schema(T.StructType(staged_fields)).parquet(*folders).filter(F.col("_reason").isNull())
-        touched = sorted({day for d in deliveries for day in d["dates"]})
-        _merge_good_rows(spark, round_rows.select(*LOAN_DAY_COLUMNS), touched, path)
-        for d in deliveries:
-            _log_batch(spark, path, d["batch"])
+    for delivery in plan:
+        rows = spark.read.schema(T.StructType(staged_fields)).parquet(f"{staging}/batch={delivery['batch']}")
+        good = rows.filter(F.col("_reason").isNull()).select(*LOAN_DAY_COLUMNS)
+        _merge_good_rows(spark, good, sorted(delivery["dates"]), path)
     fs, p = _fs(spark, staging)
     fs.delete(p, True)
     return len(plan)

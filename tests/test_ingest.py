@@ -64,49 +64,32 @@ def test_publish_is_partitioned_and_idempotent(spark):
     assert spark.read.parquet(f"{out}/q").count() == 2
 
 
-def test_batch_merge_equals_rebuild_and_replays_are_no_ops(spark):
+def test_batch_merge_equals_rebuild_and_replays_change_nothing(spark):
     src = _snapshot(spark)
     rebuilt, _ = clean_loan_days(src)
     out = _folder(spark)
-    n = I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q")
-    assert n == 5
-    assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
-    assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q") == 0
-    assert I.merge_snapshot_batch(spark, src.filter(F.to_date("loaded_at") == D(2024, 3, 5)), f"{out}/t", f"{out}/q", "2024-03-05") is False
-    assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
+    for _ in range(2):
+        assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q") == 5
+        assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
+        assert spark.read.parquet(f"{out}/q").count() == 2
 
 
-def test_batch_merge_one_delivery_per_round_equals_rebuild(spark):
-    src = _snapshot(spark)
-    rebuilt, _ = clean_loan_days(src)
+def test_a_delivery_that_comes_in_two_parts_is_merged_whole(spark):
+    src = _snapshot(spark).withColumn("part", F.abs(F.xxhash64("loan_id", "event_date", "loaded_at")) % 2)
+    rebuilt, _ = clean_loan_days(src.drop("part"))
     out = _folder(spark)
-    assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q", max_rows_per_merge=1) == 5
+    I.merge_snapshot_batches(spark, src.filter("part = 0").drop("part"), f"{out}/t", f"{out}/q")
+    I.merge_snapshot_batches(spark, src.filter("part = 1").drop("part"), f"{out}/t", f"{out}/q")
     assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
-    assert len(I.merged_batches(spark, f"{out}/t")) == 5
 
 
-def test_batch_merge_resumes_after_a_stop_between_rounds(spark):
+def test_rows_without_a_load_time_are_merged_too(spark):
     src = _snapshot(spark)
+    src = src.unionByName(src.limit(1).withColumns({"loan_id": F.lit("UNDATED1"), "loaded_at": F.lit(None).cast("timestamp_ntz")}))
     rebuilt, _ = clean_loan_days(src)
     out = _folder(spark)
-    first_days = src.filter(F.col("loaded_at") < TS(2024, 3, 4))
-    assert I.merge_snapshot_batches(spark, first_days, f"{out}/t", f"{out}/q", max_rows_per_merge=2) == 2
-    assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q", max_rows_per_merge=2) == 3
+    I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q")
     assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(rebuilt)
-    assert spark.read.parquet(f"{out}/q").count() == 2
-    # A run stopped after writing its quarantine but before logging its
-    # deliveries is replayed whole: the quarantine must not repeat rows.
-    I.merge_snapshot_batches(spark, src, f"{out}/t2", f"{out}/q", max_rows_per_merge=2)
-    assert spark.read.parquet(f"{out}/q").count() == 2
-    assert rows(I.read_loan_days(spark, f"{out}/t2")) == rows(rebuilt)
-
-
-def test_merge_rounds_keep_order_and_budget():
-    ds = [{"batch": b, "rows": n} for b, n in [("a", 3), ("b", 4), ("c", 9), ("d", 1), ("e", 1)]]
-    got = [[d["batch"] for d in r] for r in I.merge_rounds(ds, 8)]
-    assert got == [["a", "b"], ["c"], ["d", "e"]]
-    assert [[d["batch"] for d in r] for r in I.merge_rounds(ds, 100)] == [["a", "b", "c", "d", "e"]]
-    assert I.merge_rounds([], 5) == []
 
 
 def test_batch_merge_in_other_boundaries_and_after_a_stop(spark):

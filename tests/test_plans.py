@@ -53,16 +53,22 @@ def test_top_one_is_limited_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in p
 
 
-def test_approximate_distinct_loans_within_tolerance(spark, sf001):
+def test_approximate_distinct_loans_are_exact_while_the_sketch_has_room(spark, sf001):
     from pyspark.sql import functions as F
     from dunlin.operators import calls as C
     calls = jobs.parse_voice_calls(spark, sf001)
-    est = C.approx_called_loans(calls, rsd=0.02, exact_below=0)
     exact = calls.filter(F.col("loan_id").isNotNull() & F.col("campaign_id").isNotNull()).groupBy("campaign_id", "call_date").agg(
-        F.countDistinct("loan_id").alias("n"))
-    j = est.join(exact, ["campaign_id", "call_date"], "full").collect()
-    assert all(r.loans_called is not None and r.n is not None for r in j)
-    close = sum(1 for r in j if abs(r.loans_called - r.n) <= 0.05 * r.n)
-    assert close >= 0.95 * len(j)
-    hybrid = {(r.campaign_id, r.call_date): r.loans_called for r in jobs.approx_called_loans(spark, sf001).collect()}
-    assert all(hybrid[(r.campaign_id, r.call_date)] == r.n for r in j if r.n < 100)
+        F.countDistinct("loan_id").cast("bigint").alias("loans_called"))
+    assert C.approx_called_loans(calls).exceptAll(exact).count() == 0
+    assert exact.exceptAll(C.approx_called_loans(calls)).count() == 0
+    assert plan(jobs.approx_called_loans(spark, sf001)).count("Scan parquet") == 1
+
+
+def test_approximate_distinct_loans_stay_close_beyond_it(spark):
+    from dunlin.operators import calls as C
+    many = spark.range(50_000).selectExpr("cast(id AS string) loan_id", "'c' campaign_id", "DATE'2026-01-01' call_date")
+    assert abs(C.approx_called_loans(many).first().loans_called - 50_000) < 2_500
+
+
+def test_combined_attribution_can_be_written(spark, sf0001, tmp_path):
+    jobs.combined_attribution(spark, sf0001).write.parquet(str(tmp_path / "t"))

@@ -92,8 +92,9 @@ def test_latest_per_key_breaks_ties_on_remaining_columns(spark):
 
 
 def _classify(spark, pos, tos, repo, liq, status, months, charges, bucket):
+    pos, tos, charges = (None if v is None else Decimal(v) for v in (pos, tos, charges))
     df = spark.createDataFrame(
-        [(Decimal(pos), Decimal(tos), repo, liq, status, months, Decimal(charges), bucket)],
+        [(pos, tos, repo, liq, status, months, charges, bucket)],
         "locked_pos decimal(18,2), locked_tos decimal(18,2), locked_repo_status string, "
         "locked_liquidation_status string, locked_status string, months_since_closure int, "
         "locked_charges_due decimal(18,2), bucket string")
@@ -109,7 +110,8 @@ def _classify(spark, pos, tos, repo, liq, status, months, charges, bucket):
     ((50, 500, "N", "N", "Closed", 2, 300, "Current"), "Tenure Closed - Charges Pending"),
     ((50, 500, "N", "N", "Early Settlement", 2, 300, "Current"), "Not Eligible"),
     ((50, 500, "N", "N", "Closed", 2, 100, "Current"), "Not Eligible"),
-    ((5000, 5000, "N", "N", None, 0, 0, "Current"), None),
+    ((5000, 5000, "N", "N", None, 0, 0, "Current"), "Not Eligible"),  # locked, but without a status
+    ((None, None, None, None, None, None, None, "Current"), None),  # nothing locked
 ])
 def test_derived_loan_status(spark, args, expected):
     assert _classify(spark, *args) == expected
@@ -358,12 +360,14 @@ def test_roll_rate_rules(spark):
         ("g", "PartnerX", "1.Eligible_Pool", "Active", "30 to 59", "60 to 89", "SR"),
         ("h", "PartnerY", "2.Repossessed", "Active", "30 to 59", "60 to 89", "RF"),
         ("i", "PartnerY", "1.Eligible_Pool", "Subrogated", "30 to 59", None, "RB"),
+        ("j", "PartnerX", "1.Eligible_Pool", "Active", "current to x", "1 to 29", "RB"),
+        ("k", "PartnerX", "1.Eligible_Pool", "Active", "1 to 29", "Current to X", "RF"),
     ]
     df = spark.createDataFrame(rows, "loan_id string, partner_name string, pool_class string, pool_status string, "
                                      "opening_dpd string, current_dpd string, source_roll_rate string")
     got = {r.loan_id: r.roll_rate for r in PL.classify_roll_rate(df).collect()}
     assert got == {"a": "Roll-forward", "b": "Roll-forward", "c": "Roll-back", "d": "Roll-forward", "e": "Stable",
-                   "f": "Normal", "g": "Stable", "h": "Stable", "i": "RB"}
+                   "f": "Normal", "g": "Stable", "h": "Stable", "i": "RB", "j": "Roll-forward", "k": "Roll-back"}
     raw = {r.loan_id: r.roll_rate for r in PL.classify_roll_rate(df, normalize_buckets=False).collect()}
     assert raw["b"] == "RF"
 
