@@ -133,18 +133,18 @@ def _train(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, t:
     return tuple(weights)
 
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray, confidence: float = 0.1) -> float:
+def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
     """Share of good text among the unlabelled.
 
     Above any score, unlabelled text holds at least ``prior`` times the positives'
-    share; the smallest ratio over all score cuts, with a margin for sampling
-    error, comes from the cut that leaves almost only good text.
+    share; the smallest ratio over all score cuts, with a margin of two standard
+    errors, comes from the cut that leaves almost only good text.
     """
     cuts = np.unique(positive_scores)
     above_pos = 1 - np.searchsorted(np.sort(positive_scores), cuts) / len(positive_scores)
     above_unl = 1 - np.searchsorted(np.sort(unlabelled_scores), cuts) / len(unlabelled_scores)
-    margin = np.sqrt(np.log(4 / confidence) / 2) * (len(positive_scores) ** -0.5 + len(unlabelled_scores) ** -0.5)
-    best = np.argmin((above_unl + margin) / above_pos)
+    errors = [np.sqrt(p * (1 - p) / n) + 1 / n for p, n in ((above_pos, len(positive_scores)), (above_unl, len(unlabelled_scores)))]
+    best = np.argmin((above_unl + 2 * (errors[0] + errors[1])) / above_pos)
     return float(np.clip(above_unl[best] / above_pos[best], 0.01, 0.99))
 
 
