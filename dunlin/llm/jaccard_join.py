@@ -9,9 +9,10 @@ bounds what a set can share with any other; most pairs end there.
 
 1. Group: under each token, sets are compared with the one that has the fewest
    tokens of its own; links found this way gather similar sets into groups.
-2. Matrix: each group keeps the union of its members' tokens.  A set can only
-   link with a member of another group if enough of its tokens are in that union.
-3. Open: only qualifying groups are compared member by member.
+2. Matrix: a cell per token and group keeps the union of the shingles of the
+   group's members with that token, as a bitmap.  A set's bits outside the union
+   are shingles that it shares with none of them, which bounds the overlap.
+3. Open: only cells that may reach the threshold are compared member by member.
 
 "Rarest" needs any order that is the same for all sets.  Shingles common in a
 sample of documents go last; the sample changes the work, never the result.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,8 @@ class JaccardJoin:
     # Documents sampled for common shingles, and the sampled documents that make one common.
     order_sample: int = 10_000
     common_in: int = 3
+    # Longs in the bitmap of a set's shingles; a fuller bitmap bounds less, but never too much.
+    bitmap_longs: int = 16
 
 
 def _common_shingles(docs: DataFrame, j: JaccardJoin) -> np.ndarray:
@@ -73,9 +77,11 @@ def _token_sets(docs: DataFrame, j: JaccardJoin) -> DataFrame:
             else:
                 rare = found[:keep]
             identity = int(mix(np.array([mix(found).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0])
-            yield doc_id, k1, k2, identity, n, rare.view(np.int64).tolist()
+            held = np.zeros(64 * j.bitmap_longs, np.uint8)
+            held[found % np.uint64(len(held))] = 1
+            yield doc_id, k1, k2, identity, n, rare.view(np.int64).tolist(), np.packbits(held).view(np.int64).tolist()
 
-    schema = "doc_id long, k1 long, k2 long, set_id long, n long, tokens array<long>"
+    schema = "doc_id long, k1 long, k2 long, set_id long, n long, tokens array<long>, bits array<long>"
     return map_rows(docs.select("doc_id", "text", "k1", "k2"), rows, schema)
 
 
@@ -100,6 +106,45 @@ def _may_link(n: str, reach: str, m: str, other_reach: str, j: JaccardJoin) -> C
     return 100 * most >= j.percent * (F.col(n) + F.col(m) - most)
 
 
+def _overlap_reaches(most: Column, j: JaccardJoin) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles that share at most so many can reach the threshold."""
+    return 100 * most >= j.percent * (F.col("n") + F.col("m") - most)
+
+
+def _outside(bits: str, others: str, j: JaccardJoin) -> Column:
+    """How many shingles at least are in one bitmap's set and not in the other's."""
+    each = (F.bit_count(F.col(bits)[i].bitwiseAND(F.bitwise_not(F.col(others)[i]))) for i in range(j.bitmap_longs))
+    return reduce(Column.__add__, each)
+
+
+def _open_pairs(grouped: DataFrame, j: JaccardJoin) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) of different groups that may link, found through the cells of the matrix."""
+    union = F.array(*(F.bit_or(F.col("bits")[i]) for i in range(j.bitmap_longs)))
+    cells = grouped.groupBy("token", F.col("group").alias("other")).agg(
+        F.max("set_id").alias("last"), F.min("n").alias("m"), F.max("reach").alias("other_reach"), union.alias("union")
+    )
+    opened = (
+        grouped.join(cells, "token")
+        .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("last")) & _may_link("n", "reach", "m", "other_reach", j))
+        .where(_overlap_reaches(F.col("n") - _outside("bits", "union", j), j))
+        .select("token", "other", F.col("set_id").alias("a"), "n", "reach", "bits")
+    )
+    members = grouped.select(
+        "token", F.col("group").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("m"),
+        F.col("reach").alias("other_reach"), F.col("bits").alias("other_bits"),
+    )
+    # Sets that link share at least this many of their rarest shingles.
+    need = F.least(F.lit(j.overlap), F.ceil(F.least("n", "m") * j.percent / 100))
+    return (
+        opened.join(members, ["token", "other"])
+        .where((F.col("a") < F.col("b")) & _may_link("n", "reach", "m", "other_reach", j))
+        .where(_overlap_reaches(F.col("n") - _outside("bits", "other_bits", j), j))
+        .where(_overlap_reaches(F.col("m") - _outside("other_bits", "bits", j), j))
+        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min(need).alias("need"))
+        .where("shared >= need").select("a", "b")
+    )
+
+
 def _shared_tokens(found: DataFrame, j: JaccardJoin) -> DataFrame:
     """(token, set_id, n, reach) of tokens that several sets have; ``reach`` is how many shingles a set may share."""
     each = found.where("n > 0").select(F.explode("tokens").alias("token"), "set_id")
@@ -140,22 +185,10 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
         "token", "set_id", "n", "reach", F.coalesce("component", "set_id").alias("group")
     )
     mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    grouped = stored(grouped.join(mixed.select("token"), "token", "left_semi"), "open-tokens")
-    matrix = grouped.select("token", F.col("group").alias("other")).distinct()
-    need = F.least(F.lit(j.overlap), F.ceil(F.col("n") * j.percent / 100))
-    opened = (
-        grouped.join(matrix, "token").where("group != other").groupBy("set_id", "n", "other").count()
-        .where(F.col("count") >= need).select("set_id", "other")
-    )
-    members = grouped.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("reach").alias("other_reach"), F.col("group").alias("other"))
-    pairs = (
-        grouped.join(members, "token")
-        .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("b")) & _may_link("n", "reach", "m", "other_reach", j))
-        .select("set_id", "b", "other").distinct()
-        .join(opened, ["set_id", "other"], "left_semi")
-        .select(F.col("set_id").alias("a"), "b")
-        .join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
+    bits = found.groupBy("set_id").agg(F.any_value("bits").alias("bits"))
+    grouped = stored(grouped.join(mixed.select("token"), "token", "left_semi").join(bits, "set_id"), "open-tokens")
+    pairs = _open_pairs(grouped, j).join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    pairs = stored(pairs, "open-pairs")
     every = components(links.unionAll(_links(pairs, texts, j)), "similar-groups")
     return found.join(every, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "k1", "k2", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("group")
