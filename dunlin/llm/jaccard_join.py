@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets are one set.  A set of ``n`` shingles can only
 reach the threshold with sets that share some of its rarest
-``n - ceil(threshold * n) + overlap`` shingles, so only those are tokens here.
+``n - ceil(threshold * n) + 1`` shingles, so only those are tokens here.
 
 A token that no other set has is outside every intersection, so counting them
 bounds what a set can share with any other; most pairs end there.
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.llm.components import components
@@ -38,13 +38,13 @@ class JaccardJoin:
     shingle_words: int = 4
     # Two sets link when 100 * intersection >= percent * union.
     percent: int = 85
-    # Tokens that two sets must share among their rarest.
-    overlap: int = 2
     # Documents sampled for common shingles, and the sampled documents that make one common.
     order_sample: int = 10_000
     common_in: int = 3
     # Longs in the bitmap of a set's shingles; a fuller bitmap bounds less, but never too much.
     bitmap_longs: int = 16
+    # Tokens before each token that are looked at to skip a pair already found there.
+    tokens_before: int = 4
 
 
 def _common_shingles(docs: DataFrame, j: JaccardJoin) -> np.ndarray:
@@ -69,7 +69,7 @@ def _token_sets(docs: DataFrame, j: JaccardJoin) -> DataFrame:
             found = shingles(text, j.shingle_words)
             n = len(found)
             least = -(-j.percent * n // 100)
-            keep = min(n, n - least + j.overlap)
+            keep = min(n, n - least + 1)
             if len(common) and keep < n:
                 at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                 is_common = common[at] == found
@@ -120,28 +120,32 @@ def _outside(bits: str, others: str, j: JaccardJoin) -> Column:
 def _open_pairs(grouped: DataFrame, j: JaccardJoin) -> DataFrame:
     """Pairs of sets (``a``, ``b``) of different groups that may link, found through the cells of the matrix."""
     union = F.array(*(F.bit_or(F.col("bits")[i]) for i in range(j.bitmap_longs)))
+    before = Window.partitionBy("set_id").orderBy("token").rowsBetween(-j.tokens_before, -1)
+    grouped = grouped.withColumn("before", F.collect_list("token").over(before)).repartition("token")
     cells = grouped.groupBy("token", F.col("group").alias("other")).agg(
-        F.max("set_id").alias("last"), F.min("n").alias("m"), F.max("reach").alias("other_reach"), union.alias("union")
+        F.max("set_id").alias("last"), F.min("n").alias("m"), F.max("reach").alias("other_reach"), union.alias("union"),
+        F.min("before").alias("other_before"), F.max("before").alias("last_before"),
     )
+    # Every member of the cell was already met at an earlier token.
+    met = (F.col("other_before") == F.col("last_before")) & F.arrays_overlap("before", "other_before")
     opened = (
         grouped.join(cells, "token")
         .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("last")) & _may_link("n", "reach", "m", "other_reach", j))
-        .where(_overlap_reaches(F.col("n") - _outside("bits", "union", j), j))
-        .select("token", "other", F.col("set_id").alias("a"), "n", "reach", "bits")
+        .where(~met & _overlap_reaches(F.col("n") - _outside("bits", "union", j), j))
+        .select("token", "other", F.col("set_id").alias("a"), "n", "reach", "bits", "before")
     )
     members = grouped.select(
-        "token", F.col("group").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("m"),
-        F.col("reach").alias("other_reach"), F.col("bits").alias("other_bits"),
+        "token", "group", F.col("set_id").alias("b"), F.col("n").alias("m"),
+        F.col("reach").alias("other_reach"), F.col("bits").alias("other_bits"), F.col("before").alias("other_before"),
     )
-    # Sets that link share at least this many of their rarest shingles.
-    need = F.least(F.lit(j.overlap), F.ceil(F.least("n", "m") * j.percent / 100))
+    # The first token that two sets share has no shared token before it, so no pair is lost.
     return (
-        opened.join(members, ["token", "other"])
+        opened.join(members, "token")
+        .where((F.col("group") == F.col("other")) & ~F.arrays_overlap("before", "other_before"))
         .where((F.col("a") < F.col("b")) & _may_link("n", "reach", "m", "other_reach", j))
         .where(_overlap_reaches(F.col("n") - _outside("bits", "other_bits", j), j))
         .where(_overlap_reaches(F.col("m") - _outside("other_bits", "bits", j), j))
-        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min(need).alias("need"))
-        .where("shared >= need").select("a", "b")
+        .select("a", "b").distinct()
     )
 
 
