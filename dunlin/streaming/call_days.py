@@ -26,10 +26,11 @@ CALL_DAY_COLUMNS = [
 
 
 def _source(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None) -> DataFrame:
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Files, and folders of part files, whose name starts with the feed's."""
+    r = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _delay(lateness_days: int) -> str:

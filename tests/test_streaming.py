@@ -96,3 +96,15 @@ def test_attempt_days_stream_equals_batch(spark):
     a = spark.createDataFrame([r for b in deliveries for r in b], SCHEMAS["call_attempts"])
     good, _ = C.parse_call_attempts(a)
     assert rows(got) == rows(C.ai_attempt_days(good))
+
+
+def test_stream_reads_a_table_written_as_a_folder(spark):
+    root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    attempts = spark.createDataFrame(
+        [("chg_bot_c1", TS(2024, 3, d, 9), '{"loan_id":"L%d","contact_string":"1"}' % d, None) for d in range(1, 9)],
+        SCHEMAS["call_attempts"],
+    )
+    attempts.repartition(3).write.parquet(f"{root}/src/call_attempts.parquet")
+    ST.run_attempt_days(spark, f"{root}/src", f"{root}/sink", f"{root}/ck")
+    good, _ = C.parse_call_attempts(attempts)
+    assert rows(ST.read_attempt_days(spark, f"{root}/sink")) == rows(C.ai_attempt_days(good))
