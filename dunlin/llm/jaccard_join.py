@@ -4,8 +4,10 @@ Documents with equal shingle sets are one set.  A set of ``n`` shingles can only
 reach the threshold with sets that share some of its rarest
 ``n - ceil(threshold * n) + 1`` shingles, so only those are tokens here.
 
-A token that no other set has is outside every intersection, so counting them
-bounds what a set can share with any other; most pairs end there.
+Tokens are numbered so that rarer ones come first.  Two bounds on what two sets
+can share end most pairs: what comes before their first common token is in one
+set only, and so are the tokens that only one set has, up to where the tokens of
+the other end.  Past that end the other set may hold the same shingle unseen.
 
 1. Group: under each token, sets are compared with the one that has the fewest
    tokens of its own; links found this way gather similar sets into groups.
@@ -61,7 +63,7 @@ def _common_shingles(docs: DataFrame, j: JaccardJoin) -> np.ndarray:
 
 
 def _token_sets(docs: DataFrame, j: JaccardJoin) -> DataFrame:
-    """Per row: the identity and size of its shingle set, and the set's rarest shingles."""
+    """Per row: the identity and size of its shingle set, and the set's rarest shingles in order (common ones are not negative)."""
     common = _common_shingles(docs, j)
 
     def rows(docs: Iterator[tuple]) -> Iterator[tuple]:
@@ -70,16 +72,15 @@ def _token_sets(docs: DataFrame, j: JaccardJoin) -> DataFrame:
             n = len(found)
             least = -(-j.percent * n // 100)
             keep = min(n, n - least + 1)
-            if len(common) and keep < n:
+            tokens = ~(found >> np.uint64(1)).view(np.int64)
+            if len(common):
                 at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-                is_common = common[at] == found
-                rare = np.concatenate([found[~is_common][:keep], found[is_common][:keep]])[:keep]
-            else:
-                rare = found[:keep]
+                tokens = np.where(common[at] == found, ~tokens, tokens)
+            rare = np.sort(tokens)[:keep]
             identity = int(mix(np.array([mix(found).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0])
             held = np.zeros(64 * j.bitmap_longs, np.uint8)
             held[found % np.uint64(len(held))] = 1
-            yield doc_id, k1, k2, identity, n, rare.view(np.int64).tolist(), np.packbits(held).view(np.int64).tolist()
+            yield doc_id, k1, k2, identity, n, rare.tolist(), np.packbits(held).view(np.int64).tolist()
 
     schema = "doc_id long, k1 long, k2 long, set_id long, n long, tokens array<long>, bits array<long>"
     return map_rows(docs.select("doc_id", "text", "k1", "k2"), rows, schema)
@@ -100,17 +101,24 @@ def _links(pairs: DataFrame, texts: DataFrame, j: JaccardJoin) -> DataFrame:
     return map_rows(joined, rows, "a long, b long")
 
 
-def _may_link(n: str, reach: str, m: str, other_reach: str, j: JaccardJoin) -> Column:
-    """Whether sets of ``n`` and ``m`` shingles, of which so many may be shared, can reach the threshold."""
-    most = F.least(F.col(reach), F.col(other_reach))
-    return 100 * most >= j.percent * (F.col(n) + F.col(m) - most)
-
-
 def _overlap_reaches(most: Column, j: JaccardJoin) -> Column:
     """Whether sets of ``n`` and ``m`` shingles that share at most so many can reach the threshold."""
     return 100 * most >= j.percent * (F.col("n") + F.col("m") - most)
 
 
+def _may_link(j: JaccardJoin, first_end: str = "other_end", last_end: str = "other_end") -> Column:
+    """Whether a set can reach the threshold with others, whose tokens end between ``first_end`` and ``last_end``.
+
+    ``reach`` only holds for the set whose tokens end first; ``left`` holds at the first common token.
+    """
+    reach = (
+        F.when(F.col("end") <= F.col(first_end), F.col("reach"))
+        .when(F.col("end") > F.col(last_end), F.col("other_reach"))
+        .otherwise(F.greatest("reach", "other_reach"))
+    )
+    return _overlap_reaches(F.least(reach, "left", "other_left"), j)
+
+
 def _outside(bits: str, others: str, j: JaccardJoin) -> Column:
     """How many shingles at least are in one bitmap's set and not in the other's."""
     each = (F.bit_count(F.col(bits)[i].bitwiseAND(F.bitwise_not(F.col(others)[i]))) for i in range(j.bitmap_longs))
@@ -123,42 +131,51 @@ def _open_pairs(grouped: DataFrame, j: JaccardJoin) -> DataFrame:
     before = Window.partitionBy("set_id").orderBy("token").rowsBetween(-j.tokens_before, -1)
     grouped = grouped.withColumn("before", F.collect_list("token").over(before)).repartition("token")
     cells = grouped.groupBy("token", F.col("group").alias("other")).agg(
-        F.max("set_id").alias("last"), F.min("n").alias("m"), F.max("reach").alias("other_reach"), union.alias("union"),
+        F.max("set_id").alias("last"), F.min("n").alias("m"), F.max("reach").alias("other_reach"), F.max("left").alias("other_left"),
+        F.min("end").alias("first_end"), F.max("end").alias("last_end"), union.alias("union"),
         F.min("before").alias("other_before"), F.max("before").alias("last_before"),
     )
     # Every member of the cell was already met at an earlier token.
     met = (F.col("other_before") == F.col("last_before")) & F.arrays_overlap("before", "other_before")
     opened = (
         grouped.join(cells, "token")
-        .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("last")) & _may_link("n", "reach", "m", "other_reach", j))
+        .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("last")) & _may_link(j, "first_end", "last_end"))
         .where(~met & _overlap_reaches(F.col("n") - _outside("bits", "union", j), j))
-        .select("token", "other", F.col("set_id").alias("a"), "n", "reach", "bits", "before")
+        .select("token", "other", F.col("set_id").alias("a"), "n", "reach", "left", "end", "bits", "before")
     )
     members = grouped.select(
         "token", "group", F.col("set_id").alias("b"), F.col("n").alias("m"),
-        F.col("reach").alias("other_reach"), F.col("bits").alias("other_bits"), F.col("before").alias("other_before"),
+        F.col("reach").alias("other_reach"), F.col("left").alias("other_left"), F.col("end").alias("other_end"),
+        F.col("bits").alias("other_bits"), F.col("before").alias("other_before"),
     )
     # The first token that two sets share has no shared token before it, so no pair is lost.
     return (
         opened.join(members, "token")
         .where((F.col("group") == F.col("other")) & ~F.arrays_overlap("before", "other_before"))
-        .where((F.col("a") < F.col("b")) & _may_link("n", "reach", "m", "other_reach", j))
+        .where((F.col("a") < F.col("b")) & _may_link(j))
         .where(_overlap_reaches(F.col("n") - _outside("bits", "other_bits", j), j))
         .where(_overlap_reaches(F.col("m") - _outside("other_bits", "bits", j), j))
         .select("a", "b").distinct()
     )
 
 
-def _shared_tokens(found: DataFrame, j: JaccardJoin) -> DataFrame:
-    """(token, set_id, n, reach) of tokens that several sets have; ``reach`` is how many shingles a set may share."""
-    each = found.where("n > 0").select(F.explode("tokens").alias("token"), "set_id")
+def _shared_tokens(found: DataFrame) -> DataFrame:
+    """Tokens that several sets have, a row per set.
+
+    ``left`` counts the set's shingles from the token on, ``end`` is its last token, and ``reach`` is its size
+    without the tokens that no other set has.
+    """
+    each = found.where("n > 0").select(F.posexplode("tokens").alias("at", "token"), "set_id", "n")
     several = each.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
-    shared = stored(each.join(several.select("token"), "token").distinct(), "shared-tokens")
-    sizes = found.groupBy("set_id").agg(F.min("n").alias("n"), F.min(F.size("tokens")).alias("held"))
+    shared = each.join(several.select("token"), "token").select("token", "set_id", (F.col("n") - F.col("at")).alias("left")).distinct()
+    shared = stored(shared, "shared-tokens")
+    sizes = found.where("n > 0").groupBy("set_id").agg(
+        F.min("n").alias("n"), F.min(F.size("tokens")).alias("held"), F.min(F.element_at("tokens", -1)).alias("end")
+    )
     reach = shared.groupBy("set_id").agg(F.count("*").alias("shared")).join(sizes, "set_id").select(
-        "set_id", "n", (F.col("n") - F.col("held") + F.col("shared")).alias("reach")
+        "set_id", "n", "end", (F.col("n") - F.col("held") + F.col("shared")).alias("reach")
     )
-    return stored(shared.join(reach.where(100 * F.col("reach") >= j.percent * F.col("n")), "set_id"), "reaching-tokens")
+    return stored(shared.join(reach, "set_id"), "reaching-tokens")
 
 
 def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -169,11 +186,15 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
     """
     keyed = documents(docs).select("doc_id", "text", *row_key())
     found = stored(_token_sets(keyed, j), "shingle-tokens")
-    shared = _shared_tokens(found, j)
-    first = shared.groupBy("token").agg(F.min(F.struct(F.col("n") - F.col("reach"), "set_id", "n", "reach")).alias("first"))
+    shared = _shared_tokens(found)
+    first = shared.groupBy("token").agg(F.min(F.struct(F.col("n") - F.col("reach"), "set_id", "n", "reach", "left", "end")).alias("first"))
+    first = first.select(
+        "token", F.col("first.set_id").alias("b"), F.col("first.n").alias("m"), F.col("first.reach").alias("other_reach"),
+        F.col("first.left").alias("other_left"), F.col("first.end").alias("other_end"),
+    )
     near = (
-        shared.join(first.select("token", F.col("first.set_id").alias("b"), F.col("first.n").alias("m"), F.col("first.reach").alias("other_reach")), "token")
-        .where((F.col("set_id") != F.col("b")) & _may_link("n", "reach", "m", "other_reach", j))
+        shared.join(first, "token")
+        .where((F.col("set_id") != F.col("b")) & _may_link(j))
         .select(F.col("set_id").alias("a"), "b").distinct()
     )
 
@@ -186,7 +207,7 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
     groups = components(links, "near-groups")
 
     grouped = shared.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "token", "set_id", "n", "reach", F.coalesce("component", "set_id").alias("group")
+        "token", "set_id", "n", "reach", "left", "end", F.coalesce("component", "set_id").alias("group")
     )
     mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     bits = found.groupBy("set_id").agg(F.any_value("bits").alias("bits"))
