@@ -6,6 +6,8 @@ alphabet, the number of runs of one character class, and serial correlation of
 neighbours.  Ordinary identifiers pass such tests by luck when they are short,
 so the chance of that (for the token's length) is controlled over all tokens of
 a document as a false-discovery rate.
+
+Where a token joins several parts by separators, the parts are also tested alone.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
+PARTS = [re.compile(rf"[A-Za-z0-9{joined}]{{20,}}") for joined in ("+/_-", "+/", "_-", "/", "_", "-", "")]
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Encodings from the smallest alphabet to the largest; the first that holds every character is taken.
 ENCODINGS = {
@@ -87,20 +90,29 @@ def by_luck(token: str, rate: float) -> float:
 
 
 def random_tokens(text: str, battery: Battery = Battery()) -> list[tuple[int, int]]:
-    """Spans of tokens that look random, with the false-discovery rate held over the whole text."""
+    """Spans of tokens that look random, with the false-discovery rate held over the whole text.
+
+    Of a token and its parts, the widest that look random are given.
+    """
     tested = []
     for m in TOKEN.finditer(text):
-        token = m[0].rstrip("=").lstrip("=")
-        if token.isalpha() and (token.islower() or token[1:].islower() or token.isupper()) or token.isdigit():
-            continue
-        if UUID.fullmatch(token):
-            continue
-        luck = by_luck(token, battery.identifier_changes)
-        likely = luck <= battery.false_discovery and randomness(token) >= battery.reject_random
-        tested.append((luck if likely else 1.0, m.span()))
+        whole = m[0].rstrip("=")
+        for start, end in {part.span() for parts in PARTS for part in parts.finditer(whole)}:
+            token = whole[start:end]
+            if token.isalpha() and (token.islower() or token[1:].islower() or token.isupper()):
+                continue
+            if token.isdigit() or len(UUID.sub("", token)) < 20:
+                continue
+            luck = by_luck(token, battery.identifier_changes)
+            likely = luck <= battery.false_discovery and randomness(token) >= battery.reject_random
+            tested.append((luck if likely else 1.0, (m.start() + start, m.end() if end == len(whole) else m.start() + end)))
     tested.sort()
     passed = [i for i, (luck, _) in enumerate(tested, 1) if luck <= battery.false_discovery * i / len(tested)]
-    return sorted(span for _, span in tested[: passed[-1]]) if passed else []
+    widest: list[tuple[int, int]] = []
+    for start, end in sorted((span for _, span in tested[: passed[-1]]), key=lambda s: (s[0], -s[1])) if passed else []:
+        if not widest or end > widest[-1][1]:
+            widest.append((start, end))
+    return widest
 
 
 def find(text: str, battery: Battery = Battery()) -> list[tuple[int, int, str]]:
@@ -113,7 +125,7 @@ def find(text: str, battery: Battery = Battery()) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     known = list(spans)
-    spans += [(a, b, "random") for a, b in random_tokens(text, battery) if all(b <= x or y <= a for x, y, _ in known)]
+    spans += [(a, b, "random") for a, b in random_tokens(text, battery) if not any(x <= a and b <= y for x, y, _ in known)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
