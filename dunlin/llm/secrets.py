@@ -1,11 +1,12 @@
 """Find secrets: known formats by pattern, unknown ones by how random they look.
 
-A token that fits an encoding (hex, base32, base62, base64) goes through a
-battery under the hypothesis that it is random: chi-squared uniformity over the
+A token that fits an encoding (such as hex, base32, base62 or base64) goes through
+a battery under the hypothesis that it is random: chi-squared uniformity over the
 alphabet, the number of runs of one character class, and serial correlation of
-neighbours.  Ordinary identifiers pass such tests by luck when they are short,
-so the chance of that (for the token's length) is controlled over all tokens of
-a document as a false-discovery rate.
+neighbours.  Ordinary words and identifiers pass such tests by luck when they are
+short.  A model of their letter pairs and character classes therefore says how
+much likelier the token is as a random one, which bounds the chance of such luck;
+it is controlled over all tokens of a document as a false-discovery rate.
 
 Where a token joins several parts by separators, the parts are also tested alone.
 """
@@ -36,12 +37,36 @@ UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 ENCODINGS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
+    "lower": "abcdefghijklmnopqrstuvwxyz",
+    "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower base32": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper base36": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 
+# Half bits of surprise at each letter (a to z, in base 36) after each letter (a row each), in English words and identifiers.
+LETTER_PAIRS = (
+    "ha88geahahc687iai685bbedch 6dad7gff79h5de7bh99d7hih8e 6gce6eg7ah78df4eh9c6afhieh 7de93cgh5ghafe7fha9c8fggdh "
+    "8e87cachfhf9a6ead567fcd8dh 7gcb87eh4ii8ee6fh7aa8heici aedf3gc97ii9c8bei87b9ehihf 4hgf4fhg7ifdce6hi9c9ahhieh "
+    "bb8aabaighf8947aha77hbhcib 7iaf4iih9i8fhg69if9e4igiei 9gcb3ebf7ig8facdfb6cbh9ifh 7dda4dgh5if7gf6diga9afgi9g "
+    "5agd4ghh7ifcae66ifabahhiei 7g876b6f9hccfb8dhf85abhifh cb87fbchdic985a8i5998cafhg 5ged5fgd9if7gf79g6b7befiai "
+    "eeeefgihggibhdfcf9cf1iiiii 6fbb4dah7iddab6ei988bdfhbi ahaf5ed97hcbef99ge748ffhbi 7fbd4dh85ihcdf8ci79aageh9g "
+    "a9bc8bci9ih685c8i776fhifih 4gfh2efg6ihhdebfifgghhfhhh 5fdc7eh85hibf87fi68eggceih 9d6d7bgd7ihachc6iec4fghbcf "
+    "dbcc9cff9iia97c4hb65eeahde 8geh1fhc6iicae8hiddffigidf "
+).split()
+# Bits of surprise at a lower-case letter, upper-case letter, digit or separator after each of these.
+CLASS_PAIRS = {
+    "ll": 0.1, "lu": 6.0, "ld": 7.0, "ls": 3.9, "ul": 2.5, "uu": 0.5, "ud": 6.6, "us": 3.4,
+    "dl": 3.4, "du": 5.0, "dd": 0.5, "ds": 2.6, "sl": 0.4, "su": 2.6, "sd": 5.1, "ss": 4.1,
+}
+# Bits of surprise at one character of a class when what comes before says nothing about it.
+IN_CLASS = {"l": math.log2(26), "u": math.log2(26), "d": math.log2(10), "s": 2.0}
+
 
 @dataclass(frozen=True)
 class Battery:
@@ -49,17 +74,19 @@ class Battery:
     reject_random: float = 0.01
     # Share of false finds accepted among the finds of a document.
     false_discovery: float = 0.001
-    # How often ordinary identifiers change between lower case, upper case and digits.
-    identifier_changes: float = 0.2
 
 
 def _tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _alphabet(token: str) -> str | None:
+    return next((a for a in ENCODINGS.values() if set(token) <= set(a)), None)
+
+
 def randomness(token: str) -> float:
     """Combined p-value of the three tests if ``token`` is random in its encoding; 0 if no encoding fits."""
-    alphabet = next((a for a in ENCODINGS.values() if set(token) <= set(a)), None)
+    alphabet = _alphabet(token)
     if alphabet is None or len(token) < 3:
         return 0.0
     n, k = len(token), len(alphabet)
@@ -83,10 +110,24 @@ def class_changes(token: str) -> int:
     return sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
 
 
-def by_luck(token: str, rate: float) -> float:
-    """Chance that an ordinary identifier of this length changes class at least as often."""
-    n, seen = sum(map(str.isalnum, token)) - 1, class_changes(token)
-    return sum(math.comb(n, i) * rate**i * (1 - rate) ** (n - i) for i in range(seen, n + 1)) if n < 400 else 0.0
+def _ordinary_bits(token: str) -> float:
+    """Surprise at the token, after its first character, if it is an ordinary word or identifier."""
+    kinds = ["l" if c.islower() else "u" if c.isupper() else "d" if c.isdigit() else "s" for c in token]
+    codes = [ord(c) - 97 for c in token.lower()]
+    bits = 0.0
+    for i in range(1, len(token)):
+        pair = kinds[i - 1] + kinds[i]
+        follows = pair in ("ll", "uu", "ul")
+        bits += CLASS_PAIRS[pair] + (int(LETTER_PAIRS[codes[i - 1]][codes[i]], 36) / 2 if follows else IN_CLASS[kinds[i]])
+    return bits
+
+
+def by_luck(token: str) -> float:
+    """Bound on the chance that an ordinary token looks as random as this one in its encoding; 1 if no encoding fits."""
+    alphabet = _alphabet(token)
+    if alphabet is None:
+        return 1.0
+    return 2.0 ** min(0.0, (len(token) - 1) * math.log2(len(alphabet)) - _ordinary_bits(token))
 
 
 def random_tokens(text: str, battery: Battery = Battery()) -> list[tuple[int, int]]:
@@ -99,11 +140,9 @@ def random_tokens(text: str, battery: Battery = Battery()) -> list[tuple[int, in
         whole = m[0].rstrip("=")
         for start, end in {part.span() for parts in PARTS for part in parts.finditer(whole)}:
             token = whole[start:end]
-            if token.isalpha() and (token.islower() or token[1:].islower() or token.isupper()):
-                continue
             if token.isdigit() or len(UUID.sub("", token)) < 20:
                 continue
-            luck = by_luck(token, battery.identifier_changes)
+            luck = by_luck(token)
             likely = luck <= battery.false_discovery and randomness(token) >= battery.reject_random
             tested.append((luck if likely else 1.0, (m.start() + start, m.end() if end == len(whole) else m.start() + end)))
     tested.sort()
