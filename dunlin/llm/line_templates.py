@@ -5,9 +5,10 @@ the leading tokens.  Under a leaf the rest of a short line is cut into fields,
 and a template leaves one field open (numbers are open everywhere), so
 ``Posted by Ann on 3 May`` and ``Posted by Bo on 9 May`` share one.
 
-Copies of a document repeat all its lines and are not boilerplate.  A template
-therefore recurs only if its documents differ: each document is sketched by its
-smallest shingle hash, and enough distinct sketches must carry the template.
+Copies of a document repeat all its lines and are not boilerplate.  Near copies
+are therefore grouped, and enough groups must carry a template.  Each document has
+several keys made of many smallest shingle hashes: near copies have a key in common,
+while documents that only share a passage hardly ever do.
 """
 
 from __future__ import annotations
@@ -20,11 +21,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.llm.components import components
 from dunlin.llm.frames import documents, map_rows, row_key, stored
 from dunlin.llm.hashing import grams, mix, text_hash, word_spans
 
 DIGIT = re.compile(r"[0-9]")
 OPEN = "<*>"
+# Keys of a document, and the smallest hashes in each.
+KEYS, HASHES = 8, 6
+_ORDERS = mix(np.arange(1, KEYS * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 @dataclass(frozen=True)
@@ -34,9 +39,8 @@ class TemplateRules:
     # Longer lines are prose: only numbers are open there.
     max_open_tokens: int = 24
     min_open_tokens: int = 6
-    # Distinct documents that must carry a template, and their least share of all that do.
+    # Distinct documents that must carry a template; near copies count as one.
     min_documents: int = 8
-    min_distinct_share: float = 0.5
 
 
 def templates(line: str, rules: TemplateRules = TemplateRules()) -> list[int]:
@@ -54,14 +58,27 @@ def templates(line: str, rules: TemplateRules = TemplateRules()) -> list[int]:
     return found
 
 
-def sketch(text: str) -> int:
-    """The smallest hash of 24 bytes from a word's start: equal for most near copies, different for other documents."""
+def copy_keys(text: str) -> list[int]:
+    """Keys of which near copies share one: each from the smallest hashes, in several orders, of 24 bytes from a word's start."""
     raw = text.encode("utf-8", "surrogatepass")
     starts, _ = word_spans(raw)
     if not len(starts):
-        return 0
+        return []
     at = grams(raw + bytes(16))
-    return int(mix(mix(mix(at[starts]) + at[starts + 8]) + at[starts + 16]).min().view(np.int64))
+    found = mix(mix(mix(at[starts]) + at[starts + 8]) + at[starts + 16])
+    least = np.full(len(_ORDERS), np.iinfo(np.uint64).max, np.uint64)
+    for i in range(0, len(found), 4096):
+        least = np.minimum(least, (found[None, i : i + 4096] ^ _ORDERS[:, None]).min(axis=1))
+    keys = np.arange(KEYS, dtype=np.uint64)
+    for part in least.reshape(KEYS, HASHES).T:
+        keys = mix(keys + part)
+    return keys.view(np.int64).tolist()
+
+
+def _near_copies(keys: DataFrame) -> DataFrame:
+    """(node, component) for documents with near copies, from their keys (``k1``, ``key``)."""
+    first = keys.groupBy("key").agg(F.min("k1").alias("b"), F.max("k1").alias("last")).where("b != last")
+    return components(keys.join(first, "key").select(F.col("k1").alias("a"), "b"), "near-copies")
 
 
 def recurring_places(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -69,27 +86,28 @@ def recurring_places(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
 
     def lines(docs: Iterator[tuple]) -> Iterator[tuple]:
         for text, k1, k2 in docs:
-            of = sketch(text)
             seen: dict[int, list[int]] = {}
             for at, line in enumerate(text.split("\n")):
                 if line.strip():
                     for template in templates(line, rules):
                         seen.setdefault(template, []).append(at)
             for template, places in seen.items():
-                yield k1, k2, template, of, places
+                yield k1, k2, template, places, None
+            if seen:
+                yield k1, k2, None, None, copy_keys(text)
 
     keyed = documents(docs).select("text", *row_key())
-    found = map_rows(keyed, lines, "k1 long, k2 long, template long, sketch long, lines array<int>")
+    found = map_rows(keyed, lines, "k1 long, k2 long, template long, lines array<int>, keys array<long>")
     found = stored(found, "line-templates")
-    recurring = (
-        found.groupBy("template", "sketch")
-        .count()
-        .groupBy("template")
-        .agg(F.count("*").alias("distinct"), F.sum("count").alias("carriers"))
-        .where((F.col("distinct") >= rules.min_documents) & (F.col("distinct") >= rules.min_distinct_share * F.col("carriers")))
-    )
+    copies = _near_copies(found.where("template IS NULL").select("k1", F.explode("keys").alias("key")))
+
+    enough = F.col("count") >= rules.min_documents
+    often = found.where("template IS NOT NULL").groupBy("template").count().where(enough)
+    shared = stored(found.select("k1", "k2", "template", "lines").join(often, "template", "left_semi"), "shared-templates")
+    carriers = shared.join(copies, F.col("k1") == F.col("node"), "left").select("template", F.coalesce("component", "k1").alias("of"))
+    recurring = carriers.distinct().groupBy("template").count().where(enough)
     return (
-        found.join(recurring, "template", "left_semi")
+        shared.join(recurring, "template", "left_semi")
         .groupBy("k1", "k2")
         .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("dropped"))
     )
