@@ -1,9 +1,14 @@
 """Drop lines that follow a template recurring across documents.
 
 Lines are parsed like log messages by a tree of fixed depth: token count, then
-the leading tokens.  Under a leaf the rest of a short line is cut into fields,
-and a template leaves one field open (numbers are open everywhere), so
-``Posted by Ann on 3 May`` and ``Posted by Bo on 9 May`` share one.
+the leading tokens.  Under a leaf the rest of the line is cut into fields, and a
+template leaves one field open (numbers are open everywhere), so ``Posted by Ann
+on 3 May`` and ``Posted by Bo on 9 May`` share one.
+
+How many documents must carry a template depends on how much it says.  Two are
+enough for a long passage, word for word.  Sentences of a few words fit a template
+with an open field by chance, the more the larger the corpus, so there a share of
+all documents is needed too.
 
 Copies of a document repeat all its lines and are not boilerplate.  Near copies
 are therefore grouped, and enough groups must carry a template.  Each document has
@@ -27,6 +32,7 @@ from dunlin.llm.hashing import grams, mix, text_hash, word_spans
 
 DIGIT = re.compile(r"[0-9]")
 OPEN = "<*>"
+USUAL, LONG, SHORT = range(3)
 # Keys of a document, and the smallest hashes in each.
 KEYS, HASHES = 8, 6
 _ORDERS = mix(np.arange(1, KEYS * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -36,28 +42,40 @@ _ORDERS = mix(np.arange(1, KEYS * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3
 class TemplateRules:
     leading_tokens: int = 2
     fields: int = 3
-    # Longer lines are prose: only numbers are open there.
-    max_open_tokens: int = 24
-    min_open_tokens: int = 6
     # Distinct documents that must carry a template; near copies count as one.
     min_documents: int = 8
+    # The same for lines of more than so many tokens that are equal word for word.
+    long_tokens: int = 50
+    min_long_documents: int = 2
+    # Lines of fewer tokens need this share of all documents too if a field is open.
+    short_tokens: int = 6
+    min_short_share: float = 0.001
 
 
 def templates(line: str, rules: TemplateRules = TemplateRules()) -> list[int]:
-    """Hashes of the templates that ``line`` follows: numbers open, and for short lines one more field open."""
+    """Hashes of the templates that ``line`` follows: numbers open, one more field open, and long lines as they are.
+
+    The last two bits tell which documents are enough: ``USUAL``, ``LONG`` or ``SHORT``.
+    """
     tokens = line.split()
+    n, lead = len(tokens), min(rules.leading_tokens, len(tokens) - 1)
+    found = [_template(" ".join(tokens), LONG)] if n > rules.long_tokens else []
     if DIGIT.search(line):
         tokens = [OPEN if DIGIT.search(t) else t for t in tokens]
-    n, lead = len(tokens), rules.leading_tokens
     leaf = f"{n} {' '.join(tokens[:lead])}"
-    found = [text_hash(f"{leaf} {' '.join(tokens[lead:])}")]
-    if rules.min_open_tokens <= n <= rules.max_open_tokens:
-        cuts = [lead + (n - lead) * i // rules.fields for i in range(rules.fields + 1)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            found.append(text_hash(f"{leaf} {' '.join(tokens[lead:a])} {OPEN}{a} {' '.join(tokens[b:])}"))
+    found.append(_template(f"{leaf} {' '.join(tokens[lead:])}", USUAL))
+    fields = min(rules.fields, n - lead) if n > 1 else 0
+    cuts = [lead + (n - lead) * i // fields for i in range(fields + 1)] if fields else []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        opened = f"{leaf} {' '.join(tokens[lead:a])} {OPEN}{a} {' '.join(tokens[b:])}"
+        found.append(_template(opened, SHORT if n < rules.short_tokens else USUAL))
     return found
 
 
+def _template(words: str, kind: int) -> int:
+    return text_hash(words) & ~3 | kind
+
+
 def copy_keys(text: str) -> list[int]:
     """Keys of which near copies share one: each from the smallest hashes, in several orders, of 24 bytes from a word's start."""
     raw = text.encode("utf-8", "surrogatepass")
@@ -101,7 +119,10 @@ def recurring_places(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     found = stored(found, "line-templates")
     copies = _near_copies(found.where("template IS NULL").select("k1", F.explode("keys").alias("key")))
 
-    enough = F.col("count") >= rules.min_documents
+    short = max(rules.min_documents, rules.min_short_share * found.where("template IS NULL").count())
+    kind = F.col("template").bitwiseAND(3)
+    needed = F.when(kind == LONG, rules.min_long_documents).when(kind == SHORT, short).otherwise(rules.min_documents)
+    enough = F.col("count") >= needed
     often = found.where("template IS NOT NULL").groupBy("template").count().where(enough)
     shared = stored(found.select("k1", "k2", "template", "lines").join(often, "template", "left_semi"), "shared-templates")
     carriers = shared.join(copies, F.col("k1") == F.col("node"), "left").select("template", F.coalesce("component", "k1").alias("of"))
