@@ -100,7 +100,7 @@ def clean_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
                 if line.strip(SPACES):
                     duplicates += line in seen
                     seen.add(line)
-                    if failing_rule(line, line.count(" ") + 1, rules):
+                    if failing_rule(line, len(line.split()), rules):
                         lost += len(line) - sum(map(line.count, SPACES))
                         continue
                 kept_lines.append(line)
