@@ -47,7 +47,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split()) if text else ""
         if joined:
-            found.append((tuple(label for _, label in path[-12:]), joined, min(linked / len(joined), 1.0)))
+            found.append((tuple(label for _, label in path), joined, min(linked / len(joined), 1.0)))
         text.clear()
         linked = 0
 
