@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,15 +74,19 @@ def row_key() -> list[Column]:
     return [F.xxhash64(doc_id, text).alias("k1"), F.xxhash64(F.lit(17), text, doc_id).alias("k2")]
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path under the session's shared checkpoint folder."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's shared checkpoint folder and return the written table.
 
     Later steps read the files, so a lost executor never recomputes what came before.
     """
-    spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dunlin.llm import html_text, jaccard_join, line_templates, multi_index, packing
 from dunlin.llm import quality_classifier as quality
-from dunlin.llm import quality_rules, repeats, secrets, sentencepiece_bpe
+from dunlin.llm import quality_rules, repeats, secrets, sentencepiece_bpe, token_files
+from dunlin.llm.frames import shared_path
 
 # Documents scored below this are rejected.
 KEEP_SCORE = 0.3
@@ -107,3 +108,10 @@ def recurring_lines(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The nearest other vectors of every twentieth vector."""
     return multi_index.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as files of token ids and read back where each document lies."""
+    folder = shared_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, root, "documents"), folder)
+    return token_files.read_documents(spark, folder)
