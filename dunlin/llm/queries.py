@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.llm import html_text, jaccard_join, line_templates, multi_index, packing
 from dunlin.llm import quality_classifier as quality
-from dunlin.llm import quality_rules, repeats, secrets, sentencepiece_bpe, token_files
+from dunlin.llm import quality_rules, ranked_search, repeats, secrets, sentencepiece_bpe, token_files
 from dunlin.llm.frames import shared_path
 
 # Documents scored below this are rejected.
@@ -115,3 +115,8 @@ def token_offsets(spark: SparkSession, root: str) -> DataFrame:
     folder = shared_path(spark, "token-files")
     token_files.write_token_files(_table(spark, root, "documents"), folder)
     return token_files.read_documents(spark, folder)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that rank highest for the text of each benchmark item."""
+    return ranked_search.ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
