@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.llm.components import components
-from dunlin.llm.frames import documents, map_rows, row_key, stored
+from dunlin.llm.frames import Scratch, documents, map_rows, row_key
 from dunlin.llm.hashing import mix, shingles
 
 
@@ -159,7 +159,7 @@ def _open_pairs(grouped: DataFrame, j: JaccardJoin) -> DataFrame:
     )
 
 
-def _shared_tokens(found: DataFrame) -> DataFrame:
+def _shared_tokens(found: DataFrame, scratch: Scratch) -> DataFrame:
     """Tokens that several sets have, a row per set.
 
     ``left`` counts the set's shingles from the token on, ``end`` is its last token, and ``reach`` is its size
@@ -168,14 +168,16 @@ def _shared_tokens(found: DataFrame) -> DataFrame:
     each = found.where("n > 0").select(F.posexplode("tokens").alias("at", "token"), "set_id", "n")
     several = each.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
     shared = each.join(several.select("token"), "token").select("token", "set_id", (F.col("n") - F.col("at")).alias("left")).distinct()
-    shared = stored(shared, "shared-tokens")
+    shared = scratch.keep(shared, "shared-tokens")
     sizes = found.where("n > 0").groupBy("set_id").agg(
         F.min("n").alias("n"), F.min(F.size("tokens")).alias("held"), F.min(F.element_at("tokens", -1)).alias("end")
     )
     reach = shared.groupBy("set_id").agg(F.count("*").alias("shared")).join(sizes, "set_id").select(
         "set_id", "n", "end", (F.col("n") - F.col("held") + F.col("shared")).alias("reach")
     )
-    return stored(shared.join(reach, "set_id"), "reaching-tokens")
+    reaching = scratch.keep(shared.join(reach, "set_id"), "reaching-tokens")
+    scratch.drop("shared-tokens")
+    return reaching
 
 
 def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -185,8 +187,9 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
     Repeated rows and other texts with equal shingle sets are in one group.
     """
     keyed = documents(docs).select("doc_id", "text", *row_key())
-    found = stored(_token_sets(keyed, j), "shingle-tokens")
-    shared = _shared_tokens(found)
+    scratch = Scratch(docs.sparkSession)
+    found = scratch.keep(_token_sets(keyed, j), "shingle-tokens")
+    shared = _shared_tokens(found, scratch)
     first = shared.groupBy("token").agg(F.min(F.struct(F.col("n") - F.col("reach"), "set_id", "n", "reach", "left", "end")).alias("first"))
     first = first.select(
         "token", F.col("first.set_id").alias("b"), F.col("first.n").alias("m"), F.col("first.reach").alias("other_reach"),
@@ -201,9 +204,11 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
     # One whole text for each set that may still link; texts compress, their shingle hashes would not.
     wanted = found.groupBy("set_id").agg(F.min(F.struct("k1", "k2")).alias("of")).join(shared.select("set_id").distinct(), "set_id", "left_semi")
     texts = keyed.join(wanted.select("set_id", "of.k1", "of.k2"), ["k1", "k2"]).dropDuplicates(["k1", "k2"])
-    texts = stored(texts.select("set_id", "text"), "candidate-texts")
-    near = stored(near, "near-pairs")
-    links = stored(_links(near, texts, j), "near-links")
+    near = scratch.keep(near, "near-pairs")
+    texts = scratch.keep(texts.select("set_id", "text"), "candidate-texts")
+    scratch.drop()
+    links = scratch.keep(_links(near, texts, j), "near-links")
+    scratch.drop()
     groups = components(links, "near-groups")
 
     grouped = shared.join(groups, F.col("set_id") == F.col("node"), "left").select(
@@ -211,10 +216,13 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
     )
     mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     bits = found.groupBy("set_id").agg(F.any_value("bits").alias("bits"))
-    grouped = stored(grouped.join(mixed.select("token"), "token", "left_semi").join(bits, "set_id"), "open-tokens")
+    grouped = scratch.keep(grouped.join(mixed.select("token"), "token", "left_semi").join(bits, "set_id"), "open-tokens")
+    scratch.drop("reaching-tokens")
     pairs = _open_pairs(grouped, j).join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    pairs = stored(pairs, "open-pairs")
+    pairs = scratch.keep(pairs, "open-pairs")
+    scratch.drop("open-tokens", "near-pairs")
     every = components(links.unionAll(_links(pairs, texts, j)), "similar-groups")
+    scratch.drop("open-pairs", "near-links", "candidate-texts")
     return found.join(every, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "k1", "k2", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("group")
     )
