@@ -37,6 +37,8 @@ class RunConfig:
     window_end: dt.date = dt.date(2026, 3, 31)
     # First month of the plan sheet (month_sort = 1).
     first_target_month: dt.date = dt.date(2026, 4, 1)
+    # First month of the plan sheet that daily actuals are held against.
+    first_attainment_month: dt.date = dt.date(2026, 1, 1)
     # Balances and charges at or below this are treated as settled.
     balance_threshold: int = 100
     # A bot call or agency call of at least this many seconds is answered.

@@ -21,6 +21,7 @@ from dunlin.operators import funnel as FN
 from dunlin.operators import ledger as L
 from dunlin.operators import payments as PM
 from dunlin.operators import pool as PL
+from dunlin.operators import reports as R
 from dunlin.operators import snapshot as S
 from dunlin.operators import targets as TG
 from dunlin.plans import pipelines as P
@@ -342,6 +343,60 @@ def daily_targets(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT, view
     return spark.table(view)
 
 
+# ---------------------------------------------------------------- management reports
+
+
+def charge_recovery_by_type(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Charges accrued, received, waived and due per partner, month and charge type."""
+    t = _t(spark, root)
+    return R.charge_recovery_by_type(t.charge_ledger, S.current_loans(t.loans))
+
+
+def reconcile_charge_receipts(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Whether the charges paid agree with the charges booked, per loan and month."""
+    t = _t(spark, root)
+    return R.reconcile_charge_receipts(PM.merge_payments(t.payments), t.charge_ledger)
+
+
+def refusal_reason_outcomes(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Reasons for refusing the bot, and how many of those borrowers paid charges afterwards."""
+    return R.refusal_reason_outcomes(ai_call_days(spark, root, cfg), PM.merge_payments(_t(spark, root).payments))
+
+
+def collector_productivity(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """What each calling agency was given, reached, was promised and brought in per month."""
+    return R.collector_productivity(
+        _agent(spark, root), _t(spark, root).agent_call_teams, last_touch_manual(spark, root, cfg),
+        payment_modes(spark, root, cfg), prior_month_status(spark, root, cfg), cfg.answer_seconds,
+    )
+
+
+def daily_huddle(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Money in, month to date, loans reached and promises per partner and day."""
+    t = _t(spark, root)
+    # Loans are counted once a day, so calls logged twice need not be found first.
+    bot = C.parse_voice_calls_all(t.voice_calls, cfg.local_offset_minutes, cfg.answer_seconds).filter("_ok")
+    return R.daily_huddle(
+        S.current_loans(t.loans), PM.merge_payments(t.payments), bot, _agent(spark, root),
+        cfg.window_start, cfg.window_end, cfg.answer_seconds,
+    )
+
+
+def target_attainment(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Daily resolution and roll-back against the plan, per region and bucket."""
+    t = _t(spark, root)
+    targets = TG.interpolate_targets(TG.pivot_checkpoints(t.aop_targets_prior), cfg.first_attainment_month)
+    return R.target_attainment(
+        targets, _days(spark, root), S.current_loans(t.loans), CL.monthly_resolution(t.schedule), t.plan_buckets, t.plan_regions
+    )
+
+
+def vintage_delinquency(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of each month's new loans that is 30 or more days overdue, by months on book."""
+    t = _t(spark, root)
+    return R.vintage_delinquency(_days(spark, root), S.current_loans(t.loans), t.plan_buckets)
+
+
 # ---------------------------------------------------------------- pool and master table
 
 

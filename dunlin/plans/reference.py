@@ -8,11 +8,13 @@ its test: the two must return the same rows.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    return resources.files("dunlin.plans").joinpath("sql", f"{name}.sql").read_text()
+    text = resources.files("dunlin.plans").joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda m: f"(\n{reference_sql(m[1])}\n)", text)
 
 
 def reference_names() -> list[str]:

@@ -100,6 +100,12 @@ _DEBIT_PRESENTATIONS = [
 
 _SEGMENTS = [("loan_id", "string"), ("new_segments", "string"), ("etl_date", "date")]
 
+_AGENT_CALL_TEAMS = [("shoot_id", "string"), ("agency", "string"), ("caller_id", "string")]
+
+_PLAN_BUCKETS = [("snapshot_bucket", "string"), ("plan_bucket", "string"), ("bucket_rank", "int")]
+
+_PLAN_REGIONS = [("state", "string"), ("region", "string")]
+
 FIELDS: dict[str, list[tuple[str, str]]] = {
     "loans": _LOANS,
     "loan_days": _LOAN_DAYS,
@@ -113,6 +119,10 @@ FIELDS: dict[str, list[tuple[str, str]]] = {
     "field_allocations": _FIELD_ALLOCATIONS,
     "debit_presentations": _DEBIT_PRESENTATIONS,
     "segments": _SEGMENTS,
+    "agent_call_teams": _AGENT_CALL_TEAMS,
+    "aop_targets_prior": _AOP_TARGETS,
+    "plan_buckets": _PLAN_BUCKETS,
+    "plan_regions": _PLAN_REGIONS,
 }
 
 SCHEMAS: dict[str, T.StructType] = {
