@@ -69,6 +69,8 @@ SCENARIO = _scenario_map()
 LABEL = _label_map(grouped=False)
 GROUP = _label_map(grouped=True)
 RANK = _rank_map()
+# Labels rank by themselves: the write-off label is worst, and raw spellings that no label uses have no rank.
+LABEL_RANK = {"Current": 0, "Current To X": 1} | {_dashed(lo, hi): i + 2 for i, (lo, hi) in enumerate(BANDS)} | {"Writeoff-365": 14}
 
 
 def _lookup(mapping: dict, c: Column) -> Column:
@@ -101,6 +103,11 @@ def rank(c: Column | str) -> Column:
     return _lookup(RANK, _col(c)).cast("int")
 
 
+def label_rank(c: Column | str) -> Column:
+    """Numeric rank of a display label; unknown labels have none."""
+    return _lookup(LABEL_RANK, _col(c)).cast("int")
+
+
 def normalize(c: Column | str) -> Column:
     """Canonical raw spelling: trims, ignores case and accepts ``a-b DPD`` for ``a to b``."""
     s = F.lower(F.trim(_col(c)))

@@ -165,15 +165,11 @@ def finalize_attribution(rows: DataFrame) -> DataFrame:
     )
 
 
-def attribution_summary(rows: DataFrame, month: str = "call_month") -> DataFrame:
-    """Per month: charges paid and distinct loans for the bot, for no one and overall.
-
-    The per-month summary has one row per calendar month, a size fixed by the
-    calendar, so it is broadcast back onto every row.
-    """
+def monthly_totals(rows: DataFrame, month: str = "call_month") -> DataFrame:
+    """Per month: charges paid and distinct loans for the bot, for no one and overall."""
     attr = F.col("payment_attribution")
     charges = F.coalesce(F.col("charges_paid"), F.lit(0))
-    s = rows.groupBy(month).agg(
+    return rows.groupBy(month).agg(
         F.sum(F.when(attr == "ai", charges).otherwise(0)).cast("decimal(28,2)").alias("ai_charges_paid"),
         F.sum(F.when(attr == NO_ONE, charges).otherwise(0)).cast("decimal(28,2)").alias("no_one_charges_paid"),
         F.sum(charges).cast("decimal(28,2)").alias("total_charges_paid"),
@@ -181,7 +177,15 @@ def attribution_summary(rows: DataFrame, month: str = "call_month") -> DataFrame
         F.countDistinct(F.when(attr == NO_ONE, F.col("loan_id"))).alias("no_one_loans"),
         F.countDistinct("loan_id").alias("total_loans"),
     )
-    return rows.join(F.broadcast(s), month, "left")
+
+
+def attribution_summary(rows: DataFrame, month: str = "call_month") -> DataFrame:
+    """Every row with its month's totals.
+
+    The totals have one row per calendar month, a size fixed by the calendar, so
+    they are broadcast back onto every row.
+    """
+    return rows.join(F.broadcast(monthly_totals(rows, month)), month, "left")
 
 
 def recovery_type(emi_paid: F.Column, charges_paid: F.Column, instalment_due: F.Column, charges_due: F.Column) -> F.Column:

@@ -34,6 +34,10 @@ REFUSAL_REASONS = {
 # Agency dispositions that count as a promise to pay, compared lower-case.
 PTP_DISPOSITIONS = ("promise to pay", "future ptp")
 
+# Why a log row is rejected.
+BAD_METADATA = "metadata is not a JSON object"
+BAD_REQUEST = "request_data is not a JSON object"
+
 VOICE_CALL_COLUMNS = [
     "call_time", "call_date", "loan_id", "campaign_id", "call_duration", "answered", "phone",
     "ptp_value", "rpc", "refusal_reason", "call_status",
@@ -95,6 +99,11 @@ def parse_voice_calls_all(
     )
 
 
+def distinct_voice_calls(parsed: DataFrame) -> DataFrame:
+    """One row per distinct readable call of :func:`parse_voice_calls_all`."""
+    return parsed.filter("_ok").select(*VOICE_CALL_COLUMNS, "_insights_digest").distinct().drop("_insights_digest")
+
+
 def parse_voice_calls(
     calls: DataFrame, offset_minutes: int = DEFAULT.local_offset_minutes,
     answer_seconds: int = DEFAULT.answer_seconds,
@@ -105,16 +114,8 @@ def parse_voice_calls(
     column together with the SHA-256 digest of the raw insights text.
     """
     allrows = parse_voice_calls_all(calls, offset_minutes, answer_seconds)
-    good = (
-        allrows.filter("_ok")
-        .select(*VOICE_CALL_COLUMNS, "_insights_digest")
-        .distinct()
-        .drop("_insights_digest")
-    )
-    bad = allrows.filter(~F.col("_ok")).select(
-        "created_at", "metadata", F.lit("metadata is not a JSON object").alias("reason")
-    )
-    return good, bad
+    bad = allrows.filter(~F.col("_ok")).select("created_at", "metadata", F.lit(BAD_METADATA).alias("reason"))
+    return distinct_voice_calls(allrows), bad
 
 
 def ai_call_days(calls: DataFrame, campaign: str = DEFAULT.campaign) -> DataFrame:
@@ -142,8 +143,12 @@ def ai_call_days(calls: DataFrame, campaign: str = DEFAULT.campaign) -> DataFram
     )
 
 
-def ai_monthly_call_metrics(days: DataFrame) -> DataFrame:
-    """Roll bot call days up to loan and month; these count days with a call, not calls."""
+def ai_monthly_call_metrics(days: DataFrame, refusals: bool = False) -> DataFrame:
+    """Roll bot call days up to loan and month; these count days with a call, not calls.
+
+    ``refusals`` adds the days with each reason for refusing to pay.
+    """
+    reasons = [F.sum(f).cast("bigint").alias(f.replace("_flag", "_days")) for f in REFUSAL_REASONS.values()]
     return days.groupBy("loan_id", "call_month").agg(
         F.count(F.lit(1)).alias("call_days"),
         F.sum("connected_flag").cast("bigint").alias("connected_days"),
@@ -151,6 +156,7 @@ def ai_monthly_call_metrics(days: DataFrame) -> DataFrame:
         F.sum("ptp_flag").cast("bigint").alias("ptp_days"),
         F.sum("rpc_flag").cast("bigint").alias("rpc_days"),
         F.sum("total_duration").cast("bigint").alias("total_duration"),
+        *(reasons if refusals else []),
     )
 
 
@@ -194,6 +200,15 @@ def parse_call_attempts_all(attempts: DataFrame) -> DataFrame:
     )
 
 
+ATTEMPT_COLUMNS = ["campaign_id", "created_at", "attempt_date", "loan_id", "phone", "attempts"]
+ATTEMPT_DIGESTS = ["_rd_digest", "_md_digest"]
+
+
+def distinct_attempts(parsed: DataFrame) -> DataFrame:
+    """One row per distinct readable row of :func:`parse_call_attempts_all`."""
+    return parsed.filter("_ok").select(*ATTEMPT_COLUMNS, *ATTEMPT_DIGESTS).distinct().drop(*ATTEMPT_DIGESTS)
+
+
 def parse_call_attempts(attempts: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed attempt rows (exact repeated input rows once) and the quarantined rows.
 
@@ -203,14 +218,9 @@ def parse_call_attempts(attempts: DataFrame, dedup: bool = True) -> tuple[DataFr
     digests instead of the payloads.
     """
     allrows = parse_call_attempts_all(attempts)
-    digests = ["_rd_digest", "_md_digest"] if dedup else []
-    good = allrows.filter("_ok").select(
-        "campaign_id", "created_at", "attempt_date", "loan_id", "phone", "attempts", *digests
-    )
-    bad = allrows.filter(~F.col("_ok")).select("campaign_id", "created_at", "request_data", *digests[1:])
-    if dedup:
-        good, bad = good.distinct().drop(*digests), bad.distinct().drop(*digests)
-    return good, bad.withColumn("reason", F.lit("request_data is not a JSON object"))
+    bad = allrows.filter(~F.col("_ok")).select("campaign_id", "created_at", "request_data", "_md_digest")
+    good = distinct_attempts(allrows) if dedup else allrows.filter("_ok").select(*ATTEMPT_COLUMNS)
+    return good, (bad.distinct() if dedup else bad).drop("_md_digest").withColumn("reason", F.lit(BAD_REQUEST))
 
 
 def ai_attempt_days(

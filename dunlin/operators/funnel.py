@@ -125,33 +125,37 @@ def phone_pseudonyms(calls: DataFrame) -> DataFrame:
 def calling_funnel(
     attempts: DataFrame, connects: DataFrame, pseudonyms: DataFrame | None, resolution: DataFrame
 ) -> DataFrame:
-    """Attempt rows joined to the same day's connects of the same (hashed) phone and to
-    the loan's monthly paid status.
+    """Attempt rows with the connects of the same phone, loan, day and segment, and the loan's monthly paid status.
 
-    Attempts are on the UTC day and connects on the local day, so a call placed
-    after 18:30 UTC meets its connect under another day, as in the source
-    reports.  Repeated column names of the joined sides are prefixed.  Without
-    ``pseudonyms`` the attempt phone is hashed as the low 64 bits of its MD5.
+    Each attempt row appears once, so attempts may be summed over the result.
+    ``pseudonyms`` give the raw phone of a hashed one, under which connects are
+    added up; without them the attempt phone is hashed as the low 64 bits of its
+    MD5.  Both sides must count days by the same clock.
     """
+    keys = ["phone", "loan_id", "day", "new_segments"]
+    c = connects.withColumnRenamed("call_date", "day")
+    a = attempts.withColumnRenamed("attempt_date", "day")
     if pseudonyms is None:
-        a = attempts.withColumn("phone_hash", md5_lower64("phone").cast("string"))
+        a = a.withColumn("_phone", md5_lower64("phone").cast("string"))
+        c = c.withColumn("phone", F.col("phone_hash"))
     else:
-        a = attempts.join(pseudonyms, "phone", "left")
-    c = connects.select(
-        F.col("phone_hash").alias("connect_phone"),
-        F.col("loan_id").alias("connect_loan_id"),
-        F.col("call_date").alias("_call_date"),
-        F.col("new_segments").alias("connect_segments"),
-        "answered_calls", "talk_time", "rpc_calls", "ptp_calls",
+        a = a.withColumn("_phone", F.col("phone"))
+        c = c.join(pseudonyms.groupBy("phone_hash").agg(F.min("phone").alias("phone")), "phone_hash")
+    measures = ["answered_calls", "talk_time", "rpc_calls", "ptp_calls"]
+    c = c.groupBy(*keys).agg(F.min("phone_hash").alias("phone_hash"), *(F.sum(m).alias(m) for m in measures))
+    c = c.select(*(F.col(k).alias(f"connect_{k}") for k in keys), "phone_hash", *measures)
+    j = a.join(
+        c,
+        (F.col("_phone") == F.col("connect_phone")) & (F.col("day") == F.col("connect_day"))
+        & F.col("loan_id").eqNullSafe(F.col("connect_loan_id")) & F.col("new_segments").eqNullSafe(F.col("connect_new_segments")),
+        "left",
     )
-    j = a.join(c, (a["phone_hash"] == c["connect_phone"]) & (a["attempt_date"] == c["_call_date"]), "left")
     r = resolution.select(
         F.col("loan_id").alias("payment_loan_id"), F.col("due_month").alias("_due_month"),
         "first_due_date", "first_payment_date", "resolution",
     )
-    j = j.join(r, (j["loan_id"] == r["payment_loan_id"]) & (month_start(j["attempt_date"]) == r["_due_month"]), "left")
+    j = j.join(r, (F.col("loan_id") == F.col("payment_loan_id")) & (month_start("day") == F.col("_due_month")), "left")
     return j.select(
-        "phone", "loan_id", "attempt_date", "new_segments", "attempts", "phone_hash",
-        "connect_phone", "connect_loan_id", "connect_segments", "answered_calls", "talk_time",
-        "rpc_calls", "ptp_calls", "payment_loan_id", "first_due_date", "first_payment_date", "resolution",
+        "phone", "loan_id", F.col("day").alias("attempt_date"), "new_segments", "attempts", "phone_hash",
+        *measures, "payment_loan_id", "first_due_date", "first_payment_date", "resolution",
     )

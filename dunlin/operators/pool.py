@@ -303,6 +303,8 @@ def classify_roll_rate(
 ) -> DataFrame:
     """Normal, Roll-back, Roll-forward or Stable from bucket ranks and partner overrides.
 
+    A serviced loan is stable from the day it is repossessed or liquidated.
+
     With ``normalize_buckets`` (the default) the raw values are first brought to
     one spelling (case, spaces and ``a-b DPD`` forms) and ranked by their
     display label.  Without it ranks are read off the raw text, as legacy
@@ -325,7 +327,7 @@ def classify_roll_rate(
     own = F.col("partner_name") == own_partner
     rr = (
         F.when(own & F.col("source_roll_rate").isin(*FROZEN_ROLL_RATES), "Stable")
-        .when(~own & F.col("pool_class").isin(REPOSSESSED, LIQUIDATED), "Stable")
+        .when(~own & ((F.col("repo_status") == "Y") | (F.col("liquidation_status") == "Y")), "Stable")
         .when(status == "Subrogated", F.col("source_roll_rate"))
         .when(status.isNotNull() & (c_rank == 0), "Normal")
         .when(status.isNotNull() & (c_rank < o_rank), "Roll-back")

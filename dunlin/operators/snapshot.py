@@ -105,9 +105,11 @@ def month_end_days(days: DataFrame) -> DataFrame:
 
 
 def movement(opening_rank: F.Column, closing_rank: F.Column) -> F.Column:
+    """Direction between two ranks; a loan that stays written off still rolls forward."""
+    worst = B.LABEL_RANK["Writeoff-365"]
     return (
         F.when(closing_rank < opening_rank, "Roll-back")
-        .when(closing_rank > opening_rank, "Roll-forward")
+        .when((closing_rank > opening_rank) | ((closing_rank == worst) & (opening_rank == worst)), "Roll-forward")
         .when(closing_rank == opening_rank, "Stable")
     )
 
@@ -120,7 +122,7 @@ def roll_rate_matrix(days: DataFrame) -> DataFrame:
         B.label("current_dpd").alias("closing_bucket"),
     )
     m = m.withColumn(
-        "movement", movement(B.rank("opening_bucket"), B.rank("closing_bucket"))
+        "movement", movement(B.label_rank("opening_bucket"), B.label_rank("closing_bucket"))
     )
     return m.groupBy("partner_name", "month", "opening_bucket", "closing_bucket", "movement").agg(
         F.count(F.lit(1)).alias("loans")

@@ -60,34 +60,38 @@ def _agent(spark, root):
 
 def ingest_loan_days(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Validated, de-duplicated daily snapshot published partitioned by ``event_date``."""
-    out = job_folder(spark, "ingest_loan_days")
+    out = job_folder(spark, "ingest_loan_days", cfg.tables_root)
     I.publish_loan_days(spark, _t(spark, root).loan_days, f"{out}/loan_days", f"{out}/quarantine")
     return I.read_loan_days(spark, f"{out}/loan_days")
 
 
 def merge_late_snapshot_rows(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """The published loan-day table after merging every daily delivery batch in order."""
-    out = job_folder(spark, "merge_late_snapshot_rows")
+    out = job_folder(spark, "merge_late_snapshot_rows", cfg.tables_root)
     I.merge_snapshot_batches(spark, _t(spark, root).loan_days, f"{out}/loan_days", f"{out}/quarantine")
     return I.read_loan_days(spark, f"{out}/loan_days")
 
 
 def current_loan_master(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Current-state loan master, upserted from the versioned loan feed."""
-    out = job_folder(spark, "current_loan_master")
+    out = job_folder(spark, "current_loan_master", cfg.tables_root)
     I.upsert_loan_master(spark, _t(spark, root).loans, f"{out}/loans")
     return spark.read.schema(SCHEMAS["loans"]).parquet(f"{out}/loans").select(*LOAN_COLUMNS)
 
 
 def ingest_payments(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Merged payment table keyed by transaction id."""
-    out = job_folder(spark, "ingest_payments")
+    out = job_folder(spark, "ingest_payments", cfg.tables_root)
     I.publish_payments(spark, _t(spark, root).payments, f"{out}/payments")
     return spark.read.parquet(f"{out}/payments")
 
 
 def parse_voice_calls(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return _voice(spark, root, cfg)
+    """Typed bot calls; log rows that cannot be read are kept in the job's quarantine with the reason."""
+    out = job_folder(spark, "parse_voice_calls", cfg.tables_root)
+    parsed = C.parse_voice_calls_all(_t(spark, root).voice_calls, cfg.local_offset_minutes, cfg.answer_seconds)
+    kept = I.publish_parsed(spark, parsed, "metadata", C.BAD_METADATA, f"{out}/parsed", f"{out}/quarantine")
+    return C.distinct_voice_calls(kept)
 
 
 def parse_agent_calls(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -95,7 +99,11 @@ def parse_agent_calls(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT)
 
 
 def parse_call_attempts(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    return _attempts(spark, root)
+    """Typed dial attempts; log rows that cannot be read are kept in the job's quarantine with the reason."""
+    out = job_folder(spark, "parse_call_attempts", cfg.tables_root)
+    parsed = C.parse_call_attempts_all(_t(spark, root).call_attempts)
+    kept = I.publish_parsed(spark, parsed, "request_data", C.BAD_REQUEST, f"{out}/parsed", f"{out}/quarantine")
+    return C.distinct_attempts(kept)
 
 
 # ---------------------------------------------------------------- calls
@@ -151,14 +159,14 @@ def calling_funnel(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
 
 def stream_voice_call_days(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Run the bot call-day stream over the call log folder until caught up; return its table."""
-    out = job_folder(spark, "stream_voice_call_days")
+    out = job_folder(spark, "stream_voice_call_days", cfg.tables_root)
     ST.run_voice_call_days(spark, root, f"{out}/sink", f"{out}/checkpoint", cfg.campaign)
     return ST.read_voice_call_days(spark, f"{out}/sink")
 
 
 def stream_attempt_days(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Run the attempt-day stream over the attempt log folder until caught up; return its table."""
-    out = job_folder(spark, "stream_attempt_days")
+    out = job_folder(spark, "stream_attempt_days", cfg.tables_root)
     ST.run_attempt_days(spark, root, f"{out}/sink", f"{out}/checkpoint", cfg.campaign)
     return ST.read_attempt_days(spark, f"{out}/sink")
 

@@ -139,31 +139,37 @@ def ai_attribution(
     parsed, _ = C.parse_call_attempts(attempts, dedup=False)
     pop = _population_months(C.ai_attempt_days(parsed, cfg.campaign, cfg.local_offset_minutes), months)
     call_days = _call_days_ai(voice_calls, cfg)
-    metrics = C.ai_monthly_call_metrics(call_days)
+    metrics = C.ai_monthly_call_metrics(call_days, refusals=True)
     fcp = PM.first_charge_payment(payments)
     credited = A.attribute_channel(
         A.last_touch_ai(fcp, call_days, cfg.lookback_days), PM.payment_modes(payments), "ai_call_date", "ai"
     ).withColumnRenamed("payment_month", "call_month")
+    prior = S.prior_month_status(days).withColumnRenamed("status_month", "call_month")
+    # Credit is settled on these few columns, and so are the month's totals, before the wide joins.
+    decided = A.finalize_attribution(
+        pop.join(credited, ["loan_id", "call_month"], "left").join(prior, ["loan_id", "call_month"], "left")
+    )
+    totals = A.monthly_totals(decided, "call_month")
     bal = L.month_end_balance(ledger).select(
         "loan_id", F.col("ledger_month").alias("call_month"), "total_charges_till_date", "total_charges_received_till_date"
     )
-    emi = S.current_loans(loans).select("loan_id", "emi_amount")
-    prior = S.prior_month_status(days).withColumnRenamed("status_month", "call_month")
+    loan = S.current_loans(loans).select(
+        "loan_id", "emi_amount", "applicant_name", "applicant_contact_number", "emi_date", "first_emi_due_date",
+        "loan_sanction_date", "maturity_date",
+    )
     rows = (
-        pop.join(metrics, ["loan_id", "call_month"], "left")
-        .join(credited, ["loan_id", "call_month"], "left")
+        decided.join(metrics, ["loan_id", "call_month"], "left")
         .join(bal, ["loan_id", "call_month"], "left")
-        .join(emi, "loan_id", "left")
-        .join(prior, ["loan_id", "call_month"], "left")
+        .join(loan, "loan_id", "left")
     )
-    rows = A.finalize_attribution(rows)
     charges_due = _z("total_charges_till_date") - _z("total_charges_received_till_date")
     rows = rows.withColumns({
         "total_due": (_z("emi_amount") + charges_due).cast("decimal(18,2)"),
         "total_received": (_z("emi_paid") + _z("charges_paid")).cast("decimal(18,2)"),
         "recovery_type": A.recovery_type(_z("emi_paid"), _z("charges_paid"), _z("emi_amount"), charges_due),
     })
-    return A.attribution_summary(rows, "call_month")
+    # One row per calendar month.
+    return rows.join(F.broadcast(totals), "call_month", "left")
 
 
 def manual_attribution(
@@ -269,7 +275,7 @@ def calling_funnel(
 ) -> DataFrame:
     """Attempts, connects (through the phone pseudonyms) and monthly paid status."""
     parsed, _ = C.parse_call_attempts(attempts)
-    fa = FN.funnel_attempts(parsed, segments, cfg.funnel_campaigns)
+    fa = FN.funnel_attempts(parsed, segments, cfg.funnel_campaigns, attempt_clock="local", offset_minutes=cfg.local_offset_minutes)
     calls = C.parse_voice_calls_all(voice_calls, cfg.local_offset_minutes, cfg.answer_seconds)
     fc = FN.funnel_connects(calls, segments, cfg.funnel_campaigns)
     return FN.calling_funnel(fa, fc, FN.phone_pseudonyms(calls), CL.monthly_resolution(schedule))
@@ -312,9 +318,15 @@ def master_daily(
     allocations: DataFrame, presentations: DataFrame, cfg: RunConfig = DEFAULT,
     subrogation: DataFrame | None = None, liquidations: DataFrame | None = None,
     excess: DataFrame | None = None, staff: DataFrame | None = None, legal: DataFrame | None = None,
+    visits: DataFrame | None = None, partner_emi: DataFrame | None = None,
 ) -> DataFrame:
     """Daily master table of the pool: position, roll rate, labels, agent, applicant,
-    charges, payments, excess balance and auto-debit status, one row per loan-day."""
+    charges, payments, excess balance and auto-debit status, one row per loan-day.
+
+    ``visits`` adds each loan's latest field visit (see :func:`~dunlin.operators.pool.latest_visit`),
+    and ``partner_emi`` the instalments that partners report, for loans without one
+    (see :func:`~dunlin.operators.pool.loan_terms`).
+    """
     first, last = PL.report_period(cfg.master_as_of)
     # The report covers one month: every dated input is bounded to it with
     # literals, so the scans prune to the period instead of reading history.
@@ -325,7 +337,7 @@ def master_daily(
     )
     payments = payments.filter(F.col("transaction_date") <= F.lit(last))
     report = PL.reporting_days(spark, cfg.master_as_of, period_days.select(F.col("event_date").alias("day")))
-    terms = PL.loan_terms(loans)
+    terms = PL.loan_terms(loans, partner_emi)
     p = pools(days, cfg, subrogation, liquidations)
     pd_ = PL.pool_days(p, terms, loans, report, cfg.pool_start)
     pos = PL.daily_position(pd_, period_days, subrogation, cfg.own_partner, liquidations)
@@ -335,7 +347,7 @@ def master_daily(
         F.when((F.col("pool") == "subrogated") & (F.col("partner_name") == cfg.subrogating_partner), "Subrogated")
         .otherwise(F.col("partner_name")),
     )
-    agent = PL.agent_assignment(allocations, staff)
+    agent = PL.agent_assignment(allocations, staff, visits)
     prof = PL.applicant_profile(loans).drop("partner_name", "loan_status")
     charges = PL.day_charges(L.daily_charges(ledger))
     paid = PL.latest_payment(PM.merge_payments(payments), cfg.pool_start)

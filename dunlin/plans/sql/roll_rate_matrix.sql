@@ -1,129 +1,21 @@
 -- Opening and closing bucket labels of each loan's last row of the month, counted per partner and month.
-WITH clean_days AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY loan_id, event_date
-            ORDER BY loaded_at DESC, partner_name ASC NULLS LAST, partner_loan_id ASC NULLS LAST, loan_status ASC NULLS LAST, allocation_dpd_bracket ASC NULLS LAST, current_dpd ASC NULLS LAST, roll_rate ASC NULLS LAST, repo_status ASC NULLS LAST, liquidation_status ASC NULLS LAST, principal_outstanding_amount ASC NULLS LAST, total_outstanding_amount ASC NULLS LAST, historical_charges ASC NULLS LAST, bounce_flag ASC NULLS LAST, pre_bounce_segment ASC NULLS LAST, post_bounce_segment ASC NULLS LAST
-        ) AS rn
-        FROM loan_days
-        WHERE loan_id IS NOT NULL AND trim(loan_id) <> ''
-          AND loaded_at >= CAST(event_date AS TIMESTAMP)
-    ) WHERE rn = 1
+WITH last_rows AS (
+    SELECT * FROM {ingest_loan_days}
+    QUALIFY event_date = max(event_date) OVER (PARTITION BY loan_id, date_trunc('month', event_date))
 ),
-last_rows AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, CAST(date_trunc('month', event_date) AS DATE) AS month,
-               row_number() OVER (PARTITION BY loan_id, date_trunc('month', event_date) ORDER BY event_date DESC) AS rn
-        FROM clean_days
-    ) WHERE rn = 1
+labels AS MATERIALIZED (
+    SELECT raw_bucket, label, TRY_CAST(regexp_extract(label, '^(\d+)-\d+ DPD$', 1) AS INTEGER) AS from_day
+    FROM {bucket_labels}
 ),
-bucket_values AS (
-    SELECT DISTINCT raw_bucket FROM (
-        SELECT current_dpd AS raw_bucket FROM last_rows UNION ALL SELECT allocation_dpd_bracket FROM last_rows
-    ) WHERE raw_bucket IS NOT NULL
-),
-band_raw AS (
-    SELECT raw_bucket,
-           TRY_CAST(regexp_extract(raw_bucket, '^(\d+) to (\d+)$', 1) AS INTEGER) AS lo,
-           TRY_CAST(regexp_extract(raw_bucket, '^(\d+) to (\d+)$', 2) AS INTEGER) AS hi,
-           TRY_CAST(regexp_extract(raw_bucket, '^(\d+)-(\d+) DPD$', 1) AS INTEGER) AS dlo,
-           TRY_CAST(regexp_extract(raw_bucket, '^(\d+)-(\d+) DPD$', 2) AS INTEGER) AS dhi
-    FROM bucket_values
-),
-bands AS (
-    SELECT raw_bucket, lo, hi,
-           coalesce((lo = 1 AND hi = 29) OR (lo % 30 = 0 AND lo BETWEEN 30 AND 330 AND hi = lo + 29), false) AS is_band,
-           CASE WHEN (dlo = 1 AND dhi = 29) OR (dlo % 30 = 0 AND dlo BETWEEN 30 AND 330 AND dhi = dlo + 29)
-                THEN CASE WHEN dlo = 1 THEN 2 ELSE dlo // 30 + 2 END END AS dash_rank
-    FROM band_raw
-),
-schemes AS (
-    SELECT raw_bucket,
-           CASE WHEN raw_bucket IN ('Current', 'Current to X') THEN raw_bucket
-                WHEN is_band AND hi < 90 THEN raw_bucket || ' DPD'
-                WHEN is_band AND hi < 180 THEN '90 to 179 DPD'
-                WHEN is_band THEN '180 to 365 DPD'
-                WHEN raw_bucket = '360+' THEN 'Write-off 365+'
-                ELSE 'Others' END AS scenario,
-           CASE WHEN raw_bucket IN ('Current', 'current') THEN 'Current'
-                WHEN raw_bucket IN ('Current To X', 'current to x') THEN 'Current To X'
-                WHEN is_band THEN lo || '-' || hi || ' DPD'
-                WHEN raw_bucket = '360+' THEN 'Writeoff-365'
-                ELSE raw_bucket END AS label,
-           CASE WHEN raw_bucket IN ('Current', 'current') THEN 'Current'
-                WHEN raw_bucket IN ('Current To X', 'current to x') THEN 'Current To X'
-                WHEN is_band AND lo >= 180 THEN '180-365 DPD'
-                WHEN is_band AND lo >= 90 THEN '90-179 DPD'
-                WHEN is_band THEN lo || '-' || hi || ' DPD'
-                WHEN raw_bucket = '360+' THEN 'Writeoff-365'
-                ELSE raw_bucket END AS bucket_group,
-           CAST(CASE WHEN raw_bucket IN ('Current', 'current') THEN 0
-                     WHEN raw_bucket IN ('Current To X', 'current to x') THEN 1
-                     WHEN raw_bucket = '360+' THEN 14
-                     ELSE dash_rank END AS INTEGER) AS bucket_rank
-    FROM bands
-),
-label_values AS (SELECT DISTINCT label AS raw_bucket FROM schemes),
-label_ranks AS (
-    SELECT l.raw_bucket AS label, s2.bucket_rank FROM label_values l
-    JOIN (
-        WITH bucket_values AS (SELECT raw_bucket FROM label_values),
-        band_raw AS (
-            SELECT raw_bucket,
-                   TRY_CAST(regexp_extract(raw_bucket, '^(\d+) to (\d+)$', 1) AS INTEGER) AS lo,
-                   TRY_CAST(regexp_extract(raw_bucket, '^(\d+) to (\d+)$', 2) AS INTEGER) AS hi,
-                   TRY_CAST(regexp_extract(raw_bucket, '^(\d+)-(\d+) DPD$', 1) AS INTEGER) AS dlo,
-                   TRY_CAST(regexp_extract(raw_bucket, '^(\d+)-(\d+) DPD$', 2) AS INTEGER) AS dhi
-            FROM bucket_values
-        ),
-        bands AS (
-            SELECT raw_bucket, lo, hi,
-                   coalesce((lo = 1 AND hi = 29) OR (lo % 30 = 0 AND lo BETWEEN 30 AND 330 AND hi = lo + 29), false) AS is_band,
-                   CASE WHEN (dlo = 1 AND dhi = 29) OR (dlo % 30 = 0 AND dlo BETWEEN 30 AND 330 AND dhi = dlo + 29)
-                        THEN CASE WHEN dlo = 1 THEN 2 ELSE dlo // 30 + 2 END END AS dash_rank
-            FROM band_raw
-        ),
-        schemes AS (
-            SELECT raw_bucket,
-                   CASE WHEN raw_bucket IN ('Current', 'Current to X') THEN raw_bucket
-                        WHEN is_band AND hi < 90 THEN raw_bucket || ' DPD'
-                        WHEN is_band AND hi < 180 THEN '90 to 179 DPD'
-                        WHEN is_band THEN '180 to 365 DPD'
-                        WHEN raw_bucket = '360+' THEN 'Write-off 365+'
-                        ELSE 'Others' END AS scenario,
-                   CASE WHEN raw_bucket IN ('Current', 'current') THEN 'Current'
-                        WHEN raw_bucket IN ('Current To X', 'current to x') THEN 'Current To X'
-                        WHEN is_band THEN lo || '-' || hi || ' DPD'
-                        WHEN raw_bucket = '360+' THEN 'Writeoff-365'
-                        ELSE raw_bucket END AS label,
-                   CASE WHEN raw_bucket IN ('Current', 'current') THEN 'Current'
-                        WHEN raw_bucket IN ('Current To X', 'current to x') THEN 'Current To X'
-                        WHEN is_band AND lo >= 180 THEN '180-365 DPD'
-                        WHEN is_band AND lo >= 90 THEN '90-179 DPD'
-                        WHEN is_band THEN lo || '-' || hi || ' DPD'
-                        WHEN raw_bucket = '360+' THEN 'Writeoff-365'
-                        ELSE raw_bucket END AS bucket_group,
-                   CAST(CASE WHEN raw_bucket IN ('Current', 'current') THEN 0
-                             WHEN raw_bucket IN ('Current To X', 'current to x') THEN 1
-                             WHEN raw_bucket = '360+' THEN 14
-                             ELSE dash_rank END AS INTEGER) AS bucket_rank
-            FROM bands
-        )
-        SELECT raw_bucket, bucket_rank FROM schemes
-    ) s2 ON s2.raw_bucket = l.raw_bucket
-),
-labelled AS (
-    SELECT r.loan_id, r.partner_name, r.month, o.label AS opening_bucket, c.label AS closing_bucket
-    FROM last_rows r
-    LEFT JOIN schemes o ON o.raw_bucket = r.allocation_dpd_bracket
-    LEFT JOIN schemes c ON c.raw_bucket = r.current_dpd
+ranked AS MATERIALIZED (
+    SELECT raw_bucket, label,
+           CASE WHEN label = 'Current' THEN 0 WHEN label = 'Current To X' THEN 1 WHEN label = '1-29 DPD' THEN 2 WHEN label = 'Writeoff-365' THEN 14
+                WHEN from_day BETWEEN 30 AND 330 AND label = (from_day // 30 * 30) || '-' || (from_day + 29) || ' DPD' THEN from_day // 30 + 2 END AS place
+    FROM labels
 )
-SELECT partner_name, month, opening_bucket, closing_bucket,
-       CASE WHEN cr.bucket_rank < orr.bucket_rank THEN 'Roll-back'
-            WHEN cr.bucket_rank > orr.bucket_rank THEN 'Roll-forward'
-            WHEN cr.bucket_rank = orr.bucket_rank THEN 'Stable' END AS movement,
+SELECT partner_name, CAST(date_trunc('month', event_date) AS DATE) AS month, o.label AS opening_bucket, c.label AS closing_bucket,
+       CASE WHEN c.place < o.place THEN 'Roll-back' WHEN c.place > o.place OR c.place + o.place = 28 THEN 'Roll-forward'
+            WHEN c.place = o.place THEN 'Stable' END AS movement,
        count(*) AS loans
-FROM labelled
-LEFT JOIN label_ranks orr ON orr.label = opening_bucket
-LEFT JOIN label_ranks cr ON cr.label = closing_bucket
-GROUP BY 1, 2, 3, 4, 5
+FROM last_rows LEFT JOIN ranked o ON o.raw_bucket = allocation_dpd_bracket LEFT JOIN ranked c ON c.raw_bucket = current_dpd
+GROUP BY ALL

@@ -2,14 +2,17 @@
 
 * :func:`publish_loan_days` rebuilds the current loan-day table, partitioned by
   ``event_date``, and quarantines bad rows with a reason.
-* :func:`merge_snapshot_batch` upserts one delivery batch into that table and
-  :func:`merge_snapshot_batches` merges the daily deliveries one after another,
+* :func:`merge_snapshot_batches` merges the daily deliveries one after another,
   oldest first; the result always equals a full rebuild.
 * :func:`publish_payments` and :func:`upsert_loan_master` publish the merged
   payment table and the current-state loan master.
+* :func:`publish_parsed` keeps the parsed rows of a call log and its rejects.
 
-Writes go through Spark's commit protocol, so a stopped job leaves the previous
-table in place and a rerun gives the same table.
+A table that readers already use is replaced in two steps.  The new rows are
+first written whole to a folder of their own beside the table, and marked as
+ready; only then do they replace the old ones.  A run that stops before the
+mark leaves the old table as it was, and one that stops after it is finished by
+the next run, so no row of an earlier delivery is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from dunlin.operators.payments import merge_payments
 from dunlin.operators.snapshot import clean_loan_days, current_loan_days, current_loans, loan_day_checks
@@ -27,8 +29,7 @@ from dunlin.sources.schemas import LOAN_DAY_COLUMNS, SCHEMAS
 from dunlin.sources.tables import validate
 
 UNDATED = "0000-undated"
-STAGING = "_staging"
-
+READY, DONE = "_READY", "_DONE"
 
 # Overwrites replace only the partitions a write produces.  Set per write, so
 # the session's own setting is left alone.
@@ -46,13 +47,6 @@ def read_loan_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["loan_days"]).parquet(path).select(*LOAN_DAY_COLUMNS)
 
 
-def publish_loan_days(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> None:
-    """Validate the raw snapshot and publish one current row per loan-day under ``path``."""
-    good, bad = clean_loan_days(validate(loan_days, "loan_days"))
-    _by_day(good).write.options(**DYNAMIC).mode("overwrite").partitionBy("event_date").parquet(path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,32 +58,75 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _merge_good_rows(spark: SparkSession, good: DataFrame, touched: list, path: str) -> None:
-    merged = good
-    if touched and _exists(spark, path):
-        stored = read_loan_days(spark, path).filter(F.col("event_date").isin(touched))
-        merged = stored.unionByName(good)
-    _by_day(current_loan_days(merged)).write.options(**DYNAMIC).mode("overwrite").partitionBy("event_date").parquet(path)
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
 
+class _Replacement:
+    """New rows of a published table, written beside it before they take effect."""
 
-def merge_snapshot_batch(
-    spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str, batch_id: str
-) -> None:
-    """Upsert one batch of snapshot rows into the published table at ``path``.
+    def __init__(self, spark: SparkSession, table: str, by: str | None, whole: bool):
+        self.spark, self.table, self.by = spark, table, by
+        self.path = f"{table}.pending/{'whole' if whole else 'days'}-{uuid.uuid4().hex}"
+
+    def write(self, df: DataFrame) -> None:
+        """Write rows to the pending folder; with a partition column, only its partitions in ``df`` are replaced there."""
+        writer = (_by_day(df) if self.by else df).write.options(**DYNAMIC).mode("overwrite")
+        (writer.partitionBy(self.by) if self.by else writer).parquet(self.path)
+
+    def take_effect(self) -> None:
+        """Replace the table's rows and remove the pending folder."""
+        fs, p = _fs(self.spark, self.path)
+        if not _exists(self.spark, self.table):
+            fs.rename(p, _fs(self.spark, self.table)[1])
+            return
+        _mark(self.spark, f"{self.path}/{READY}")
+        _apply(self.spark, self.path, self.table, self.by)
+        fs.delete(p, True)
+
+
+def _apply(spark: SparkSession, pending: str, table: str, by: str | None) -> None:
+    rows = spark.read.option("basePath", pending).parquet(pending)
+    whole = pending.rsplit("/", 1)[-1].startswith("whole-")
+    writer = (_by_day(rows) if by else rows).write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+    (writer.partitionBy(by) if by else writer).parquet(table)
+
+
+def finish_replacements(spark: SparkSession, table: str, by: str | None = None) -> int:
+    """Complete replacements that an earlier run had ready when it stopped; returns how many."""
+    fs, folder = _fs(spark, f"{table}.pending")
+    if not fs.exists(folder):
+        return 0
+    ready = [f"{table}.pending/{f.getPath().getName()}" for f in sorted(fs.listStatus(folder), key=lambda f: f.getModificationTime())]
+    ready = [path for path in ready if _exists(spark, f"{path}/{READY}") and not _exists(spark, f"{path}/{DONE}")]
+    for path in ready:
+        _apply(spark, path, table, by)
+        _mark(spark, f"{path}/{DONE}")
+    return len(ready)
 
-    Only the ``event_date`` partitions the batch touches are read and
-    rewritten; the new partitions replace the old ones when the write commits.
-    A later ``loaded_at`` replaces the stored row; equal loads resolve as in a
-    rebuild, so older rows never overwrite newer ones and merging a batch again
-    changes nothing.
-    """
-    checked = loan_day_checks(validate(batch, "loan_days"))
-    bad = checked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-    good = checked.filter(F.col("_reason").isNull()).drop("_reason")
-    touched = [r[0] for r in good.select("event_date").distinct().collect()]
-    if touched:
-        _merge_good_rows(spark, good, touched, path)
+
+def _replace(spark: SparkSession, df: DataFrame, table: str, by: str | None = None) -> None:
+    """Replace a whole table; rows may come from the table itself."""
+    new = _Replacement(spark, table, by, whole=True)
+    new.write(df)
+    new.take_effect()
+
+
+def _quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    """Add rejected rows (with their ``batch``) that the quarantine does not hold yet."""
+    if _exists(spark, path):
+        known = spark.read.schema(bad.schema).parquet(path)
+        bad = bad.select(*known.columns).subtract(known)
+    bad.distinct().write.mode("append").partitionBy("batch").parquet(path)
+
+
+def publish_loan_days(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> None:
+    """Validate the raw snapshot and publish one current row per loan-day under ``path``."""
+    good, bad = clean_loan_days(validate(loan_days, "loan_days"))
+    finish_replacements(spark, path, "event_date")
+    _replace(spark, good, path, "event_date")
+    bad.write.mode("overwrite").parquet(quarantine_path)
 
 
 def delivery_day() -> F.Column:
@@ -97,48 +134,62 @@ def delivery_day() -> F.Column:
     return F.coalesce(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"), F.lit(UNDATED))
 
 
-def merge_snapshot_batches(spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str) -> int:
-    """Merge the snapshot's delivery days (by calendar day of ``loaded_at``) one after another, oldest first.
+def merge_snapshot_batches(
+    spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str, batch: F.Column | None = None
+) -> int:
+    """Merge the snapshot's deliveries one after another, oldest first; ``batch`` tells them apart (default: the day loaded).
 
-    The input is read and validated once and staged as one folder per delivery
-    day; bad rows go from there to the quarantine.  Each delivery is merged into
-    the table that the ones before it left and rewrites only the day partitions
-    it touches.  The upsert keeps the latest ``loaded_at`` per loan-day with a
-    total tie-break, so merging a delivery again, or the rest of one that came in
-    parts, gives the same table as a rebuild.  Returns the number of deliveries.
+    The input is read and validated once and staged as one folder per delivery;
+    bad rows go from there to the quarantine, which keeps those of earlier
+    parts of a delivery.  Each delivery is merged by loan and day into the table
+    that the ones before it left, and rewrites only the days it touches.  The
+    latest ``loaded_at`` wins with a total tie-break, so merging a delivery
+    again, or the rest of one that came in parts, gives the same table as a
+    rebuild.  The published table changes once, after the last delivery.
+    Returns the number of deliveries.
     """
-    pending = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day())
-    staging = f"{path}/{STAGING}/{uuid.uuid4().hex}"
-    # Every checked row is staged once with its rejection reason, so the input
-    # is read a single time.  Rebalanced by delivery, so each delivery lands in
-    # a few files of adaptive size instead of one small file per task.
+    finish_replacements(spark, path, "event_date")
+    pending = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day() if batch is None else batch)
+    staging = f"{path}.staging/{uuid.uuid4().hex}"
+    # Rebalanced by delivery, so each lands in a few files of adaptive size
+    # instead of one small file per task.
     pending.hint("rebalance", "batch").write.partitionBy("batch").parquet(staging)
     staged_fields = [*SCHEMAS["loan_days"].fields, T.StructField("_reason", T.StringType())]
     staged = spark.read.schema(T.StructType([*staged_fields, T.StructField("batch", T.StringType())])).parquet(staging)
-    # Bad rows are few: the NOT NULL filter reaches the scan and skips row
-    # groups without any.  Overwriting only the pending deliveries' partitions
-    # keeps the quarantine free of repeats when a stopped run is resumed.
-    (
-        staged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        .write.options(**DYNAMIC).mode("overwrite").partitionBy("batch").parquet(quarantine_path)
-    )
+    # Bad rows are few: the NOT NULL filter reaches the scan and skips row groups without any.
+    _quarantine(spark, staged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), quarantine_path)
     plan = (
         staged.filter(F.col("_reason").isNull())
         .groupBy("batch").agg(F.collect_set("event_date").alias("dates"))
         .orderBy("batch").collect()
     )
+    new, rewritten = _Replacement(spark, path, "event_date", whole=False), set()
+    published = _exists(spark, path)
     for delivery in plan:
+        dates = set(delivery["dates"])
         rows = spark.read.schema(T.StructType(staged_fields)).parquet(f"{staging}/batch={delivery['batch']}")
-        good = rows.filter(F.col("_reason").isNull()).select(*LOAN_DAY_COLUMNS)
-        _merge_good_rows(spark, good, sorted(delivery["dates"]), path)
+        merged = rows.filter(F.col("_reason").isNull()).select(*LOAN_DAY_COLUMNS)
+        for folder, held in ((new.path, dates & rewritten), (path, (dates - rewritten) if published else set())):
+            if held:
+                merged = merged.unionByName(read_loan_days(spark, folder).filter(F.col("event_date").isin(sorted(held))))
+        new.write(current_loan_days(merged))
+        rewritten |= dates
+    if plan:
+        new.take_effect()
     fs, p = _fs(spark, staging)
     fs.delete(p, True)
     return len(plan)
 
 
+def merge_snapshot_batch(spark: SparkSession, rows: DataFrame, path: str, quarantine_path: str, batch_id: str) -> None:
+    """Merge one delivery, named ``batch_id`` in the quarantine, into the published table at ``path``."""
+    merge_snapshot_batches(spark, rows, path, quarantine_path, F.lit(batch_id))
+
+
 def publish_payments(spark: SparkSession, payments: DataFrame, path: str) -> None:
     """Write the merged payment table (one row per transaction id)."""
-    merge_payments(validate(payments, "payments")).write.mode("overwrite").parquet(path)
+    finish_replacements(spark, path)
+    _replace(spark, merge_payments(validate(payments, "payments")), path)
 
 
 def upsert_loan_master(spark: SparkSession, versions: DataFrame, path: str) -> None:
@@ -147,10 +198,21 @@ def upsert_loan_master(spark: SparkSession, versions: DataFrame, path: str) -> N
     Applying the same versions again, in any order or any number of times,
     leaves the table unchanged.
     """
-    incoming = validate(versions, "loans")
-    try:
-        stored = spark.read.schema(SCHEMAS["loans"]).parquet(path) if _exists(spark, path) else None
-    except AnalysisException:
-        stored = None
-    merged = incoming if stored is None else stored.unionByName(incoming)
-    current_loans(merged).checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    finish_replacements(spark, path)
+    merged = validate(versions, "loans")
+    if _exists(spark, path):
+        merged = merged.unionByName(spark.read.schema(SCHEMAS["loans"]).parquet(path))
+    _replace(spark, current_loans(merged), path)
+
+
+def publish_parsed(spark: SparkSession, parsed: DataFrame, raw: str, reason: str, path: str, quarantine_path: str) -> DataFrame:
+    """Keep a log's parsed rows under ``path`` and its rejected ones in the quarantine; returns the parsed rows.
+
+    ``parsed`` has a row per log entry, with ``_ok`` false where the text ``raw``
+    could not be read.  The log is parsed once, and only rejected rows keep their text.
+    """
+    rejected = F.when(~F.col("_ok"), F.col(raw)).alias(raw)
+    parsed.select(*(rejected if c == raw else F.col(c) for c in parsed.columns)).write.mode("overwrite").parquet(path)
+    kept = spark.read.schema(parsed.schema).parquet(path)
+    kept.filter(~F.col("_ok")).select("created_at", raw, F.lit(reason).alias("reason")).write.mode("overwrite").parquet(quarantine_path)
+    return kept

@@ -24,6 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint root."""
+def job_folder(spark: SparkSession, job: str, tables_root: str | None = None) -> str:
+    """Where ``job`` publishes: its folder under ``tables_root``, which later runs go on from.
+
+    Without a root it is a fresh folder under the shared checkpoint root.
+    """
+    if tables_root:
+        return f"{tables_root.rstrip('/')}/{job}"
     return f"{checkpoint_root(spark)}/dunlin/{job}/{uuid.uuid4().hex}"

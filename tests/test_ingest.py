@@ -6,7 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from dunlin.config import RunConfig
 from dunlin.operators.snapshot import clean_loan_days
+from dunlin.plans import jobs
 from dunlin.sources import ingest as I
 from dunlin.sources.schemas import SCHEMAS
 from dunlin.sources.storage import checkpoint_root
@@ -123,3 +125,75 @@ def test_payment_table_keeps_one_row_per_transaction(spark, sf0001):
     df = jobs.ingest_payments(spark, sf0001)
     assert df.count() == df.select("transaction_id").distinct().count()
     assert "source_feed" not in df.columns
+
+
+def test_every_part_of_a_delivery_keeps_its_bad_rows(spark):
+    src = _snapshot(spark)
+    bad = F.trim("loan_id") == ""
+    early = F.col("loaded_at") < F.col("event_date").cast("timestamp_ntz")
+    out = _folder(spark)
+    same_day = src.withColumn("loaded_at", F.when(bad, F.lit(TS(2024, 3, 2, 9))).otherwise(F.col("loaded_at")))
+    for part in (same_day.filter(bad), same_day.filter(early), same_day.filter(bad)):
+        I.merge_snapshot_batches(spark, part, f"{out}/t", f"{out}/q")
+    kept = spark.read.parquet(f"{out}/q")
+    assert sorted(r.reason for r in kept.collect()) == ["empty loan_id", "loaded before its event date"]
+    assert kept.select("batch").distinct().count() == 1
+
+
+def test_a_day_whose_new_rows_are_all_bad_leaves_a_rebuilt_table(spark):
+    src = _snapshot(spark)
+    out = _folder(spark)
+    I.publish_loan_days(spark, src, f"{out}/t", f"{out}/q")
+    day = F.col("event_date") == D(2024, 3, 3)
+    worse = src.withColumn("loan_id", F.when(day, "").otherwise(F.col("loan_id")))
+    I.publish_loan_days(spark, worse, f"{out}/t", f"{out}/q")
+    assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(clean_loan_days(worse)[0])
+
+
+def test_a_run_that_stops_while_it_replaces_days_is_finished_by_the_next(spark, monkeypatch):
+    src = _snapshot(spark)
+    late = F.col("loaded_at") >= TS(2024, 3, 5)
+    out = _folder(spark)
+    I.merge_snapshot_batches(spark, src.filter(~late), f"{out}/t", f"{out}/q")
+    before = rows(I.read_loan_days(spark, f"{out}/t"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:  # stopped while merging: the table is as it was
+        m.setattr(I._Replacement, "take_effect", stop)
+        try:
+            I.merge_snapshot_batches(spark, src.filter(late), f"{out}/t", f"{out}/q")
+        except KeyboardInterrupt:
+            pass
+    assert rows(I.read_loan_days(spark, f"{out}/t")) == before
+    assert I.finish_replacements(spark, f"{out}/t", "event_date") == 0
+
+    with monkeypatch.context() as m:  # stopped once the new days were ready
+        m.setattr(I, "_apply", stop)
+        try:
+            I.merge_snapshot_batches(spark, src.filter(late), f"{out}/t", f"{out}/q")
+        except KeyboardInterrupt:
+            pass
+    assert [I.finish_replacements(spark, f"{out}/t", "event_date") for _ in range(2)] == [1, 0]
+    assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(clean_loan_days(src)[0])
+
+
+def test_a_later_run_goes_on_from_the_published_master(spark, tmp_path):
+    cfg = RunConfig(tables_root=f"{tmp_path}/tables")
+    version = ("L1", TS(2024, 1, 1), "PartnerX", "PartnerX", "A", None, None, None, Decimal(10), 5, None, D(2023, 1, 1), None, 12, "Active", "m")
+    for day, loan in enumerate(("L1", "L2")):
+        spark.createDataFrame([(loan, *version[1:])], SCHEMAS["loans"]).write.parquet(f"{tmp_path}/{day}/loans.parquet")
+        found = jobs.current_loan_master(spark, f"{tmp_path}/{day}", cfg)
+    assert sorted(r.loan_id for r in found.collect()) == ["L1", "L2"]
+
+
+def test_unreadable_log_rows_are_kept_with_their_reason(spark, tmp_path):
+    at = TS(2024, 3, 1)
+    cfg = RunConfig(tables_root=f"{tmp_path}/tables")
+    spark.createDataFrame([(at, "text_evaluation", "{broken", None), (at, "text_evaluation", "{}", None)], SCHEMAS["voice_calls"]).write.parquet(f"{tmp_path}/voice_calls.parquet")
+    spark.createDataFrame([("c", at, "[1]", None), ("c", at, "{}", None)], SCHEMAS["call_attempts"]).write.parquet(f"{tmp_path}/call_attempts.parquet")
+    for job, raw, text in ((jobs.parse_voice_calls, "metadata", "{broken"), (jobs.parse_call_attempts, "request_data", "[1]")):
+        assert job(spark, str(tmp_path), cfg).count() == 1
+        [kept] = spark.read.parquet(f"{tmp_path}/tables/{job.__name__}/quarantine").collect()
+        assert kept[raw] == text and raw in kept.reason

@@ -12,13 +12,16 @@ from dunlin.functions.text import hms_seconds, is_test_loan_id, md5_lower64, per
 from dunlin.operators import attribution as A
 from dunlin.operators import call_lists as CL
 from dunlin.operators import calls as C
+from dunlin.operators import funnel as FN
 from dunlin.operators import ledger as L
 from dunlin.operators import payments as PM
 from dunlin.operators import pool as PL
 from dunlin.operators import snapshot as S
 from dunlin.operators import targets as TG
 from dunlin.operators.relational import latest_per_key
+from dunlin.plans import jobs
 from dunlin.sources.schemas import SCHEMAS
+from dunlin.sources.tables import Tables
 
 D = dt.date
 
@@ -358,16 +361,21 @@ def test_roll_rate_rules(spark):
         ("e", "PartnerY", "1.Eligible_Pool", "Active", "30 to 59", "30 to 59", "ST"),
         ("f", "PartnerX", "1.Eligible_Pool", "Active", "30 to 59", "Current", "RB"),
         ("g", "PartnerX", "1.Eligible_Pool", "Active", "30 to 59", "60 to 89", "SR"),
-        ("h", "PartnerY", "2.Repossessed", "Active", "30 to 59", "60 to 89", "RF"),
+        ("h", "PartnerY", "2.Repossessed", "Active", "30 to 59", "60 to 89", "RF", "Y", "N"),
+        ("l", "PartnerY", "1.Eligible_Pool", "Active", "30 to 59", "60 to 89", "RF", "N", "Y"),
+        ("m", "PartnerY", "2.Repossessed", "Active", "30 to 59", "60 to 89", "ST", "N", "N"),
+        ("n", "PartnerX", "1.Eligible_Pool", "Active", "30 to 59", "60 to 89", "ST", "Y", "N"),
         ("i", "PartnerY", "1.Eligible_Pool", "Subrogated", "30 to 59", None, "RB"),
         ("j", "PartnerX", "1.Eligible_Pool", "Active", "current to x", "1 to 29", "RB"),
         ("k", "PartnerX", "1.Eligible_Pool", "Active", "1 to 29", "Current to X", "RF"),
     ]
-    df = spark.createDataFrame(rows, "loan_id string, partner_name string, pool_class string, pool_status string, "
-                                     "opening_dpd string, current_dpd string, source_roll_rate string")
+    rows = [r if len(r) == 9 else (*r, "N", "N") for r in rows]
+    df = spark.createDataFrame(rows, "loan_id string, partner_name string, pool_class string, pool_status string, opening_dpd string, "
+                                     "current_dpd string, source_roll_rate string, repo_status string, liquidation_status string")
     got = {r.loan_id: r.roll_rate for r in PL.classify_roll_rate(df).collect()}
     assert got == {"a": "Roll-forward", "b": "Roll-forward", "c": "Roll-back", "d": "Roll-forward", "e": "Stable",
-                   "f": "Normal", "g": "Stable", "h": "Stable", "i": "RB", "j": "Roll-forward", "k": "Roll-back"}
+                   "f": "Normal", "g": "Stable", "h": "Stable", "i": "RB", "j": "Roll-forward", "k": "Roll-back",
+                   "l": "Stable", "m": "Roll-forward", "n": "Roll-forward"}
     raw = {r.loan_id: r.roll_rate for r in PL.classify_roll_rate(df, normalize_buckets=False).collect()}
     assert raw["b"] == "RF"
 
@@ -545,3 +553,41 @@ def test_parsed_payloads_keep_every_row_and_null_bad_text(spark):
     got = {r.id: (r.ok, r.b, r.upper_a) for r in out.collect()}
     assert got == {0: (True, 1, 2), 1: (False, None, None), 2: (False, None, None), 3: (False, None, None),
                    4: (False, None, None), 5: (True, None, None)}
+
+
+def test_roll_rates_of_written_off_loans(spark):
+    def month(loan, opening, closing):
+        return {**dict.fromkeys(SCHEMAS["loan_days"].names), "loan_id": loan, "event_date": D(2024, 3, 31), "allocation_dpd_bracket": opening, "current_dpd": closing}
+
+    days = spark.createDataFrame([month("in", "330 to 359", "360+"), month("out", "360+", "30 to 59"), month("within", "360+", "360+"), month("none", "Current to X", "360+")], SCHEMAS["loan_days"])
+    found = {(r.opening_bucket, r.closing_bucket): r.movement for r in S.roll_rate_matrix(days).collect()}
+    assert found == {
+        ("330-359 DPD", "Writeoff-365"): "Roll-forward", ("Writeoff-365", "30-59 DPD"): "Roll-back",
+        ("Writeoff-365", "Writeoff-365"): "Roll-forward", ("Current to X", "Writeoff-365"): None,
+    }
+
+
+def test_funnel_counts_each_attempt_once(spark):
+    day = D(2024, 3, 1)
+    attempts = spark.createDataFrame([("1", "A", day, "Low", 3), ("1", "A", day, None, 2), ("1", "B", day, "Low", 1)], "phone string, loan_id string, attempt_date date, new_segments string, attempts long")
+    connects = [("h", "A", day, "Low", 1, 30, 1, 0), ("h2", "A", day, "Low", 2, 5, 0, 1), ("h", "A", day, None, 1, 9, 0, 0), ("h", "C", day, "Low", 7, 7, 7, 7)]
+    connects = spark.createDataFrame(connects, "phone_hash string, loan_id string, call_date date, new_segments string, answered_calls long, talk_time long, rpc_calls long, ptp_calls long")
+    names = spark.createDataFrame([("1", "h"), ("1", "h2")], "phone string, phone_hash string")
+    resolution = spark.createDataFrame([("A", day, day, None, "unpaid")], "loan_id string, due_month date, first_due_date date, first_payment_date date, resolution string")
+    found = FN.calling_funnel(attempts, connects, names, resolution).collect()
+    assert sorted((r.loan_id, str(r.new_segments), r.attempts, r.talk_time, r.resolution) for r in found) == [
+        ("A", "Low", 3, 35, "unpaid"), ("A", "None", 2, 9, "unpaid"), ("B", "Low", 1, None, None),
+    ]
+
+
+def test_funnel_attempts_add_up(spark, sf001):
+    parsed, _ = C.parse_call_attempts(Tables(spark, sf001).call_attempts)
+    alone = FN.funnel_attempts(parsed, Tables(spark, sf001).segments, attempt_clock="local")
+    assert jobs.calling_funnel(spark, sf001).agg(F.sum("attempts")).first() == alone.agg(F.sum("attempts")).first()
+
+
+def test_bot_attribution_has_refusals_and_month_totals(spark, sf001):
+    found = jobs.ai_attribution(spark, sf001)
+    assert {"salary_issue_days", "grievance_days", "applicant_name", "maturity_date", "emi_date"} <= set(found.columns)
+    totals = found.groupBy("call_month").agg(F.sum("charges_paid").alias("paid"), F.first("total_charges_paid").alias("total"))
+    assert totals.where("coalesce(paid, 0) != total").count() == 0
