@@ -43,6 +43,12 @@ class RunConfig:
     balance_threshold: int = 100
     # A bot call or agency call of at least this many seconds is answered.
     answer_seconds: int = 10
+    # Permitted calling hours (local) and calls a day to one borrower, all channels together.
+    calls_from: dt.time = dt.time(8)
+    calls_to: dt.time = dt.time(19)
+    max_daily_calls: int = 3
+    # First and last month of the collection efficiency report.
+    efficiency_months: tuple[dt.date, dt.date] = (dt.date(2026, 1, 1), dt.date(2026, 3, 1))
     # Days before a payment that a call may take credit for it.
     lookback_days: int = 7
     # Call logs are in UTC; local time is UTC + 5:30.

@@ -468,20 +468,22 @@ def excess_balance(entries: DataFrame) -> DataFrame:
     )
 
 
-def debit_status(presentations: DataFrame) -> DataFrame:
-    """Per loan and day, the month's auto-debit outcome, valid for a month from its due date.
-
-    One presentation per loan and due month: accepted first, then rejected, then
-    unknown.  Validity runs from the due date to the day before the same day of
-    the next month (clamped to month end).
-    """
+def monthly_presentations(presentations: DataFrame) -> DataFrame:
+    """One auto-debit per loan and due month with its outcome: accepted first, then rejected, then unknown."""
     pref = F.when(F.col("bounce_flag") == 0, 0).when(F.col("bounce_flag") == 1, 1).otherwise(2)
     kept = latest_per_key(
         presentations.withColumn("_due_month", month_start("emi_due_date")).withColumn("_pref", pref),
         ["loan_id", "_due_month"], [F.col("_pref")],
     )
     status = F.when(F.col("bounce_flag") == 0, "ACCEPTED").when(F.col("bounce_flag") == 1, "REJECTED")
+    return kept.select("loan_id", "emi_due_date", status.alias("debit_status"))
+
+
+def debit_status(presentations: DataFrame) -> DataFrame:
+    """Per loan and day, the month's auto-debit outcome, valid for a month from its due date.
+
+    Validity runs from the due date to the day before the same day of
+    the next month (clamped to month end).
+    """
     days = F.sequence(F.col("emi_due_date"), F.date_sub(F.add_months("emi_due_date", 1), 1))
-    return kept.select(
-        "loan_id", F.explode(days).alias("day"), "emi_due_date", status.alias("debit_status")
-    )
+    return monthly_presentations(presentations).select("loan_id", F.explode(days).alias("day"), "emi_due_date", "debit_status")

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.config import DEFAULT
+from dunlin.functions import buckets as B
 from dunlin.functions.dates import month_start, months_crossed
 from dunlin.operators.attribution import attribute_channel
 from dunlin.operators.calls import REFUSAL_REASONS
 from dunlin.operators.ledger import charges_collected_expr, month_end_rows
-from dunlin.operators.relational import latest_per_key
+from dunlin.operators.relational import asof_forward, latest_per_key
 from dunlin.operators.snapshot import month_end_days
 from dunlin.sources.schemas import CHARGE_TYPES
 
@@ -266,3 +267,61 @@ def vintage_delinquency(days: DataFrame, loans: DataFrame, plan_buckets: DataFra
         F.sum(F.when(overdue, F.col("pos")).otherwise(0)).cast("decimal(28,2)").alias("pos_30plus"),
     )
     return every.withColumn("share_30plus", _ratio(F.col("loans_30plus"), F.col("loans")))
+
+
+# --------------------------------------------------------------------------- collections
+
+
+def _instalment_paid() -> Column:
+    return _money("principal_portion_derived") + _money("interest_portion_derived")
+
+
+def collection_efficiency(
+    schedule: DataFrame, payments: DataFrame, loans: DataFrame, days: DataFrame, first_month: dt.date, last_month: dt.date
+) -> DataFrame:
+    """Instalments due and overdue against what was collected, per partner, month and opening bucket.
+
+    An instalment is in arrears in every month that begins after its due month
+    and before it is paid.  ``payments`` are merged payments, ``loans`` the
+    current loan master and ``days`` the cleaned snapshot.
+    """
+    first, last = F.lit(first_month), F.lit(last_month)
+    inst = schedule.select("loan_id", "installment_amount", month_start("due_date").alias("due"), month_start("payment_date").alias("paid"))
+    due = inst.where(F.col("due").between(first, last)).groupBy("loan_id", F.col("due").alias("month")).agg(F.sum("installment_amount").alias("instalment_due"))
+    since, until = F.greatest(first, F.add_months("due", 1)), F.least(last, F.coalesce("paid", last))
+    late = inst.where(since <= until).select("loan_id", "installment_amount", F.explode(F.sequence(since, until, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    late = late.groupBy("loan_id", "month").agg(F.sum("installment_amount").alias("arrears"))
+    got = payments.withColumn("month", month_start("transaction_date")).where(F.col("month").between(first, last))
+    got = got.groupBy("loan_id", "month").agg(F.sum(_instalment_paid()).alias("collected"))
+
+    amounts = dict.fromkeys(("instalment_due", "arrears", "collected"), "decimal(28,2)")
+    each = _stacked([due, late, got], ["loan_id", "month"], amounts).where(reduce(Column.__or__, (F.col(a) != 0 for a in amounts)))
+    opening = month_end_days(days.where(F.col("event_date").between(first, F.last_day(last)))).select(
+        "loan_id", "month", B.label("allocation_dpd_bracket").alias("opening_bucket")
+    )
+    each = each.join(opening, ["loan_id", "month"], "left").join(loans.select("loan_id", "partner_name"), "loan_id", "left")
+    every = each.groupBy("partner_name", "month", "opening_bucket").agg(
+        F.count(F.lit(1)).alias("loans"), *(F.sum(a).cast(t).alias(a) for a, t in amounts.items())
+    )
+    return every.withColumn("efficiency", _ratio(F.col("collected"), F.col("instalment_due") + F.col("arrears")))
+
+
+def bounce_recovery(presentations: DataFrame, payments: DataFrame, loans: DataFrame) -> DataFrame:
+    """Auto-debits presented and bounced per partner and due month, and how soon those borrowers paid after all.
+
+    ``presentations`` hold one auto-debit per loan and due month, ``payments``
+    are merged payments and ``loans`` the current loan master.
+    """
+    paid = payments.where(_instalment_paid() > 0).select("loan_id", F.col("transaction_date").alias("paid_on")).distinct()
+    found = asof_forward(presentations, paid, "loan_id", "emi_due_date", "paid_on", F.date_add(F.col("emi_due_date"), 30))
+    found = found.join(loans.select("loan_id", "partner_name"), "loan_id", "left")
+    bounced = F.col("debit_status") == "REJECTED"
+    after = F.datediff("paid_on", "emi_due_date")
+    every = found.groupBy("partner_name", month_start("emi_due_date").alias("due_month")).agg(
+        F.count(F.lit(1)).alias("presented"), F.count(F.when(bounced, 1)).alias("bounced"),
+        *(F.count(F.when(bounced & (after <= n), 1)).alias(f"recovered_{n}d") for n in (7, 15, 30)),
+    )
+    return every.select(
+        "partner_name", "due_month", "presented", "bounced", _ratio(F.col("bounced"), F.col("presented")).alias("bounce_rate"),
+        "recovered_7d", "recovered_15d", "recovered_30d",
+    )

@@ -19,6 +19,7 @@ from dunlin.operators import call_lists as CL
 from dunlin.operators import calls as C
 from dunlin.operators import funnel as FN
 from dunlin.operators import ledger as L
+from dunlin.operators import outreach as O
 from dunlin.operators import payments as PM
 from dunlin.operators import pool as PL
 from dunlin.operators import reports as R
@@ -405,6 +406,46 @@ def vintage_delinquency(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
     return R.vintage_delinquency(_days(spark, root), S.current_loans(t.loans), t.plan_buckets)
 
 
+def collection_efficiency(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of the instalments due and overdue that was collected, per partner, month and opening bucket."""
+    t = _t(spark, root)
+    return R.collection_efficiency(
+        t.schedule, PM.merge_payments(t.payments), S.current_loans(t.loans), _days(spark, root), *cfg.efficiency_months
+    )
+
+
+def bounce_recovery(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Bounced auto-debits per partner and month, and how soon those borrowers paid after all."""
+    t = _t(spark, root)
+    return R.bounce_recovery(PL.monthly_presentations(t.debit_presentations), PM.merge_payments(t.payments), S.current_loans(t.loans))
+
+
+# ---------------------------------------------------------------- outreach
+
+
+def channel_funnel(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Bot, agency and field work side by side, from loans tried to loans paid."""
+    return O.channel_funnel(
+        ai_attempt_days(spark, root, cfg), ai_monthly_call_metrics(spark, root, cfg), manual_monthly_call_metrics(spark, root, cfg),
+        first_field_visit(spark, root, cfg), _t(spark, root).segments, monthly_resolution(spark, root, cfg),
+    )
+
+
+def contact_breaches(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Days on which a borrower was called outside permitted hours or too often."""
+    return O.contact_breaches(_voice(spark, root, cfg), _agent(spark, root), cfg.calls_from, cfg.calls_to, cfg.max_daily_calls)
+
+
+def borrower_groups(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Loans of one borrower, told by the phones they share."""
+    t = _t(spark, root)
+    calls = C.parse_voice_calls_all(t.voice_calls, cfg.local_offset_minutes, cfg.answer_seconds).filter("_ok")
+    return O.borrower_groups(
+        t.loans.withColumnRenamed("applicant_contact_number", "phone"), t.agent_calls.withColumnRenamed("customer_contact_number", "phone"),
+        calls, _attempts(spark, root, dedup=False),
+    )
+
+
 # ---------------------------------------------------------------- pool and master table
 
 
