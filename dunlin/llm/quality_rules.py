@@ -24,12 +24,19 @@ from dunlin.llm.frames import documents, map_rows
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 NOISE = SYMBOLS + "!"
-SEPARATORS = ("|", "»", "›", "•", "·", ">", "/")
-# Stock phrases of web pages, in the languages of the corpus.
-BOILERPLATE = re.compile(
-    r"all rights reserved|cookie|privacy policy|terms of (?:use|service)|enable javascript|sign in|log in|subscribe"
-    r"|share this|read more|click here|alle rechte vorbehalten|datenschutz|impressum|tous droits réservés"
-    r"|mentions légales|todos los derechos reservados|política de privacidad",
+# Marks that part the entries of a menu wherever they stand, and those that only do so between words.
+SEPARATORS = ("|", "»", "›", "•", "·")
+SPACED_SEPARATORS = (" > ", " / ")
+# Phrases of web pages that ordinary sentences hardly hold, in the languages of the corpus.
+NOTICES = re.compile(
+    r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    r"|enable javascript|uses? cookies|accept (?:all )?cookies|cookie (?:policy|settings)",
+    re.IGNORECASE,
+)
+# Phrases that also occur in prose; they count where they are a good part of the line.
+PROMPTS = re.compile(
+    r"cookies?|privacy policy|terms of (?:use|service)|sign in|log in|subscribe|share this|read more|click here"
+    r"|datenschutz|impressum|mentions légales|política de privacidad",
     re.IGNORECASE,
 )
 WINDOW = 8
@@ -43,6 +50,7 @@ class LineRules:
     max_separator_share: float = 0.25
     min_separators: int = 2
     max_boilerplate_words: int = 15
+    min_prompt_share: float = 0.3
     max_lost: float = 0.3
 
 
@@ -71,13 +79,16 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 
 def failing_rule(line: str, n_words: int, rules: LineRules) -> str | None:
     """The first rule that ``line`` fails, or None."""
-    separators = sum(map(line.count, SEPARATORS))
+    separators = sum(map(line.count, SEPARATORS)) - min(line.count("«"), line.count("»"))  # not quotation marks
+    separators += sum(map(line.count, SPACED_SEPARATORS))
     if separators >= rules.min_separators and separators > rules.max_separator_share * n_words:
         return "navigation"
     if sum(map(line.count, NOISE)) > rules.max_noise_marks * n_words:
         return "punctuation"
-    if n_words <= rules.max_boilerplate_words and BOILERPLATE.search(line):
-        return "boilerplate"
+    if n_words <= rules.max_boilerplate_words:
+        prompts = sum(len(found.split()) for found in PROMPTS.findall(line))
+        if prompts >= rules.min_prompt_share * n_words and prompts or NOTICES.search(line):
+            return "boilerplate"
     return None
 
 

@@ -28,14 +28,19 @@ MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class Bounded(dict):
-    """A cache that computes missing entries and empties itself when it holds ``limit`` of them."""
+    """A cache that computes missing entries and empties itself when it holds ``limit`` of them.
 
-    def __init__(self, compute, limit: int):
+    Keys longer than ``longest`` are computed each time: text without spaces is one long word, and rarely the same twice.
+    """
+
+    def __init__(self, compute, limit: int, longest: int = 64):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, key):
         value = self.compute(key)
+        if len(key) > self.longest:
+            return value
         if len(self) >= self.limit:
             self.clear()
         self[key] = value

@@ -49,6 +49,7 @@ def test_whole_table_pipeline(spark, tmp_path):
     import corpus_pipeline
 
     docs = spark.createDataFrame(ROWS, SCHEMA).select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
+    docs = docs.withColumns({name: F.lit(1) for name in ("k1", "K2", "dropped", "set_id", "group")})
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = docs
