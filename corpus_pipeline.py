@@ -23,20 +23,30 @@ def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def _with_key(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` with its row key in two more columns, and the names of these and of further columns, none of which it has."""
+    taken, free = {c.lower() for c in docs.columns}, []
+    for name in ("k1", "k2", *names):
+        while name in taken:
+            name += "_"
+        free.append(name)
+    return docs.select("*", *(k.alias(n) for k, n in zip(row_key(), free, strict=False))), free
+
+
 def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; NULL and empty texts are scored like all others."""
     return quality_classifier.accepted(docs, queries.quality_model(spark, sf_dir, docs), queries.KEEP_SCORE)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines whose template recurs across documents."""
-    places = line_templates.recurring_places(docs)
-    joined = docs.select("*", *row_key()).join(places, ["k1", "k2"], "left")
+    """All documents, without lines whose template recurs across documents; NULL and empty texts stay as they are."""
+    keyed, (k1, k2, dropped) = _with_key(docs, "dropped")
+    joined = keyed.join(line_templates.recurring_places(docs).toDF(k1, k2, dropped), [k1, k2], "left")
 
-    def cut(texts: list[str | None], dropped: list[list[int] | None]) -> list[str | None]:
-        return [t if t is None else line_templates.without_lines(t, d) for t, d in zip(texts, dropped, strict=True)]
+    def cut(texts: list[str | None], places: list[list[int] | None]) -> list[str | None]:
+        return [t if t is None else line_templates.without_lines(t, p) for t, p in zip(texts, places, strict=True)]
 
-    return _counted(replace_text(joined, cut, "text", "dropped").select(*docs.columns))
+    return _counted(replace_text(joined, cut, "text", dropped).select(*docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +54,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = jaccard_join.similar_groups(docs, NEAR_COPIES).where("group IS NOT NULL")
     first = groups.groupBy("group").agg(F.min(F.struct("doc_id", "k1", "k2")).alias("of")).select("of.k1", "of.k2")
     has_word = F.coalesce(F.col("text").rlike(HAS_WORD), F.lit(False))
-    kept = docs.where(has_word).select("*", *row_key()).join(first, ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"])
+    keyed, key = _with_key(docs.where(has_word))
+    kept = keyed.join(first.toDF(*key), key, "left_semi").dropDuplicates(key)
     return kept.select(*docs.columns).unionAll(docs.where(~has_word))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
+    """All documents, with a mark in place of every secret; NULL and empty texts stay as they are."""
 
     def clean(texts: list[str | None]) -> list[str | None]:
         return [t if t is None else secrets.redact(t, secrets.find(t)) for t in texts]
@@ -58,7 +69,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequence and place of every piece of every document."""
+    """The training sequence and place of every piece of every document; a NULL or empty text is its end token alone."""
     return packing.pack(docs)
 
 
