@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lit_date(d: dt.date | str) -> Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
-
-
 def month_start(c: Column | str) -> Column:
     """First day of the month, as a date."""
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
@@ -28,8 +22,3 @@ def to_local(ts: Column | str, offset_minutes: int) -> Column:
     """Shift a UTC wall-clock timestamp to local wall-clock time."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_add("MINUTE", F.lit(offset_minutes), c)
-
-
-def days_of_month(start: Column) -> Column:
-    """Array of every date of ``start``'s month, starting at ``start``."""
-    return F.sequence(start, F.last_day(start))

@@ -29,11 +29,6 @@ def last_chars(c: Column | str, n: int = 10) -> Column:
     return F.right(s, F.lit(n))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    s = F.col(c) if isinstance(c, str) else c
-    return F.nullif(s, F.lit(""))
-
-
 def percent_fraction(c: Column | str) -> Column:
     """``'26.08%'`` to 0.2608: strip every ``%``, trim, read as double, divide by 100."""
     s = F.col(c) if isinstance(c, str) else c
