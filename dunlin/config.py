@@ -49,6 +49,8 @@ class RunConfig:
     max_daily_calls: int = 3
     # First and last month of the collection efficiency report.
     efficiency_months: tuple[dt.date, dt.date] = (dt.date(2026, 1, 1), dt.date(2026, 3, 1))
+    # Month whose missed instalments are predicted.
+    risk_month: dt.date = dt.date(2026, 3, 1)
     # Days before a payment that a call may take credit for it.
     lookback_days: int = 7
     # Call logs are in UTC; local time is UTC + 5:30.

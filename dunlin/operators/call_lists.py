@@ -106,6 +106,29 @@ def call_list(
     return out.select(*head, *mid, "charges_due", "recovery_type")
 
 
+def after_receipts(calls: DataFrame, payments: DataFrame, as_of=DEFAULT.as_of) -> DataFrame:
+    """What each borrower on a call list still owes after the payments since ``as_of``.
+
+    ``calls`` has a row per instalment and repeats the loan's charges due;
+    ``payments`` is merged.  Loans stay listed once they have paid, with ``to_call`` false.
+    """
+    listed = calls.groupBy("loan_id").agg(
+        (F.coalesce(F.sum("installment_amount"), F.lit(0)) + F.coalesce(F.max("charges_due"), F.lit(0)))
+        .cast("decimal(28,2)").alias("list_due")
+    )
+    paid = payments.filter(F.col("transaction_date") >= F.lit(as_of)).groupBy("loan_id").agg(
+        F.sum("amount").alias("paid_since"), F.max("transaction_date").alias("last_paid")
+    )
+    paid_since = F.coalesce("paid_since", F.lit(0)).cast("decimal(28,2)")
+    still_due = F.greatest(F.col("list_due") - F.col("paid_since"), F.lit(0)).cast("decimal(28,2)")
+    return (
+        listed.join(paid, "loan_id", "left")
+        .withColumn("paid_since", paid_since)
+        .withColumn("still_due", still_due)
+        .select("loan_id", "list_due", "paid_since", "last_paid", "still_due", (F.col("still_due") > 0).alias("to_call"))
+    )
+
+
 def monthly_resolution(schedule: DataFrame) -> DataFrame:
     """Per loan and due month: first due date, first payment date and paid/unpaid."""
     return (

@@ -18,13 +18,17 @@ AUTO_DEBIT_MODES = ("nach", "online-nach")
 NACH_ALIASES = ("PRESENT", "PRESENT-PRESENT")
 
 
-def merge_payments(payments: DataFrame) -> DataFrame:
-    """One row per transaction id; ``payment_data`` beats ``payment_data_v2``."""
+def preferred_payments(payments: DataFrame) -> DataFrame:
+    """The row that counts of each transaction id, with all its columns; ``payment_data`` beats ``payment_data_v2``."""
     pref = F.when(F.col("source_feed") == FEED_PREFERENCE[0], 0).when(
         F.col("source_feed") == FEED_PREFERENCE[1], 1
     ).otherwise(2)
-    kept = latest_per_key(payments.withColumn("_pref", pref), ["transaction_id"], [F.col("_pref")])
-    return kept.select(
+    return latest_per_key(payments.withColumn("_pref", pref), ["transaction_id"], [F.col("_pref")]).drop("_pref")
+
+
+def merge_payments(payments: DataFrame) -> DataFrame:
+    """One row per transaction id, whichever feeds it came from."""
+    return preferred_payments(payments).select(
         "transaction_id", "loan_id", "transaction_date", "mode_of_payment",
         "fee_charges_portion_derived", "penalty_charges_portion_derived",
         "principal_portion_derived", "interest_portion_derived", "amount",

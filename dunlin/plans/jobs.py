@@ -23,6 +23,7 @@ from dunlin.operators import outreach as O
 from dunlin.operators import payments as PM
 from dunlin.operators import pool as PL
 from dunlin.operators import reports as R
+from dunlin.operators import risk as RK
 from dunlin.operators import snapshot as S
 from dunlin.operators import targets as TG
 from dunlin.plans import pipelines as P
@@ -31,6 +32,7 @@ from dunlin.sources.schemas import LOAN_COLUMNS, SCHEMAS
 from dunlin.sources.storage import job_folder
 from dunlin.sources.tables import Tables, validate
 from dunlin.streaming import call_days as ST
+from dunlin.streaming import receipts as RC
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -334,6 +336,22 @@ def soft_call_list(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
     return P.call_list("soft", t.schedule, t.loans, _days(spark, root), t.charge_ledger, cfg)
 
 
+def live_call_list(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The hard call list with the payments that have come in since, so that nobody is called about money already paid.
+
+    Payments are read as a stream until caught up; with ``cfg.tables_root`` the next run goes on from there.
+    """
+    out = job_folder(spark, "live_call_list", cfg.tables_root)
+    RC.run_receipts(spark, root, f"{out}/sink", f"{out}/checkpoint")
+    return CL.after_receipts(hard_call_list(spark, root, cfg), RC.read_receipts(spark, f"{out}/sink"), cfg.as_of)
+
+
+def instalment_risk(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """How likely each loan is to miss its instalment of the month, so that reminders begin with the riskiest."""
+    t = _t(spark, root)
+    return RK.instalment_risk(t.schedule, t.loan_days, cfg.risk_month)
+
+
 def monthly_resolution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     return CL.monthly_resolution(_t(spark, root).schedule)
 

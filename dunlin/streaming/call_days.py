@@ -17,7 +17,7 @@ from dunlin.config import DEFAULT
 from dunlin.functions.dates import month_start, to_local
 from dunlin.operators.calls import REFUSAL_REASONS, VOICE_CALL_COLUMNS, parse_call_attempts_all, parse_voice_calls_all
 from dunlin.operators.relational import latest_per_key
-from dunlin.sources.schemas import SCHEMAS
+from dunlin.streaming.files import change_log_writer, feed_stream
 
 CALL_DAY_COLUMNS = [
     "loan_id", "call_date", "call_month", "total_duration", "connected_flag", "ptp_flag", "rpc_flag",
@@ -25,27 +25,11 @@ CALL_DAY_COLUMNS = [
 ]
 
 
-def _source(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None) -> DataFrame:
-    """Files, and folders of part files, whose name starts with the feed's."""
-    r = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
-
-
 def _delay(lateness_days: int) -> str:
     # The watermark is kept on the local day, which trails the call time by up to a day.
     return f"{lateness_days + 1} days"
 
 
-def _change_log_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{sink}/batch={batch_id}"
-        )
-    return write
-
-
 def _flag(cond) -> F.Column:
     return F.max(F.when(cond, 1).otherwise(0)).cast("int")
 
@@ -56,7 +40,7 @@ def voice_call_days_stream(
     answer_seconds: int = DEFAULT.answer_seconds,
 ) -> DataFrame:
     """Streaming per loan and local day bot call outcomes (update mode)."""
-    raw = _source(spark, source_folder, "voice_calls", files_per_trigger)
+    raw = feed_stream(spark, source_folder, "voice_calls", files_per_trigger)
     calls = (
         parse_voice_calls_all(raw, offset_minutes, answer_seconds)
         .filter(F.col("_ok") & (F.col("campaign_id") == campaign.lower()) & F.col("loan_id").isNotNull())
@@ -83,7 +67,7 @@ def run_voice_call_days(
 ):
     """Start (or resume) the bot call-day stream; with ``available_now`` it stops when caught up."""
     s = voice_call_days_stream(spark, source_folder, campaign, lateness_days, files_per_trigger)
-    w = s.writeStream.outputMode("update").foreachBatch(_change_log_writer(sink)).option("checkpointLocation", checkpoint)
+    w = s.writeStream.outputMode("update").foreachBatch(change_log_writer(sink)).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if available_now else w).start()
     if available_now:
         q.awaitTermination()
@@ -103,7 +87,7 @@ def attempt_days_stream(
     files_per_trigger: int | None = None, offset_minutes: int = DEFAULT.local_offset_minutes,
 ) -> DataFrame:
     """Streaming set of (loan, local day) with a bot attempt; each appears once."""
-    raw = _source(spark, source_folder, "call_attempts", files_per_trigger)
+    raw = feed_stream(spark, source_folder, "call_attempts", files_per_trigger)
     a = (
         parse_call_attempts_all(raw)
         .filter(F.col("_ok") & (F.lower("campaign_id") == campaign.lower()) & F.col("loan_id").isNotNull())
@@ -120,7 +104,7 @@ def run_attempt_days(
 ):
     """Start (or resume) the attempt-day stream; with ``available_now`` it stops when caught up."""
     s = attempt_days_stream(spark, source_folder, campaign, lateness_days, files_per_trigger)
-    w = s.writeStream.outputMode("update").foreachBatch(_change_log_writer(sink)).option("checkpointLocation", checkpoint)
+    w = s.writeStream.outputMode("update").foreachBatch(change_log_writer(sink)).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if available_now else w).start()
     if available_now:
         q.awaitTermination()

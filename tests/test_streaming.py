@@ -2,13 +2,16 @@
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from dunlin.operators import calls as C
+from dunlin.operators.call_lists import after_receipts
 from dunlin.sources.schemas import SCHEMAS
 from dunlin.sources.storage import checkpoint_root
 from dunlin.streaming import call_days as ST
+from dunlin.streaming import receipts as RC
 from tests.helpers import rows
 
 TS = dt.datetime
@@ -108,3 +111,36 @@ def test_stream_reads_a_table_written_as_a_folder(spark):
     ST.run_attempt_days(spark, f"{root}/src", f"{root}/sink", f"{root}/ck")
     good, _ = C.parse_call_attempts(attempts)
     assert rows(ST.read_attempt_days(spark, f"{root}/sink")) == rows(C.ai_attempt_days(good))
+
+
+def test_receipts_stream_counts_each_payment_once_through_both_feeds_and_restarts(spark):
+    root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    day = dt.date(2026, 3, 20)
+
+    def paid(transaction, loan, days, amount, feed):
+        row = dict.fromkeys(SCHEMAS["payments"].names) | {
+            "transaction_id": transaction, "loan_id": loan, "transaction_date": day + dt.timedelta(days=days),
+            "amount": Decimal(amount), "source_feed": feed,
+        }
+        return tuple(row[c] for c in SCHEMAS["payments"].names)
+
+    deliveries = [
+        [paid("t1", "A", 0, 40, "payment_data_v2"), paid("t2", "B", -1, 500, "payment_data"), paid("t3", "A", 2, 60, "payment_data")],
+        # The preferred feed brings t1 later, with another amount; t3 comes again; t4 is late.
+        [paid("t1", "A", 0, 45, "payment_data"), paid("t3", "A", 2, 60, "payment_data"), paid("t4", "B", 1, 10, "payment_data_v2")],
+    ]
+    calls = spark.createDataFrame(
+        [("A", Decimal(50), Decimal(5)), ("A", Decimal(50), Decimal(5)), ("B", Decimal(50), Decimal(5)), ("C", Decimal(50), Decimal(5))],
+        "loan_id string, installment_amount decimal(18,2), charges_due decimal(18,2)",
+    )
+    for i, batch in enumerate(deliveries):
+        spark.createDataFrame(batch, SCHEMAS["payments"]).coalesce(1).write.parquet(f"{root}/stage/_stage{i}")
+        _copy_part(spark, f"{root}/stage", i, "payments", f"{root}/src")
+        RC.run_receipts(spark, f"{root}/src", f"{root}/sink", f"{root}/ck")
+    RC.run_receipts(spark, f"{root}/src", f"{root}/sink", f"{root}/ck")
+    found = {r[0]: tuple(r)[1:] for r in after_receipts(calls, RC.read_receipts(spark, f"{root}/sink"), day).collect()}
+    assert found == {
+        "A": (105, 105, day + dt.timedelta(days=2), 0, False),
+        "B": (55, 10, day + dt.timedelta(days=1), 45, True),
+        "C": (55, 0, None, 55, True),
+    }
