@@ -59,6 +59,8 @@ class RunConfig:
     lock_day: int = 2
     # Log2 of the entries of a distinct-count sketch: exact below 4096 loans, 1.6% error beyond.
     approx_lg_entries: int = 12
+    # Midnights at which one nightly delivery ends and the next begins.
+    delivery_cuts: tuple[dt.date, ...] = (dt.date(2026, 3, 30), dt.date(2026, 3, 31), dt.date(2026, 4, 1))
     # Shared folder of the published tables and stream checkpoints, which the next run goes on from; None for a fresh one.
     tables_root: str | None = None
     # First and last call month of a bot or combined attribution run; None for every month.

@@ -27,6 +27,7 @@ from dunlin.operators import risk as RK
 from dunlin.operators import snapshot as S
 from dunlin.operators import targets as TG
 from dunlin.plans import pipelines as P
+from dunlin.plans import refresh as RF
 from dunlin.sources import ingest as I
 from dunlin.sources.schemas import LOAN_COLUMNS, SCHEMAS
 from dunlin.sources.storage import job_folder
@@ -89,6 +90,11 @@ def ingest_payments(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
     return spark.read.parquet(f"{out}/payments")
 
 
+def nightly_refresh(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Six published tables brought up to date with each delivery, and what was added, changed and removed."""
+    return RF.refresh(_t(spark, root), job_folder(spark, "nightly_refresh", cfg.tables_root), cfg.delivery_cuts, cfg)
+
+
 def parse_voice_calls(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Typed bot calls; log rows that cannot be read are kept in the job's quarantine with the reason."""
     out = job_folder(spark, "parse_voice_calls", cfg.tables_root)

@@ -32,3 +32,9 @@ def job_folder(spark: SparkSession, job: str, tables_root: str | None = None) ->
     if tables_root:
         return f"{tables_root.rstrip('/')}/{job}"
     return f"{checkpoint_root(spark)}/dunlin/{job}/{uuid.uuid4().hex}"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended well."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
