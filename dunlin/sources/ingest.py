@@ -2,8 +2,8 @@
 
 * :func:`publish_loan_days` rebuilds the current loan-day table, partitioned by
   ``event_date``, and quarantines bad rows with a reason.
-* :func:`merge_snapshot_batches` merges the daily deliveries one after another,
-  oldest first; the result always equals a full rebuild.
+* :func:`merge_snapshot_batches` merges the daily deliveries, oldest first; the
+  result always equals a full rebuild.
 * :func:`publish_payments` and :func:`upsert_loan_master` publish the merged
   payment table and the current-state loan master.
 * :func:`publish_parsed` keeps the parsed rows of a call log and its rejects.
@@ -35,6 +35,9 @@ READY, DONE = "_READY", "_DONE"
 # the session's own setting is left alone.
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
+# Deliveries, or results of earlier merges, that one job merges.
+MERGED_AT_ONCE = 16
+
 
 def _by_day(df: DataFrame) -> DataFrame:
     """Group rows by day for a partitioned write; adaptive execution sizes the files
@@ -137,12 +140,14 @@ def delivery_day() -> F.Column:
 def merge_snapshot_batches(
     spark: SparkSession, loan_days: DataFrame, path: str, quarantine_path: str, batch: F.Column | None = None
 ) -> int:
-    """Merge the snapshot's deliveries one after another, oldest first; ``batch`` tells them apart (default: the day loaded).
+    """Merge the snapshot's deliveries by loan and day, oldest first; ``batch`` tells them apart (default: the day loaded).
 
     The input is read and validated once and staged as one folder per delivery;
     bad rows go from there to the quarantine, which keeps those of earlier
-    parts of a delivery.  Each delivery is merged by loan and day into the table
-    that the ones before it left, and rewrites only the days it touches.  The
+    parts of a delivery.  Neighbouring deliveries are merged with each other, then
+    the results, and the last merge takes in the published rows of the days
+    touched.  So a row is written a few times, however many later deliveries
+    touch its day, and the table is the one that single merges would leave.  The
     latest ``loaded_at`` wins with a total tie-break, so merging a delivery
     again, or the rest of one that came in parts, gives the same table as a
     rebuild.  The published table changes once, after the last delivery.
@@ -153,9 +158,9 @@ def merge_snapshot_batches(
     staging = f"{path}.staging/{uuid.uuid4().hex}"
     # Rebalanced by delivery, so each lands in a few files of adaptive size
     # instead of one small file per task.
-    pending.hint("rebalance", "batch").write.partitionBy("batch").parquet(staging)
+    pending.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{staging}/deliveries")
     staged_fields = [*SCHEMAS["loan_days"].fields, T.StructField("_reason", T.StringType())]
-    staged = spark.read.schema(T.StructType([*staged_fields, T.StructField("batch", T.StringType())])).parquet(staging)
+    staged = spark.read.schema(T.StructType([*staged_fields, T.StructField("batch", T.StringType())])).parquet(f"{staging}/deliveries")
     # Bad rows are few: the NOT NULL filter reaches the scan and skips row groups without any.
     _quarantine(spark, staged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), quarantine_path)
     plan = (
@@ -163,18 +168,23 @@ def merge_snapshot_batches(
         .groupBy("batch").agg(F.collect_set("event_date").alias("dates"))
         .orderBy("batch").collect()
     )
-    new, rewritten = _Replacement(spark, path, "event_date", whole=False), set()
-    published = _exists(spark, path)
-    for delivery in plan:
-        dates = set(delivery["dates"])
-        rows = spark.read.schema(T.StructType(staged_fields)).parquet(f"{staging}/batch={delivery['batch']}")
-        merged = rows.filter(F.col("_reason").isNull()).select(*LOAN_DAY_COLUMNS)
-        for folder, held in ((new.path, dates & rewritten), (path, (dates - rewritten) if published else set())):
-            if held:
-                merged = merged.unionByName(read_loan_days(spark, folder).filter(F.col("event_date").isin(sorted(held))))
-        new.write(current_loan_days(merged))
-        rewritten |= dates
+
+    def merged(folders: list[str], published: DataFrame | None = None) -> DataFrame:
+        rows = spark.read.schema(T.StructType(staged_fields)).parquet(*folders).filter(F.col("_reason").isNull()).select(*LOAN_DAY_COLUMNS)
+        return current_loan_days(rows if published is None else rows.unionByName(published))
+
     if plan:
+        folders = [f"{staging}/deliveries/batch={delivery['batch']}" for delivery in plan]
+        while len(folders) > MERGED_AT_ONCE:
+            results = []
+            for first in range(0, len(folders), MERGED_AT_ONCE):
+                results.append(f"{staging}/merged-{uuid.uuid4().hex}")
+                merged(folders[first : first + MERGED_AT_ONCE]).write.parquet(results[-1])
+            folders = results
+        touched = sorted(set().union(*(delivery["dates"] for delivery in plan)))
+        published = read_loan_days(spark, path).filter(F.col("event_date").isin(touched)) if _exists(spark, path) else None
+        new = _Replacement(spark, path, "event_date", whole=False)
+        new.write(merged(folders, published))
         new.take_effect()
     fs, p = _fs(spark, staging)
     fs.delete(p, True)

@@ -76,6 +76,18 @@ def test_batch_merge_equals_rebuild_and_replays_change_nothing(spark):
         assert spark.read.parquet(f"{out}/q").count() == 2
 
 
+def test_a_day_that_every_delivery_touches_is_written_a_few_times_only(spark, monkeypatch):
+    loads = [TS(2024, 3, 2, 1) + dt.timedelta(days=n) for n in range(9)]
+    src = spark.createDataFrame([_row(f"L{n % 4}", D(2024, 3, 1), str(n), at) for n, at in enumerate(loads)], SCHEMAS["loan_days"])
+    monkeypatch.setattr(I, "MERGED_AT_ONCE", 3, raising=False)
+    written, write = [], I._Replacement.write
+    monkeypatch.setattr(I._Replacement, "write", lambda new, df: (written.append(df), write(new, df)))
+    out = _folder(spark)
+    assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q") == 9
+    assert {r.loan_id: r.current_dpd for r in I.read_loan_days(spark, f"{out}/t").collect()} == {"L0": "8", "L1": "5", "L2": "6", "L3": "7"}
+    assert len(written) == 1
+
+
 def test_a_delivery_that_comes_in_two_parts_is_merged_whole(spark):
     src = _snapshot(spark).withColumn("part", F.abs(F.xxhash64("loan_id", "event_date", "loaded_at")) % 2)
     rebuilt, _ = clean_loan_days(src.drop("part"))
