@@ -18,7 +18,7 @@ from dunlin.functions import buckets as B
 from dunlin.functions.dates import month_start
 from dunlin.functions.text import is_test_loan_id
 from dunlin.operators.payments import normalized_mode
-from dunlin.operators.relational import latest_per_key
+from dunlin.operators.relational import latest_per_key, per_loan
 
 ELIGIBLE = "1.Eligible_Pool"
 REPOSSESSED = "2.Repossessed"
@@ -85,13 +85,13 @@ def loan_terms(loans: DataFrame, partner_emi: DataFrame | None = None) -> DataFr
     known = latest_per_key(
         loans.filter(F.col("emi_amount").isNotNull()), ["loan_id"], [F.col("updated_at").desc()]
     ).select("loan_id", F.col("emi_amount").alias("_known_emi"))
-    out = chosen.join(known, "loan_id", "left")
+    out = chosen.join(per_loan(known), "loan_id", "left")
     fallbacks = [F.col("_chosen_emi"), F.col("_known_emi")]
     if partner_emi is not None:
         rep = latest_per_key(
             partner_emi.filter(F.col("expected_emi").isNotNull()), ["loan_id"], [F.col("report_date").desc()]
         ).select("loan_id", F.col("expected_emi").cast("decimal(18,2)").alias("_partner_emi"))
-        out = out.join(rep, "loan_id", "left")
+        out = out.join(per_loan(rep), "loan_id", "left")
         fallbacks.append(F.col("_partner_emi"))
     return out.select(
         "loan_id", "first_emi_due_date", F.coalesce(*fallbacks).alias("emi_amount"),
@@ -153,12 +153,12 @@ def secondary_pool(
     """
     d = days.filter((F.col("event_date") == F.lit(start)) & (F.col("partner_name") != own_partner))
     ids = subrogated_ids.select(F.col("loan_id").alias("_sid"))
-    kept = d.join(ids.filter(F.col("_sid").isNotNull()), d["loan_id"] == F.col("_sid"), "left_anti")
+    kept = d.join(per_loan(ids.filter(F.col("_sid").isNotNull())), d["loan_id"] == F.col("_sid"), "left_anti")
     if not ignore_null_exclusions:
         nulls = ids.select(F.count_if(F.col("_sid").isNull())).scalar()
         kept = kept.filter(nulls == 0)
     if liquidations is not None:
-        kept = kept.join(settled_on(liquidations), "loan_id", "left")
+        kept = kept.join(per_loan(settled_on(liquidations)), "loan_id", "left")
         liq = F.when(F.col("settled_on") <= F.col("event_date"), "Y").otherwise("N")
     else:
         liq = _flag("liquidation_status")
@@ -215,8 +215,8 @@ def pool_days(pools: DataFrame, terms: DataFrame, loans: DataFrame, report_days:
     sanction = loans.groupBy("loan_id").agg(F.max("loan_sanction_date").alias("loan_sanction_date"))
     p = (
         pools.filter(~is_test_loan_id("loan_id"))
-        .join(terms.select("loan_id", "first_emi_due_date", "emi_amount", "cycle_day"), "loan_id", "inner")
-        .join(sanction, "loan_id", "inner")
+        .join(per_loan(terms.select("loan_id", "first_emi_due_date", "emi_amount", "cycle_day")), "loan_id", "inner")
+        .join(per_loan(sanction), "loan_id", "inner")
         .filter((month_start("first_emi_due_date") <= month) & (F.col("loan_sanction_date") < month))
     )
     # Scalar subqueries, evaluated inside the query: the reporting days are at
@@ -264,7 +264,7 @@ def daily_position(
         .agg(F.max("_cur").alias("_cur"), F.max("_open").alias("_open"))
         .select("loan_id", "day", "_cur.*", "_open.*")
     )
-    j = pool_days_df.join(states, ["loan_id", "day"], "left")
+    j = pool_days_df.join(per_loan(states), ["loan_id", "day"], "left")
     sub = F.col("pool") == "subrogated"
     if subrogation is not None:
         # A loan may be handed over in several cohorts; its latest one holds.
@@ -272,12 +272,12 @@ def daily_position(
             "loan_id", F.col("allocation_dpd_bracket").alias("_coh_dpd"), F.col("roll_rate").alias("_coh_rr"),
             F.col("opening_balance").alias("_coh_open"),
         )
-        j = j.join(coh, "loan_id", "left")
+        j = j.join(per_loan(coh), "loan_id", "left")
     else:
         j = j.withColumns({"_coh_dpd": F.lit(None).cast("string"), "_coh_rr": F.lit(None).cast("string"),
                            "_coh_open": F.lit(None).cast("decimal(18,2)")})
     if liquidations is not None:
-        j = j.join(settled_on(liquidations), "loan_id", "left")
+        j = j.join(per_loan(settled_on(liquidations)), "loan_id", "left")
     else:
         j = j.withColumn("settled_on", F.lit(None).cast("date"))
     own_liq = F.coalesce(F.col("_liq"), F.lit("N"))

@@ -24,7 +24,7 @@ from dunlin.operators import payments as PM
 from dunlin.operators import pool as PL
 from dunlin.operators import snapshot as S
 from dunlin.operators import targets as TG
-from dunlin.operators.relational import latest_per_key
+from dunlin.operators.relational import latest_per_key, per_loan
 
 
 def charges_snapshot(
@@ -361,9 +361,9 @@ def master_daily(
     by_loan = [paid, agent, prof] + ([PL.excess_balance(excess)] if excess is not None else [])
     out = pos
     for t in by_day:
-        out = out.join(t, ["loan_id", "day"], "left")
+        out = out.join(per_loan(t), ["loan_id", "day"], "left")
     for t in by_loan:
-        out = out.join(t, "loan_id", "left")
+        out = out.join(per_loan(t), "loan_id", "left")
     enrichment = [c for t in (charges, paid) for c in t.columns if c not in ("loan_id", "day")]
     legal_cols = [c for c in by_day[2].columns if c not in ("loan_id", "day")] if legal is not None else []
     rest = [c for t in by_loan[1:] for c in t.columns if c != "loan_id"]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dunlin.operators.pool import loan_terms
 from dunlin.operators.relational import asof_backward, asof_forward, latest_per_key
 
 D0 = dt.date(2024, 1, 1)
@@ -106,3 +107,10 @@ def test_latest_per_key_equals_brute_force_and_ignores_order(spark):
     for shuffled in (df, df.orderBy(F.rand(3)).repartition(7)):
         got = {r.k: (r.d, r.x) for r in latest_per_key(shuffled, ["k"], [F.col("d").desc()]).collect()}
         assert got == {k: v[1] for k, v in want.items()}
+
+
+def test_tables_with_a_row_per_loan_are_not_gathered_in_the_driver(spark):
+    loans = spark.createDataFrame([("L1", None, None)], "loan_id string, first_emi_due_date date, emi_amount decimal(18,2)")
+    terms = loan_terms(loans.withColumn("updated_at", F.lit("2024-01-01").cast("timestamp_ntz")))
+    assert [tuple(r) for r in terms.collect()] == [("L1", None, None, None)]
+    assert "Broadcast" not in terms._jdf.queryExecution().executedPlan().toString()
