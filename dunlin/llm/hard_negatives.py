@@ -6,6 +6,10 @@ bucket, that score leaves a feasible range of values for each coordinate of a
 unit vector; the sorted lists of the anchor's largest coordinates give the rows
 in each range, and only rows in all of them are compared exactly.
 
+A few buckets in a row form a shelf.  A task holds one shelf at a time while the
+anchors that may find something there pass by one after another, so its memory
+depends neither on the number of vectors nor on that of anchors.
+
 The search runs twice: for the nearest rows of the anchor's own label, then for
 rows of other labels that score a set share of each of those.  A bounded sample
 of vectors sets the lowest useful score; since every sampled row is also a
@@ -41,6 +45,8 @@ class Mining:
     scale: int = 256
     focus: int = 4
     bucket_rows: int = 4096
+    shelf_buckets: int = 8
+    # Anchors that one task prepares for their search.
     anchor_block: int = 512
     sample: int = 8192
 
@@ -58,6 +64,7 @@ class Bucket:
         self.longest = float(lengths.max())
         self.units = self.vectors / np.where(lengths > 0, lengths, 1)[:, None]
         self.lists: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.copies: dict[type, np.ndarray] = {np.int64: self.vectors}
 
     def sorted_list(self, coordinate: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows in the order of one coordinate, and its values in that order."""
@@ -80,9 +87,22 @@ class Bucket:
         for c in coordinates:
             low, high = feasible(float(unit[c]), cosine)
             order, values = self.sorted_list(c)
-            met[order[np.searchsorted(values, low - SLACK) : np.searchsorted(values, high + SLACK, side="right")]] += 1
+            met[order[values.searchsorted(low - SLACK) : values.searchsorted(high + SLACK, side="right")]] += 1
         return np.flatnonzero(met == len(coordinates))
 
+    def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Inner products of these rows with the anchor."""
+        # Short and long floats hold whole numbers exactly up to 2**24 and 2**53, and multiply much faster than integers.
+        greatest = self.longest * float(np.sqrt((anchor.astype(float) ** 2).sum()))
+        kind = np.float32 if greatest < 2**23 else np.float64 if greatest < 2**52 else np.int64
+        if kind not in self.copies:
+            self.copies[kind] = self.vectors.astype(kind)
+        vectors = self.copies[kind]
+        anchor = anchor.astype(kind)
+        # Multiplying all rows is faster than first copying many of them.
+        found = (vectors @ anchor)[rows] if 8 * len(rows) > len(vectors) else vectors[rows] @ anchor
+        return found.astype(np.int64)
+
 
 def feasible(coordinate: float, cosine: float) -> tuple[float, float]:
     """The values one coordinate can take in unit vectors within an angle of a unit vector that has ``coordinate`` there."""
@@ -110,7 +130,9 @@ def find(bucket: Bucket, anchor: tuple, m: Mining) -> Iterator[tuple[int | None,
     rows = bucket.candidates(vector, min(low for _, low, _ in ranges), m.focus)
     if not len(rows):
         return
-    scores = bucket.vectors[rows] @ vector
+    scores = bucket.scores(rows, vector)
+    reached = scores >= min(low for _, low, _ in ranges)
+    rows, scores = rows[reached], scores[reached]
     own = bucket.labels[rows] == label
     for positive, low, high in ranges:
         good = np.flatnonzero((own if positive is None else ~own) & (scores >= low) & (scores <= high))
@@ -118,6 +140,21 @@ def find(bucket: Bucket, anchor: tuple, m: Mining) -> Iterator[tuple[int | None,
         yield from ((positive, i, s) for s, i in _best(rows[good], scores[good], bucket.ids, anchor_id, n))
 
 
+def find_on_shelf(shelf: list[Bucket], anchor: tuple, m: Mining) -> Iterator[tuple[int | None, int, int]]:
+    """Like :func:`find` for several buckets; what one of them yields raises the lowest useful score for the next."""
+    anchor_id, label, vector, ranges = anchor
+    best: dict[int | None, list[tuple[int, int]]] = {positive: [] for positive, _, _ in ranges}
+    for bucket in shelf:
+        for positive, i, score in find(bucket, (anchor_id, label, vector, ranges), m):
+            best[positive].append((-score, i))
+        for at, (positive, low, high) in enumerate(ranges):
+            n = m.positives if positive is None else m.negatives
+            best[positive] = sorted(best[positive])[:n]
+            if len(best[positive]) == n:
+                ranges[at] = positive, max(low, -best[positive][-1][0]), high
+    yield from ((positive, i, -score) for positive, found in best.items() for score, i in found)
+
+
 def _clean(vectors: DataFrame, is_anchor: Column | str, m: Mining) -> DataFrame:
     fixed = F.transform(F.col("embedding"), lambda x: F.floor(F.lit(float(m.scale)) * x.cast("double")).cast("long"))
     good = vectors.withColumn("anchor", F.expr(is_anchor) if isinstance(is_anchor, str) else is_anchor).where(
@@ -141,25 +178,25 @@ def _buckets(rows: DataFrame, m: Mining) -> DataFrame:
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         first = TaskContext.get().partitionId() << 32
-        for number in count(first):
+        for number in count():
             held = list(islice(rows, m.bucket_rows))
             if not held:
                 break
             vectors, labels, ids, lengths = map(list, zip(*held, strict=True))
-            yield number, max(lengths), np.array(vectors, "<i8").tobytes(), labels, ids
+            yield first + number // m.shelf_buckets, max(lengths), np.array(vectors, "<i8").tobytes(), labels, ids
 
     by_length = distinct.repartitionByRange(F.desc("length"), F.xxhash64("vector")).sortWithinPartitions(F.desc("length"))
-    cut_rows = map_rows(by_length.select("vector", "label", "ids", "length"), cut, "bucket long, longest double, vectors binary, labels array<long>, ids array<array<long>>")
+    cut_rows = map_rows(by_length.select("vector", "label", "ids", "length"), cut, "shelf long, longest double, vectors binary, labels array<long>, ids array<array<long>>")
     return stored(cut_rows, "length-buckets")
 
 
 def _search(asked: DataFrame, buckets: DataFrame, sample: Bucket | None, m: Mining) -> DataFrame:
-    """(anchor_id, positive_score, vec_id, score): the best rows of each opened bucket for anchors (vec_id, label, vector, wanted).
+    """(anchor_id, positive_score, vec_id, score): the best rows of each opened shelf for anchors (vec_id, label, vector, wanted).
 
     ``wanted`` lists the scores of the anchor's positives; without it the positives are searched.
     """
-    # One row per bucket of thousands of vectors: its id and greatest length.
-    heads = sorted(((r.longest, r.bucket) for r in buckets.select("longest", "bucket").collect()), reverse=True)
+    # One row per shelf of tens of thousands of vectors: its id and greatest length.
+    heads = sorted(((r.longest, r.shelf) for r in buckets.groupBy("shelf").agg(F.max("longest").alias("longest")).collect()), reverse=True)
     lengths, keys = [-longest for longest, _ in heads], [key for _, key in heads]
     parts = -(-asked.count() // m.anchor_block) or 1
 
@@ -180,37 +217,37 @@ def _search(asked: DataFrame, buckets: DataFrame, sample: Bucket | None, m: Mini
             for p, low, high in out
         ]
 
-    def open_buckets(blocks: Iterator[tuple]) -> Iterator[tuple]:
-        for (members,) in blocks:
-            anchors, opened = [], 0
-            for r in members:
-                vector = np.array(r["vector"], np.int64)
-                looked_for = ranges(r["vec_id"], r["label"], vector, r["wanted"])
-                if looked_for:
-                    anchors.append((r["vec_id"], r["label"], r["vector"], [list(x) for x in looked_for]))
-                    least, length = min(low for _, low, _ in looked_for), float(np.sqrt((vector.astype(float) ** 2).sum()))
-                    reach = len(keys) if least <= 0 else int(np.searchsorted(lengths, -(least / length) * (1 - SLACK), side="right"))
-                    opened = max(opened, reach)
-            if anchors:
-                ids, labels, vectors, looked_for = map(list, zip(*anchors, strict=True))
-                for key in keys[:opened]:
-                    yield key, ids, labels, np.array(vectors, "<i8").tobytes(), looked_for
-
-    def compare(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        for vectors, labels, ids, anchor_ids, anchor_labels, anchor_vectors, looked_for in pairs:
-            bucket = Bucket(np.frombuffer(vectors, "<i8").reshape(len(ids), -1), np.array(labels), ids)
-            for anchor in zip(anchor_ids, anchor_labels, np.frombuffer(anchor_vectors, "<i8").reshape(len(anchor_ids), -1), looked_for, strict=True):
-                yield from ((anchor[0], *found) for found in find(bucket, anchor, m))
-
-    blocks = asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")).agg(
-        F.collect_list(F.struct("vec_id", "label", "vector", "wanted")).alias("members")
-    )
+    def open_shelves(anchors: Iterator[tuple]) -> Iterator[tuple]:
+        for anchor_id, label, values, wanted in anchors:
+            vector = np.array(values, np.int64)
+            looked_for = ranges(anchor_id, label, vector, wanted)
+            if looked_for:
+                least, length = min(low for _, low, _ in looked_for), float(np.sqrt((vector.astype(float) ** 2).sum()))
+                reach = len(keys) if least <= 0 else int(np.searchsorted(lengths, -(least / length) * (1 - SLACK), side="right"))
+                for key in keys[:reach]:
+                    yield key, vector.astype("<i8").tobytes(), [label], [[anchor_id]], [list(x) for x in looked_for]
+
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """Each shelf's buckets come first, then its anchors."""
+        shelf: list[Bucket] = []
+        held = None
+        for key, vectors, labels, ids, looked_for in rows:
+            if key != held:
+                held, shelf = key, []
+            vectors = np.frombuffer(vectors, "<i8").reshape(len(ids), -1)
+            if looked_for is None:
+                shelf.append(Bucket(vectors, np.array(labels), ids))
+            else:
+                anchor_id = ids[0][0]
+                yield from ((anchor_id, *found) for found in find_on_shelf(shelf, (anchor_id, labels[0], vectors[0], [tuple(x) for x in looked_for]), m))
+
     visits = map_rows(
-        blocks.select("members"), open_buckets,
-        "bucket long, anchor_ids array<long>, anchor_labels array<long>, anchor_vectors binary, ranges array<array<array<long>>>",
+        asked.select("vec_id", "label", "vector", "wanted").repartition(parts, "vec_id"), open_shelves,
+        "shelf long, vectors binary, labels array<long>, ids array<array<long>>, ranges array<array<long>>",
     )
-    pairs = buckets.join(visits, "bucket").select("vectors", "labels", "ids", "anchor_ids", "anchor_labels", "anchor_vectors", "ranges")
-    return map_rows(pairs, compare, "anchor_id long, positive_score long, vec_id long, score long")
+    held = buckets.select("shelf", "vectors", "labels", "ids", F.lit(None).cast("array<array<long>>").alias("ranges"))
+    by_shelf = held.unionByName(visits).repartition(len(keys) or 1, "shelf").sortWithinPartitions("shelf", F.col("ranges").isNotNull())
+    return map_rows(by_shelf, compare, "anchor_id long, positive_score long, vec_id long, score long")
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column | str, m: Mining = Mining()) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from dunlin.llm.hard_negatives import Bucket, Mining, feasible, hard_negatives
+from dunlin.llm.hard_negatives import Bucket, Mining, feasible, find_on_shelf, hard_negatives
 
 
 def expected(rows, anchors, m):
@@ -53,6 +53,16 @@ def test_coordinates_prune_without_losing_rows():
     assert len(bucket.candidates(x[np.argmax((x * x).sum(1))], int((x * x).sum(1).max() * 0.9), 4)) < 600
 
 
+def test_a_shelf_yields_the_best_rows_of_all_its_buckets():
+    x = np.floor(256 * np.array([r[1] for r in vectors(600, 8, 4)])).astype(np.int64)
+    shelf = [Bucket(x[i : i + 100], np.zeros(100), [[n] for n in range(i, i + 100)]) for i in range(0, 600, 100)]
+    for at in range(20):
+        scores = (x @ x[at]).tolist()
+        best = sorted((i for i in range(600) if i != at), key=lambda i: (-scores[i], i))[:5]
+        found = find_on_shelf(shelf, (at, 0, x[at], [(None, -(1 << 62), 1 << 62)]), Mining())
+        assert list(found) == [(None, i, scores[i]) for i in best]
+
+
 def test_feasible_values_hold_for_random_directions():
     rng = np.random.default_rng(3)
     u = rng.normal(size=(20_000, 3))
