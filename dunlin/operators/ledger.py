@@ -78,7 +78,7 @@ def daily_charges(ledger: DataFrame) -> DataFrame:
     waived, due and collected this month.  Line items: collected this month per
     major charge type, with the minor types summed as ``misc``.
     """
-    day = latest_per_key(ledger, ["loan_id", "event_date"], [_feed_order()])
+    day = latest_per_key(ledger, ["loan_id", "event_date"], [_feed_order()], few_rows=True)
     items = [_z(f"{t}_received_monthly").cast("decimal(18,2)").alias(f"{t}_received_monthly") for t in MAJOR_CHARGE_TYPES]
     return day.select(
         "loan_id",

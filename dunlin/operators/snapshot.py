@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from dunlin.config import DEFAULT
 from dunlin.functions import buckets as B
 from dunlin.functions.dates import months_crossed, month_start
-from dunlin.operators.relational import latest_per_key
+from dunlin.operators.relational import latest_per_key, per_loan
 from dunlin.sources.schemas import LOAN_COLUMNS, LOAN_DAY_COLUMNS
 
 # Loan statuses that close a loan without charges being pursued.
@@ -32,7 +32,7 @@ def loan_day_checks(df: DataFrame) -> DataFrame:
 
 def current_loan_days(good: DataFrame) -> DataFrame:
     """One row per loan-day: the latest load, then the smallest remaining values."""
-    return latest_per_key(good, ["loan_id", "event_date"], [F.col("loaded_at").desc()]).select(*LOAN_DAY_COLUMNS)
+    return latest_per_key(good, ["loan_id", "event_date"], [F.col("loaded_at").desc()], few_rows=True).select(*LOAN_DAY_COLUMNS)
 
 
 def clean_loan_days(loan_days: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +45,7 @@ def clean_loan_days(loan_days: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def current_loans(loans: DataFrame) -> DataFrame:
     """Current state of the versioned loan master: the latest ``updated_at`` per loan."""
-    return latest_per_key(loans.select(*LOAN_COLUMNS), ["loan_id"], [F.col("updated_at").desc()])
+    return latest_per_key(loans.select(*LOAN_COLUMNS), ["loan_id"], [F.col("updated_at").desc()], few_rows=True)
 
 
 def carry_month_start(
@@ -161,8 +161,8 @@ def lock_month_snapshot(
     """
     locked = (
         days.filter(F.dayofmonth("event_date") == lock_day)
-        .join(charges_due.select("loan_id", "event_date", "total_charges_due_till_date"), ["loan_id", "event_date"], "left")
-        .join(loans.select("loan_id", "maturity_date"), "loan_id", "left")
+        .join(per_loan(charges_due.select("loan_id", "event_date", "total_charges_due_till_date")), ["loan_id", "event_date"], "left")
+        .join(per_loan(loans.select("loan_id", "maturity_date")), "loan_id", "left")
         .select(
             "loan_id",
             month_start("event_date").alias("lock_month"),
@@ -180,9 +180,9 @@ def lock_month_snapshot(
     )
     d = (days if daily is None else daily).withColumn("lock_month", month_start("event_date"))
     if scope == "month":
-        return d.join(locked, ["loan_id", "lock_month"], "left")
+        return d.join(per_loan(locked), ["loan_id", "lock_month"], "left")
     if scope == "loan":
-        return d.drop("lock_month").join(locked, "loan_id", "left")
+        return d.drop("lock_month").join(per_loan(locked), "loan_id", "left")
     raise ValueError(f"unknown lock scope {scope!r}")
 
 

@@ -50,9 +50,9 @@ def charges_snapshot(
     out = S.lock_month_snapshot(d, cur, charges, cfg.lock_day, lock_scope, daily=daily)
     out = S.classify_loan_status(out, "bucket", cfg.balance_threshold)
     ch = charges.drop("source_feed")
-    out = out.join(ch, ["loan_id", "event_date"], "left").join(
-        cur.select("loan_id", "applicant_name", "applicant_contact_number", "vehicle_make_model",
-                   "loan_sanction_date", "maturity_date"),
+    out = out.join(per_loan(ch), ["loan_id", "event_date"], "left").join(
+        per_loan(cur.select("loan_id", "applicant_name", "applicant_contact_number", "vehicle_make_model",
+                            "loan_sanction_date", "maturity_date")),
         "loan_id", "left",
     )
     totals = [c for c in ch.columns if c.startswith("total_")]

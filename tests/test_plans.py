@@ -53,6 +53,16 @@ def test_top_one_is_limited_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in p
 
 
+def test_loan_status_sorts_dealt_out_rows_and_sends_no_loan_table_to_every_task(spark, sf0001):
+    p = plan(jobs.classify_loan_status(spark, sf0001))
+    assert "BroadcastHashJoin" not in p, p
+    # Below the lowest exchange of each branch there is only the scan.
+    lines = p.splitlines()
+    for at in (i for i, line in enumerate(lines) if "FileScan" in line):
+        exchange = max(i for i in range(at) if "Exchange" in lines[i])
+        assert not any("Sort" in line for line in lines[exchange + 1 : at]), p
+
+
 def test_approximate_distinct_loans_are_exact_while_the_sketch_has_room(spark, sf001):
     from pyspark.sql import functions as F
     from dunlin.operators import calls as C
