@@ -23,7 +23,7 @@ def preferred_payments(payments: DataFrame) -> DataFrame:
     pref = F.when(F.col("source_feed") == FEED_PREFERENCE[0], 0).when(
         F.col("source_feed") == FEED_PREFERENCE[1], 1
     ).otherwise(2)
-    return latest_per_key(payments.withColumn("_pref", pref), ["transaction_id"], [F.col("_pref")]).drop("_pref")
+    return latest_per_key(payments.withColumn("_pref", pref), ["transaction_id"], [F.col("_pref")], few_rows=True).drop("_pref")
 
 
 def merge_payments(payments: DataFrame) -> DataFrame:

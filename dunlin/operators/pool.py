@@ -452,10 +452,10 @@ def daily_enrichment(
     ``legal`` (``loan_id, sync_time, final_legal_status, ...``) the stages synced
     on exactly that day are added.
     """
-    out = pool_days_df.select("loan_id", "day").join(day_charges(charges), ["loan_id", "day"], "left")
-    out = out.join(latest_payment(payments, start), "loan_id", "left")
+    out = pool_days_df.select("loan_id", "day").join(per_loan(day_charges(charges)), ["loan_id", "day"], "left")
+    out = out.join(per_loan(latest_payment(payments, start)), "loan_id", "left")
     if legal is not None:
-        out = out.join(legal_stages(legal), ["loan_id", "day"], "left")
+        out = out.join(per_loan(legal_stages(legal)), ["loan_id", "day"], "left")
     return out
 
 

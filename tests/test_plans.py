@@ -82,3 +82,16 @@ def test_approximate_distinct_loans_stay_close_beyond_it(spark):
 
 def test_combined_attribution_can_be_written(spark, sf0001, tmp_path):
     jobs.combined_attribution(spark, sf0001).write.parquet(str(tmp_path / "t"))
+
+
+def test_enrichment_sends_no_charges_or_payments_to_every_task(spark):
+    from dunlin.operators import pool as PL
+    loans = spark.range(3).selectExpr("concat('L', id) loan_id", "DATE'2026-03-02' + int(id) day")
+    charges = loans.selectExpr(
+        "loan_id", "day event_date", "5 total_charges_till_date", "1 total_charges_received_till_date",
+        "4 total_charges_due_till_date", "1 total_charges_received_monthly",
+    )
+    payments = loans.selectExpr("loan_id", "day transaction_date", "7 amount", "'PRESENT' mode_of_payment")
+    enriched = PL.daily_enrichment(loans, charges, payments)
+    assert "BroadcastHashJoin" not in plan(enriched), plan(enriched)
+    assert enriched.select("total_charges_due_till_date", "last_payment_amount", "last_payment_mode").collect() == [(4, 7, "NACH")] * 3
