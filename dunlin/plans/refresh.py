@@ -1,8 +1,9 @@
 """Published tables brought up to date delivery by delivery, with a report of what each one changed.
 
-A delivery touches some loans, days or transactions.  Only their rows are worked
+A delivery touches some days or months of a table.  Only their rows are worked
 out again, from all that has been delivered so far; the others are carried over.
-The result equals a full rebuild.  Each delivery writes new folders beside the
+The small tables without such a column are built again.  The result equals a full
+rebuild.  Each delivery writes new folders beside the
 earlier ones and counts as published once its report is there.  A run that stops
 before that leaves readers on the delivery before, and the next run does it again.
 """
@@ -35,15 +36,20 @@ CHANGES = "table_name string, row_count bigint, added bigint, changed bigint, re
 class Published:
     """How a table follows from one feed.
 
-    ``scope`` names columns of the table and the same values over the feed's rows:
-    a row of the table depends only on feed rows of its own scope.
+    ``part`` is a day or month column of the table and the same value over the
+    feed's rows: a row of the table depends only on feed rows of its own part.
+    ``came`` is the table's column with the arrival of a row, where each row is
+    one that was delivered and stands for its key.  ``upstream`` is another table
+    that this one also follows from, and how.
     """
 
     feed: str
     arrival: str
     key: tuple[str, ...]
-    scope: Callable[[RunConfig], dict[str, Column]]
     build: Callable[[DataFrame, RunConfig], DataFrame]
+    part: Callable[[RunConfig], tuple[str, Column]] | None = None
+    came: str | None = None
+    upstream: tuple[str, Callable[[DataFrame], DataFrame]] | None = None
 
 
 def _ai_call_days(calls: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -51,48 +57,50 @@ def _ai_call_days(calls: DataFrame, cfg: RunConfig) -> DataFrame:
     return C.ai_call_days(parsed, cfg.campaign)
 
 
+def _ledger_months(ledger: DataFrame, cfg: RunConfig) -> DataFrame:
+    # Dealt out by loan first, so that no task sorts a large file's part as a whole.
+    return reconcile_ledger(ledger.repartition("loan_id"))
+
+
 TABLES = {
     "ingest_loan_days": Published(
-        "loan_days", "loaded_at", ("loan_id", "event_date"),
-        lambda cfg: {"loan_id": F.col("loan_id"), "event_date": F.col("event_date")}, lambda df, cfg: clean_loan_days(df)[0],
-    ),
-    "current_loan_master": Published(
-        "loans", "updated_at", ("loan_id",), lambda cfg: {"loan_id": F.col("loan_id")}, lambda df, cfg: current_loans(df),
+        "loan_days", "loaded_at", ("loan_id", "event_date"), lambda df, cfg: clean_loan_days(df)[0],
+        part=lambda cfg: ("event_date", F.col("event_date")), came="loaded_at",
     ),
+    "current_loan_master": Published("loans", "updated_at", ("loan_id",), lambda df, cfg: current_loans(df), came="updated_at"),
     "ingest_payments": Published(
-        "payments", "transaction_date", ("transaction_id",),
-        lambda cfg: {"transaction_id": F.col("transaction_id")}, lambda df, cfg: merge_payments(df),
+        "payments", "transaction_date", ("transaction_id",), lambda df, cfg: merge_payments(df), came="transaction_date",
     ),
     "ai_call_days": Published(
-        "voice_calls", "created_at", ("loan_id", "call_date"),
-        lambda cfg: {"call_date": F.to_date(to_local("created_at", cfg.local_offset_minutes))}, _ai_call_days,
+        "voice_calls", "created_at", ("loan_id", "call_date"), _ai_call_days,
+        part=lambda cfg: ("call_date", F.to_date(to_local("created_at", cfg.local_offset_minutes))),
     ),
     "reconcile_ledger": Published(
-        "charge_ledger", "event_date", ("loan_id", "ledger_month"),
-        lambda cfg: {"loan_id": F.col("loan_id"), "ledger_month": month_start("event_date")}, lambda df, cfg: reconcile_ledger(df),
+        "charge_ledger", "event_date", ("loan_id", "ledger_month"), _ledger_months,
+        part=lambda cfg: ("ledger_month", month_start("event_date")), came="ledger_date",
     ),
     "bucket_distribution_daily": Published(
         "loan_days", "loaded_at", ("event_date", "partner_name", "bucket_group"),
-        lambda cfg: {"event_date": F.col("event_date")}, lambda df, cfg: bucket_distribution_daily(clean_loan_days(df)[0]),
+        lambda df, cfg: bucket_distribution_daily(clean_loan_days(df)[0]),
+        part=lambda cfg: ("event_date", F.col("event_date")), upstream=("ingest_loan_days", bucket_distribution_daily),
     ),
 }
 
 
-def _within(df: DataFrame, columns: Sequence[Column], touched: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of ``df`` whose ``columns`` are among the touched scopes (``left_anti``: are not); NULLs equal each other."""
-    return df.join(touched, reduce(Column.__and__, (c.eqNullSafe(touched[t]) for c, t in zip(columns, touched.columns, strict=True))), how)
+def _among(column: Column, values: Sequence[dt.date | None]) -> Column:
+    """Whether ``column`` has one of the values, NULL included; never NULL itself."""
+    return F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False)) | (column.isNull() & F.lit(None in values))
 
 
-def _changes(name: str, key: Sequence[str], before: DataFrame | None, after: DataFrame) -> DataFrame:
+def _changes(key: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: how many keys were added, changed and removed between two states of the same rows."""
     values = F.struct(*(c for c in after.columns if c not in key))
     states = after.select(*key, F.lit(None).cast(after.select(values).schema[0].dataType).alias("old"), values.alias("new"))
-    if before is not None:
-        states = states.unionByName(before.select(*key, values.alias("old"), F.lit(None).cast(states.schema["new"].dataType).alias("new")))
+    states = states.unionByName(before.select(*key, values.alias("old"), F.lit(None).cast(states.schema["new"].dataType).alias("new")))
     by_key = states.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
     return by_key.agg(
-        F.lit(name).alias("table_name"), F.count_if(new & ~old).alias("added"),
+        F.count_if(new & ~old).alias("added"),
         F.count_if(new & old & ~F.col("new").eqNullSafe(F.col("old"))).alias("changed"), F.count_if(old & ~new).alias("removed"),
     )
 
@@ -106,25 +114,46 @@ def _refresh_table(
 ) -> DataFrame:
     """Write ``name`` as it is after this delivery; returns its row of the report."""
     spark, table = feeds.spark, TABLES[name]
-    scope, arrival = table.scope(cfg), F.col(table.arrival)
     delivered = getattr(feeds, table.feed)
     # Rows without an arrival time come with the last, open delivery.
-    delivered = delivered if until is None else delivered.filter(arrival < F.lit(until))
+    delivered = delivered if until is None else delivered.filter(F.col(table.arrival) < F.lit(until))
+
+    def built(touched: Callable[[Column], Column] | None = None) -> DataFrame:
+        part, of_feed = table.part(cfg) if touched else (None, None)
+        if table.upstream:
+            source, follow = table.upstream
+            rows = spark.read.parquet(_folder(root, source, delivery))
+            return follow(rows.filter(touched(F.col(part))) if touched else rows)
+        return table.build(delivered.filter(touched(of_feed)) if touched else delivered, cfg)
+
+    def arrived(column: str) -> Column:
+        return (F.col(column) >= F.lit(since)) | F.col(column).isNull()
+
     path = _folder(root, name, delivery)
-    if delivery == 1:
-        table.build(delivered, cfg).write.mode("overwrite").parquet(path)
-        after = spark.read.parquet(path)
-        changes = _changes(name, table.key, None, after)
+    before = None if delivery == 1 else spark.read.parquet(_folder(root, name, delivery - 1))
+    if before is None or table.part is None:
+        rows = built()
+    else:
+        part, of_feed = table.part(cfg)
+        # Days or months, so they are few however large the table is.
+        parts = [r[0] for r in delivered.filter(arrived(table.arrival)).select(of_feed).distinct().collect()]
+        rows = before.filter(~_among(F.col(part), parts)).unionByName(built(lambda column: _among(column, parts)))
+    rows.write.mode("overwrite").parquet(path)
+    after = spark.read.parquet(path)
+    row_count = after.count()
+    if before is None:
+        changes = _counts(spark, row_count, 0)
+    elif table.came:
+        # No key goes away, and a row that did not come with this delivery stood for its key before.
+        added = row_count - before.count()
+        changes = _counts(spark, added, after.filter(arrived(table.came)).count() - added)
     else:
-        arrived = delivered.filter((arrival >= F.lit(since)) | arrival.isNull())
-        touched = arrived.select(*(c.alias(f"_touched_{n}") for n, c in scope.items())).distinct()
-        columns = [F.col(n) for n in scope]
-        before = spark.read.parquet(_folder(root, name, delivery - 1))
-        again = table.build(_within(delivered, list(scope.values()), touched), cfg)
-        _within(before, columns, touched, "left_anti").unionByName(again).write.mode("overwrite").parquet(path)
-        after = spark.read.parquet(path)
-        changes = _changes(name, table.key, _within(before, columns, touched), _within(after, columns, touched))
-    return changes.withColumn("row_count", F.lit(after.count()))
+        changes = _changes(table.key, *(state.filter(_among(F.col(part), parts)) for state in (before, after)))
+    return changes.withColumns({"table_name": F.lit(name), "row_count": F.lit(row_count).cast("long")})
+
+
+def _counts(spark: SparkSession, added: int, changed: int) -> DataFrame:
+    return spark.range(1).select(*(F.lit(n).cast("long").alias(c) for c, n in {"added": added, "changed": changed, "removed": 0}.items()))
 
 
 def refresh(feeds: Tables, root: str, cuts: Sequence[dt.date], cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -137,10 +166,10 @@ def refresh(feeds: Tables, root: str, cuts: Sequence[dt.date], cfg: RunConfig =
     for delivery, (since, until) in enumerate(zip([None, *cuts], [*cuts, None], strict=True), 1):
         report = _folder(root, "changes", delivery)
         if not is_complete(spark, report):
-            # The tables do not depend on each other, so Spark works on all of them at once.
-            one = inheritable_thread_target(spark)(lambda name, *of: _refresh_table(feeds, root, name, *of, cfg))
+            # Spark works at once on all tables that come from feeds alone, then on those that follow from them.
+            one = inheritable_thread_target(spark)(lambda name: _refresh_table(feeds, root, name, delivery, since, until, cfg))
             with ThreadPoolExecutor(len(TABLES)) as pool:
-                rows = list(pool.map(one, TABLES, *([x] * len(TABLES) for x in (delivery, since, until))))
+                rows = [row for late in (False, True) for row in pool.map(one, [n for n, t in TABLES.items() if bool(t.upstream) == late])]
             reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("overwrite").parquet(report)
     return spark.read.schema(f"{CHANGES}, delivery int").parquet(f"{root}/changes").select(
         "delivery", "table_name", "row_count", "added", "changed", "removed"

@@ -12,6 +12,7 @@ from dunlin.plans import refresh as RF
 from dunlin.sources.storage import job_folder
 from dunlin.sources.tables import Tables
 from tests.helpers import rows
+from tests.test_plans import plan
 
 
 def compared(key, before, after):
@@ -57,3 +58,18 @@ def test_a_stopped_run_is_taken_up_and_a_repeated_one_changes_nothing(spark, sf0
     assert resumed == rows(jobs.nightly_refresh(spark, sf0001))
     monkeypatch.setattr(RF, "_refresh_table", None)
     assert rows(jobs.nightly_refresh(spark, sf0001, cfg)) == resumed
+
+
+def test_a_delivery_is_worked_in_without_joining_the_whole_feed(spark, sf0001, monkeypatch):
+    name, first, second = "ingest_loan_days", *DEFAULT.delivery_cuts[:2]
+    table, plans = RF.TABLES[name], []
+
+    def build(df, cfg):
+        plans.append(plan(df))
+        return table.build(df, cfg)
+
+    monkeypatch.setitem(RF.TABLES, name, replace(table, build=build))
+    out, feeds = job_folder(spark, "touched-test"), Tables(spark, sf0001)
+    RF._refresh_table(feeds, out, name, 1, None, first, DEFAULT)
+    RF._refresh_table(feeds, out, name, 2, first, second, DEFAULT)
+    assert len(plans) == 2 and "Join" not in plans[1], plans[1]
