@@ -125,12 +125,12 @@ def _outside(bits: str, others: str, j: JaccardJoin) -> Column:
     return reduce(Column.__add__, each)
 
 
-def _open_pairs(grouped: DataFrame, j: JaccardJoin) -> DataFrame:
+def _open_pairs(grouped: DataFrame, j: JaccardJoin, scratch: Scratch) -> DataFrame:
     """Pairs of sets (``a``, ``b``) of different groups that may link, found through the cells of the matrix."""
     union = F.array(*(F.bit_or(F.col("bits")[i]) for i in range(j.bitmap_longs)))
-    before = Window.partitionBy("set_id").orderBy("token").rowsBetween(-j.tokens_before, -1)
-    grouped = grouped.withColumn("before", F.collect_list("token").over(before)).repartition("token")
-    cells = grouped.groupBy("token", F.col("group").alias("other")).agg(
+    # No column is ever NULL. Said here, both sides of the join below read the same rows, which are then shuffled once.
+    dealt = grouped.where(reduce(Column.__and__, (F.col(c).isNotNull() for c in grouped.columns))).repartition("token")
+    cells = dealt.groupBy("token", F.col("group").alias("other")).agg(
         F.max("set_id").alias("last"), F.min("n").alias("m"), F.max("reach").alias("other_reach"), F.max("left").alias("other_left"),
         F.min("end").alias("first_end"), F.max("end").alias("last_end"), union.alias("union"),
         F.min("before").alias("other_before"), F.max("before").alias("last_before"),
@@ -138,11 +138,14 @@ def _open_pairs(grouped: DataFrame, j: JaccardJoin) -> DataFrame:
     # Every member of the cell was already met at an earlier token.
     met = (F.col("other_before") == F.col("last_before")) & F.arrays_overlap("before", "other_before")
     opened = (
-        grouped.join(cells, "token")
+        dealt.join(cells, "token")
         .where((F.col("group") != F.col("other")) & (F.col("set_id") < F.col("last")) & _may_link(j, "first_end", "last_end"))
         .where(~met & _overlap_reaches(F.col("n") - _outside("bits", "union", j), j))
         .select("token", "other", F.col("set_id").alias("a"), "n", "reach", "left", "end", "bits", "before")
     )
+    # Few sets are left for a cell, so the shuffle that found them can go before all members are dealt out by cell.
+    opened = scratch.keep(opened, "opened-cells")
+    scratch.drop()
     members = grouped.select(
         "token", "group", F.col("set_id").alias("b"), F.col("n").alias("m"),
         F.col("reach").alias("other_reach"), F.col("left").alias("other_left"), F.col("end").alias("other_end"),
@@ -216,11 +219,13 @@ def similar_groups(docs: DataFrame, j: JaccardJoin = JaccardJoin()) -> DataFrame
     )
     mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     bits = found.groupBy("set_id").agg(F.any_value("bits").alias("bits"))
-    grouped = scratch.keep(grouped.join(mixed.select("token"), "token", "left_semi").join(bits, "set_id"), "open-tokens")
+    before = Window.partitionBy("set_id").orderBy("token").rowsBetween(-j.tokens_before, -1)
+    grouped = grouped.join(mixed.select("token"), "token", "left_semi").join(bits, "set_id")
+    grouped = scratch.keep(grouped.withColumn("before", F.collect_list("token").over(before)), "open-tokens")
     scratch.drop("reaching-tokens")
-    pairs = _open_pairs(grouped, j).join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    pairs = _open_pairs(grouped, j, scratch).join(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     pairs = scratch.keep(pairs, "open-pairs")
-    scratch.drop("open-tokens", "near-pairs")
+    scratch.drop("open-tokens", "opened-cells", "near-pairs")
     every = components(links.unionAll(_links(pairs, texts, j)), "similar-groups")
     scratch.drop("open-pairs", "near-links", "candidate-texts")
     return found.join(every, F.col("set_id") == F.col("node"), "left").select(
