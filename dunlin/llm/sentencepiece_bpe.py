@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -28,20 +29,25 @@ MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class Bounded(dict):
-    """A cache that computes missing entries and empties itself when it holds ``limit`` of them.
+    """A cache that computes missing entries and holds at most ``limit`` of them.
 
+    When half of them are new, the older half goes, without those that were used again meanwhile.
     Keys longer than ``longest`` are computed each time: text without spaces is one long word, and rarely the same twice.
     """
 
     def __init__(self, compute, limit: int, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) > self.longest:
             return value
-        if len(self) >= self.limit:
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -96,9 +102,13 @@ class PieceBpe:
         """Pieces of ``text``; a character outside the vocabulary is a piece of its own."""
         compatible, shorter, size = self.compatible, self.shorter.get, len(text)
         longest = [piece for _, piece in self.matcher.iter_long(text)]
-        if "".join(longest) != text:  # a character outside the vocabulary
+        whole = "".join(longest) == text
+        if not whole:  # a character outside the vocabulary
             longest = [self.longest(text, 0)] if text else []
-        kept = next((i for i, pair in enumerate(pairwise(longest), 1) if not compatible[pair]), len(longest))
+        fits = list(map(compatible.__getitem__, pairwise(longest)))
+        if whole and False not in fits:
+            return longest
+        kept = fits.index(False) + 1 if False in fits else len(longest)
         out = longest[:kept]
         pos = sum(map(len, out))
         piece = longest[kept] if kept < len(longest) else self.longest(text, pos) if pos < size else ""
@@ -133,7 +143,7 @@ class PieceBpe:
 
     def _word(self, word: str) -> tuple[bytes, str]:
         ids = self.ids(word)
-        surface = self.surface(ids)
+        surface = word if self.byte_of.keys().isdisjoint(ids) else self.surface(ids)
         return array("I", ids).tobytes(), word if surface == word else surface  # share the key's memory
 
     def surface(self, ids: list[int]) -> str:
@@ -158,12 +168,18 @@ class PieceBpe:
         return self.text(self.surface(ids))
 
 
+@cache
+def encoder(model_path: str) -> PieceBpe:
+    """The encoder of a model, kept with all words it has met for the later tasks of the same Python process."""
+    return PieceBpe(model_path)
+
+
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Token ids (4 bytes each, little-endian) and decoded text of every whole text; NULL is encoded as empty text."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def rows(docs: Iterator[tuple]) -> Iterator[tuple]:
-        bpe = PieceBpe(path)
+        bpe = encoder(path)
         for doc_id, text in docs:
             yield doc_id, *bpe.encode_and_decode(text)
 
