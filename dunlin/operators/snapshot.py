merge_late_snapshot_rows: merge all deliveries in one pass

Symptom: merging late snapshot deliveries moved every row between tasks about five times.
Evidence: over 0.032 GB of loan_days (1.8 million rows) the run shuffled 595 MB: once to sort rows into a folder per delivery, then for each merge of 16 deliveries, for the merge of those results, and to write by day.
Fix: rows are staged as they come and merged at once, dealt out in ranges of day and loan, so that the same shuffle serves the merge and the write by day. The latest load still wins and the table is the same.
Effect: at 1 GB of input CPU 1379 -> 718 s, shuffle 6.48 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 218 -> 235 MB; at 6 GB of input CPU 4784 -> 3163 s, shuffle 38.96 -> 9.54 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 8.96 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 268 -> 185 MB; with hot keys, at 1 GB of input CPU 1203 -> 844 s, shuffle 5.96 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.50 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -30,9 +30,18 @@ def loan_day_checks(df: DataFrame) -> DataFrame:
     )
 
 
-def current_loan_days(good: DataFrame) -> DataFrame:
-    """One row per loan-day: the latest load, then the smallest remaining values."""
-    return latest_per_key(good, ["loan_id", "event_date"], [F.col("loaded_at").desc()], few_rows=True).select(*LOAN_DAY_COLUMNS)
+def current_loan_days(good: DataFrame, by_day: bool = False) -> DataFrame:
+    """One row per loan-day: the latest load, then the smallest remaining values.
+
+    ``by_day`` deals the rows out in ranges of days and loans instead of by a hash, so
+    that a table partitioned by day can be written from them as they are.
+    """
+    latest = [F.col("loaded_at").desc()]
+    if by_day:
+        kept = latest_per_key(good.repartitionByRange("event_date", "loan_id"), ["event_date", "loan_id"], latest)
+    else:
+        kept = latest_per_key(good, ["loan_id", "event_date"], latest, few_rows=True)
+    return kept.select(*LOAN_DAY_COLUMNS)
 
 
 def clean_loan_days(loan_days: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -35,9 +35,6 @@ READY, DONE = "_READY", "_DONE"
 # the session's own setting is left alone.
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
-# Deliveries, or results of earlier merges, that one job merges.
-MERGED_AT_ONCE = 16
-
 
 def _by_day(df: DataFrame) -> DataFrame:
     """Group rows by day for a partitioned write; adaptive execution sizes the files
@@ -67,15 +64,18 @@ def _mark(spark: SparkSession, path: str) -> None:
 
 
 class _Replacement:
-    """New rows of a published table, written beside it before they take effect."""
+    """New rows of a published table, written beside it before they take effect.
+
+    ``grouped`` rows already come in ranges of the partition column and are written as they are.
+    """
 
-    def __init__(self, spark: SparkSession, table: str, by: str | None, whole: bool):
-        self.spark, self.table, self.by = spark, table, by
+    def __init__(self, spark: SparkSession, table: str, by: str | None, whole: bool, grouped: bool = False):
+        self.spark, self.table, self.by, self.grouped = spark, table, by, grouped
         self.path = f"{table}.pending/{'whole' if whole else 'days'}-{uuid.uuid4().hex}"
 
     def write(self, df: DataFrame) -> None:
         """Write rows to the pending folder; with a partition column, only its partitions in ``df`` are replaced there."""
-        writer = (_by_day(df) if self.by else df).write.options(**DYNAMIC).mode("overwrite")
+        writer = (_by_day(df) if self.by and not self.grouped else df).write.options(**DYNAMIC).mode("overwrite")
         (writer.partitionBy(self.by) if self.by else writer).parquet(self.path)
 
     def take_effect(self) -> None:
@@ -142,49 +142,33 @@ def merge_snapshot_batches(
 ) -> int:
     """Merge the snapshot's deliveries by loan and day, oldest first; ``batch`` tells them apart (default: the day loaded).
 
-    The input is read and validated once and staged as one folder per delivery;
+    The input is read and validated once and staged with the delivery of each row;
     bad rows go from there to the quarantine, which keeps those of earlier
-    parts of a delivery.  Neighbouring deliveries are merged with each other, then
-    the results, and the last merge takes in the published rows of the days
-    touched.  So a row is written a few times, however many later deliveries
-    touch its day, and the table is the one that single merges would leave.  The
-    latest ``loaded_at`` wins with a total tie-break, so merging a delivery
-    again, or the rest of one that came in parts, gives the same table as a
-    rebuild.  The published table changes once, after the last delivery.
+    parts of a delivery.  All deliveries are merged at once, together with the
+    published rows of the days touched: the latest ``loaded_at`` wins with a total
+    tie-break, so the table is the one that single merges would leave, and merging
+    a delivery again, or the rest of one that came in parts, gives the same table
+    as a rebuild.  A row is moved between tasks once, however many deliveries
+    there are.  The published table changes once, after the last delivery.
     Returns the number of deliveries.
     """
     finish_replacements(spark, path, "event_date")
     pending = loan_day_checks(validate(loan_days, "loan_days")).withColumn("batch", delivery_day() if batch is None else batch)
     staging = f"{path}.staging/{uuid.uuid4().hex}"
-    # Rebalanced by delivery, so each lands in a few files of adaptive size
-    # instead of one small file per task.
-    pending.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{staging}/deliveries")
-    staged_fields = [*SCHEMAS["loan_days"].fields, T.StructField("_reason", T.StringType())]
-    staged = spark.read.schema(T.StructType([*staged_fields, T.StructField("batch", T.StringType())])).parquet(f"{staging}/deliveries")
+    pending.write.parquet(staging)
+    staged_fields = [*SCHEMAS["loan_days"].fields, T.StructField("_reason", T.StringType()), T.StructField("batch", T.StringType())]
+    staged = spark.read.schema(T.StructType(staged_fields)).parquet(staging)
     # Bad rows are few: the NOT NULL filter reaches the scan and skips row groups without any.
     _quarantine(spark, staged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), quarantine_path)
-    plan = (
-        staged.filter(F.col("_reason").isNull())
-        .groupBy("batch").agg(F.collect_set("event_date").alias("dates"))
-        .orderBy("batch").collect()
-    )
-
-    def merged(folders: list[str], published: DataFrame | None = None) -> DataFrame:
-        rows = spark.read.schema(T.StructType(staged_fields)).parquet(*folders).filter(F.col("_reason").isNull()).select(*LOAN_DAY_COLUMNS)
-        return current_loan_days(rows if published is None else rows.unionByName(published))
-
+    good = staged.filter(F.col("_reason").isNull())
+    plan = good.groupBy("batch").agg(F.collect_set("event_date").alias("dates")).collect()
     if plan:
-        folders = [f"{staging}/deliveries/batch={delivery['batch']}" for delivery in plan]
-        while len(folders) > MERGED_AT_ONCE:
-            results = []
-            for first in range(0, len(folders), MERGED_AT_ONCE):
-                results.append(f"{staging}/merged-{uuid.uuid4().hex}")
-                merged(folders[first : first + MERGED_AT_ONCE]).write.parquet(results[-1])
-            folders = results
-        touched = sorted(set().union(*(delivery["dates"] for delivery in plan)))
-        published = read_loan_days(spark, path).filter(F.col("event_date").isin(touched)) if _exists(spark, path) else None
-        new = _Replacement(spark, path, "event_date", whole=False)
-        new.write(merged(folders, published))
+        rows = good.select(*LOAN_DAY_COLUMNS)
+        if _exists(spark, path):
+            touched = sorted(set().union(*(delivery["dates"] for delivery in plan)))
+            rows = rows.unionByName(read_loan_days(spark, path).filter(F.col("event_date").isin(touched)))
+        new = _Replacement(spark, path, "event_date", whole=False, grouped=True)
+        new.write(current_loan_days(rows, by_day=True))
         new.take_effect()
     fs, p = _fs(spark, staging)
     fs.delete(p, True)

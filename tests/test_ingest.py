@@ -13,6 +13,7 @@ from dunlin.sources import ingest as I
 from dunlin.sources.schemas import SCHEMAS
 from dunlin.sources.storage import checkpoint_root
 from tests.helpers import rows
+from tests.test_plans import plan
 
 D = dt.date
 TS = dt.datetime
@@ -88,6 +89,19 @@ def test_a_day_that_every_delivery_touches_is_written_a_few_times_only(spark, mo
     assert len(written) == 1
 
 
+def test_a_merge_moves_each_row_once_however_many_deliveries_there_are(spark, monkeypatch):
+    loads = [TS(2024, 3, 9, 1) + dt.timedelta(days=n // 2) for n in range(40)]
+    data = [_row(f"L{n % 6}", D(2024, 3, 1 + n % 4) if n % 7 else None, str(n), at) for n, at in enumerate(loads)]
+    src = spark.createDataFrame([*data, *data[:9]], SCHEMAS["loan_days"])
+    plans, write = [], I._Replacement.write
+    monkeypatch.setattr(I._Replacement, "write", lambda new, df: (plans.append(plan(df)), write(new, df)))
+    monkeypatch.setattr(I, "_by_day", None)
+    out = _folder(spark)
+    assert I.merge_snapshot_batches(spark, src, f"{out}/t", f"{out}/q") == 20
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1, plans
+    assert rows(I.read_loan_days(spark, f"{out}/t")) == rows(clean_loan_days(src)[0])
+
+
 def test_a_delivery_that_comes_in_two_parts_is_merged_whole(spark):
     src = _snapshot(spark).withColumn("part", F.abs(F.xxhash64("loan_id", "event_date", "loaded_at")) % 2)
     rebuilt, _ = clean_loan_days(src.drop("part"))
