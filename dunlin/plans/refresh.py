@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.config import DEFAULT, RunConfig
@@ -110,9 +110,14 @@ def _folder(root: str, name: str, delivery: int) -> str:
 
 
 def _refresh_table(
-    feeds: Tables, root: str, name: str, delivery: int, since: dt.date | None, until: dt.date | None, cfg: RunConfig
+    feeds: Tables, root: str, name: str, delivery: int, since: dt.date | None, until: dt.date | None, cfg: RunConfig,
+    rows_before: int | None = None,
 ) -> DataFrame:
-    """Write ``name`` as it is after this delivery; returns its row of the report."""
+    """Write ``name`` as it is after this delivery; returns its row of the report.
+
+    ``rows_before`` is the table's row count after the previous delivery, where that is known.
+    Rows are counted as they are written, so the table is not read again for it.
+    """
     spark, table = feeds.spark, TABLES[name]
     delivered = getattr(feeds, table.feed)
     # Rows without an arrival time come with the last, open delivery.
@@ -138,17 +143,17 @@ def _refresh_table(
         # Days or months, so they are few however large the table is.
         parts = [r[0] for r in delivered.filter(arrived(table.arrival)).select(of_feed).distinct().collect()]
         rows = before.filter(~_among(F.col(part), parts)).unionByName(built(lambda column: _among(column, parts)))
-    rows.write.mode("overwrite").parquet(path)
-    after = spark.read.parquet(path)
-    row_count = after.count()
+    written, came = Observation(), F.lit(False) if before is None or table.came is None else arrived(table.came)
+    rows.observe(written, F.count(F.lit(1)).alias("rows"), F.count_if(came).alias("came")).write.mode("overwrite").parquet(path)
+    row_count = written.get["rows"]
     if before is None:
         changes = _counts(spark, row_count, 0)
     elif table.came:
         # No key goes away, and a row that did not come with this delivery stood for its key before.
-        added = row_count - before.count()
-        changes = _counts(spark, added, after.filter(arrived(table.came)).count() - added)
+        added = row_count - (before.count() if rows_before is None else rows_before)
+        changes = _counts(spark, added, written.get["came"] - added)
     else:
-        changes = _changes(table.key, *(state.filter(_among(F.col(part), parts)) for state in (before, after)))
+        changes = _changes(table.key, *(state.filter(_among(F.col(part), parts)) for state in (before, spark.read.parquet(path))))
     return changes.withColumns({"table_name": F.lit(name), "row_count": F.lit(row_count).cast("long")})
 
 
@@ -166,8 +171,12 @@ def refresh(feeds: Tables, root: str, cuts: Sequence[dt.date], cfg: RunConfig =
     for delivery, (since, until) in enumerate(zip([None, *cuts], [*cuts, None], strict=True), 1):
         report = _folder(root, "changes", delivery)
         if not is_complete(spark, report):
+            earlier = [] if delivery == 1 else spark.read.schema(CHANGES).parquet(_folder(root, "changes", delivery - 1)).collect()
+            row_counts = {r.table_name: r.row_count for r in earlier}
             # Spark works at once on all tables that come from feeds alone, then on those that follow from them.
-            one = inheritable_thread_target(spark)(lambda name: _refresh_table(feeds, root, name, delivery, since, until, cfg))
+            one = inheritable_thread_target(spark)(
+                lambda name: _refresh_table(feeds, root, name, delivery, since, until, cfg, row_counts.get(name))
+            )
             with ThreadPoolExecutor(len(TABLES)) as pool:
                 rows = [row for late in (False, True) for row in pool.map(one, [n for n, t in TABLES.items() if bool(t.upstream) == late])]
             reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("overwrite").parquet(report)

@@ -1,5 +1,6 @@
 """Refreshed tables equal a rebuild after every delivery, and the report says what changed."""
 
+import datetime as dt
 import os
 from dataclasses import replace
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from dunlin.config import DEFAULT
 from dunlin.plans import jobs
 from dunlin.plans import refresh as RF
+from dunlin.sources.schemas import SCHEMAS
 from dunlin.sources.storage import job_folder
 from dunlin.sources.tables import Tables
 from tests.helpers import rows
@@ -73,3 +75,20 @@ def test_a_delivery_is_worked_in_without_joining_the_whole_feed(spark, sf0001, m
     RF._refresh_table(feeds, out, name, 1, None, first, DEFAULT)
     RF._refresh_table(feeds, out, name, 2, first, second, DEFAULT)
     assert len(plans) == 2 and "Join" not in plans[1], plans[1]
+
+
+def test_rows_are_counted_as_they_are_written(spark, sf0001, monkeypatch):
+    out, feeds = job_folder(spark, "counted-test"), Tables(spark, sf0001)
+    monkeypatch.setattr(type(spark.range(0)), "count", None)  # this would read a table again
+    report = RF.refresh(feeds, out, [DEFAULT.delivery_cuts[0], dt.date(2200, 1, 1)]).collect()  # nothing comes in the last delivery
+    counts = {(r.delivery, r.table_name): r.row_count for r in report}
+    for name in RF.TABLES:
+        assert counts[3, name] == counts[2, name] == len(RF.read_published(spark, out, name).collect())
+    assert {tuple(r)[3:] for r in report if r.delivery == 3} == {(0, 0, 0)}
+
+
+def test_feeds_without_rows_give_empty_tables(spark, tmp_path):
+    for name in {t.feed for t in RF.TABLES.values()}:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    report = RF.refresh(Tables(spark, str(tmp_path)), job_folder(spark, "empty-test"), DEFAULT.delivery_cuts).collect()
+    assert len(report) == 4 * len(RF.TABLES) and {tuple(r)[2:] for r in report} == {(0, 0, 0, 0)}
