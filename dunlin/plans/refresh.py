@@ -109,13 +109,29 @@ def _folder(root: str, name: str, delivery: int) -> str:
     return f"{root}/{name}/delivery={delivery}"
 
 
+def _touched_parts(feeds: Tables, feed: str, cuts: Sequence[dt.date], cfg: RunConfig) -> list[dict[str, list[dt.date | None]]]:
+    """The days or months of each table from ``feed`` that the deliveries from the first of ``cuts`` on touch.
+
+    One entry per delivery, by table.  The feed is read once for all of them.
+    """
+    tables = {name: table for name, table in TABLES.items() if table.feed == feed and table.part}
+    came = F.col(next(iter(tables.values())).arrival)
+    # Rows without an arrival time come with the last, open delivery.
+    later = F.coalesce(reduce(Column.__add__, [(came >= F.lit(cut)).cast("int") for cut in cuts]), F.lit(len(cuts)))
+    rows = getattr(feeds, feed).filter((came >= F.lit(cuts[0])) | came.isNull())
+    # Days or months, so they are few however large the table is.
+    found = rows.select(later.alias("_delivery"), *(table.part(cfg)[1].alias(name) for name, table in tables.items())).distinct().collect()
+    return [{name: list({r[name] for r in found if r["_delivery"] == n}) for name in tables} for n in range(1, len(cuts) + 1)]
+
+
 def _refresh_table(
     feeds: Tables, root: str, name: str, delivery: int, since: dt.date | None, until: dt.date | None, cfg: RunConfig,
-    rows_before: int | None = None,
+    rows_before: int | None = None, parts: Sequence[dt.date | None] | None = None,
 ) -> DataFrame:
     """Write ``name`` as it is after this delivery; returns its row of the report.
 
-    ``rows_before`` is the table's row count after the previous delivery, where that is known.
+    ``rows_before`` is the table's row count after the previous delivery and ``parts``
+    are the days or months that this one touches, where they are known.
     Rows are counted as they are written, so the table is not read again for it.
     """
     spark, table = feeds.spark, TABLES[name]
@@ -139,9 +155,9 @@ def _refresh_table(
     if before is None or table.part is None:
         rows = built()
     else:
-        part, of_feed = table.part(cfg)
-        # Days or months, so they are few however large the table is.
-        parts = [r[0] for r in delivered.filter(arrived(table.arrival)).select(of_feed).distinct().collect()]
+        part, _ = table.part(cfg)
+        if parts is None:
+            parts = _touched_parts(feeds, table.feed, [cut for cut in (since, until) if cut], cfg)[0][name]
         rows = before.filter(~_among(F.col(part), parts)).unionByName(built(lambda column: _among(column, parts)))
     written, came = Observation(), F.lit(False) if before is None or table.came is None else arrived(table.came)
     rows.observe(written, F.count(F.lit(1)).alias("rows"), F.count_if(came).alias("came")).write.mode("overwrite").parquet(path)
@@ -168,14 +184,21 @@ def refresh(feeds: Tables, root: str, cuts: Sequence[dt.date], cfg: RunConfig =
     from the last cut on.  A delivery is taken once, when it is whole.
     """
     spark = feeds.spark
+    touched: dict[int, dict[str, list[dt.date | None]]] = {}
     for delivery, (since, until) in enumerate(zip([None, *cuts], [*cuts, None], strict=True), 1):
         report = _folder(root, "changes", delivery)
         if not is_complete(spark, report):
+            if delivery > 1 and not touched:
+                for feed in sorted({t.feed for t in TABLES.values() if t.part}):
+                    for n, parts in enumerate(_touched_parts(feeds, feed, cuts[delivery - 2 :], cfg), delivery):
+                        touched.setdefault(n, {}).update(parts)
             earlier = [] if delivery == 1 else spark.read.schema(CHANGES).parquet(_folder(root, "changes", delivery - 1)).collect()
             row_counts = {r.table_name: r.row_count for r in earlier}
             # Spark works at once on all tables that come from feeds alone, then on those that follow from them.
             one = inheritable_thread_target(spark)(
-                lambda name: _refresh_table(feeds, root, name, delivery, since, until, cfg, row_counts.get(name))
+                lambda name: _refresh_table(
+                    feeds, root, name, delivery, since, until, cfg, row_counts.get(name), touched.get(delivery, {}).get(name)
+                )
             )
             with ThreadPoolExecutor(len(TABLES)) as pool:
                 rows = [row for late in (False, True) for row in pool.map(one, [n for n, t in TABLES.items() if bool(t.upstream) == late])]

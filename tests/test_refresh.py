@@ -92,3 +92,23 @@ def test_feeds_without_rows_give_empty_tables(spark, tmp_path):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     report = RF.refresh(Tables(spark, str(tmp_path)), job_folder(spark, "empty-test"), DEFAULT.delivery_cuts).collect()
     assert len(report) == 4 * len(RF.TABLES) and {tuple(r)[2:] for r in report} == {(0, 0, 0, 0)}
+
+
+def test_a_run_looks_up_what_its_deliveries_touch_once_per_feed(spark, sf0001, monkeypatch):
+    frame, scans = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: (scans.extend(f for f in SCHEMAS if f"{f}.parquet" in plan(df)), collect(df))[1])
+    RF.refresh(Tables(spark, sf0001), job_folder(spark, "touched-once-test"), DEFAULT.delivery_cuts)
+    assert sorted(scans) == ["charge_ledger", "loan_days", "voice_calls"]
+
+
+def test_touched_days_of_rows_without_a_day_or_an_arrival_time(spark, tmp_path):
+    cuts = [dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
+    came = [(1, dt.datetime(2024, 3, 4, 23)), (2, dt.datetime(2024, 3, 5)), (None, dt.datetime(2024, 3, 5, 9)), (3, dt.datetime(2024, 3, 6)), (4, None)]
+    rows_ = [{"loan_id": "L1", "event_date": day and dt.date(2024, 3, day), "loaded_at": at} for day, at in came]
+    spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS["loan_days"].names) for r in rows_], SCHEMAS["loan_days"]).write.parquet(f"{tmp_path}/loan_days.parquet")
+    found = RF._touched_parts(Tables(spark, str(tmp_path)), "loan_days", cuts, DEFAULT)
+    days = [{None, dt.date(2024, 3, 2)}, {dt.date(2024, 3, 3), dt.date(2024, 3, 4)}]
+    assert [{name: set(parts) for name, parts in delivery.items()} for delivery in found] == [
+        dict.fromkeys(("ingest_loan_days", "bucket_distribution_daily"), of) for of in days
+    ]
